@@ -135,7 +135,8 @@ def with_statements(rows: DataFrame) -> DataFrame:
             p, F.col("schema_name"), F.col("model_name"), grantee))))
     revokes = F.transform(privs, lambda p: revoke_statement(
         p, F.col("schema_name"), F.col("model_name"), grantee))
-    return rows.withColumn("grants", grants).withColumn("revokes", revokes)
+    return (rows.withColumn("grants", F.array_sort(grants))
+            .withColumn("revokes", F.array_sort(revokes)))
 
 
 def access_matrix(nodes: DataFrame, rules: DataFrame) -> DataFrame:

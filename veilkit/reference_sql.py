@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-SQL_PACKAGES = ("veilkit.operators", "veilkit.sources", "veilkit.plans")
+SQL_PACKAGES = ("veilkit.operators", "veilkit.sources", "veilkit.plans", "veilkit.streaming")
 
 
 def reference_sql() -> dict[str, str]:
