@@ -1,0 +1,143 @@
+"""The access and masking cases that define rule resolution, as DataFrames.
+
+Every node is in database some_db, schema staging, materialized as table,
+in project my_project.
+"""
+
+import datetime as dt
+
+import pytest
+
+from veilkit.operators import access as A
+from veilkit.operators import masking as M
+from veilkit.sources.catalog import with_match_paths
+from veilkit.sources.documents import COLUMN_RULE_TYPE
+
+NODE_SCHEMA = ("project_name string, database_name string, schema_name string, "
+               "model_name string, model_type string, materialization string, path string, "
+               "unique_id string")
+RULE_SCHEMA = ("project_name string, database_name string, identity_type string, "
+               "identity_name string, rule_path string, access_level string")
+NODES = {
+    "user_type": ("seed", "staging/user_type.csv"),
+    "user": ("model", "models/staging/source_system_1/user.sql"),
+    "employee": ("model", "models/staging/source_system_2/employee.sql"),
+    "dummy_model": ("model", "staging/dummy_model.sql"),
+}
+
+
+def nodes(spark, *names):
+    rows = [("my_project", "some_db", "staging", n, NODES[n][0], "table", NODES[n][1],
+             f"{NODES[n][0]}.my_project.{n}") for n in names]
+    return with_match_paths(spark.createDataFrame(rows, NODE_SCHEMA))
+
+
+def rules(spark, *rows):
+    return spark.createDataFrame([("my_project", "some_db", *r) for r in rows], RULE_SCHEMA)
+
+
+def matrix(spark, node_names, rule_rows):
+    out = A.access_matrix(nodes(spark, *node_names), rules(spark, *rule_rows)).collect()
+    return {(r["model_name"], r["identity_type"], r["identity_name"]):
+            (r["access_level"], set(r["grants"]), set(r["revokes"])) for r in out}
+
+
+def expected(level, model, name, kind="user"):
+    grantee = {"user": f'"{name}"', "role": f'ROLE "{name}"', "group": f'GROUP "{name}"'}[kind]
+    privs = A.LEVEL_PRIVILEGES[level]
+    grants = {f"GRANT USAGE ON SCHEMA staging TO {grantee};"}
+    grants |= {f"GRANT {p} ON staging.{model} TO {grantee};" for p in privs}
+    revokes = {f"REVOKE {p} ON staging.{model} FROM {grantee};" for p in privs}
+    return (level, grants, revokes)
+
+
+def test_t1_unmatched_path_keeps_a_row_with_empty_sets(spark):
+    got = matrix(spark, ["user_type"], [("user", "user_1", "/models", "read")])
+    assert got == {("user_type", "user", "user_1"): (None, set(), set())}
+
+
+def test_t2_root_read(spark):
+    got = matrix(spark, ["user"], [("user", "user_1", "/", "read")])
+    assert got == {("user", "user", "user_1"): expected("read", "user", "user_1")}
+
+
+def test_t3_two_users(spark):
+    got = matrix(spark, ["user"], [("user", "user_1", "/", "read"), ("user", "user_2", "/", "read")])
+    assert got == {("user", "user", "user_1"): expected("read", "user", "user_1"),
+                   ("user", "user", "user_2"): expected("read", "user", "user_2")}
+
+
+def test_t4_user_and_role(spark):
+    got = matrix(spark, ["user"], [("user", "user_1", "/", "read"), ("role", "role_2", "/", "read")])
+    assert got[("user", "role", "role_2")] == expected("read", "user", "role_2", "role")
+    assert 'GRANT SELECT ON staging.user TO ROLE "role_2";' in got[("user", "role", "role_2")][1]
+
+
+def test_t5_deeper_write_replaces_read(spark):
+    got = matrix(spark, ["user", "employee"],
+                 [("user", "user_1", "/models/", "read"),
+                  ("user", "user_1", "/models/staging/source_system_1/", "write")])
+    assert got[("user", "user", "user_1")] == expected("write", "user", "user_1")
+    assert got[("employee", "user", "user_1")] == expected("read", "employee", "user_1")
+
+
+def test_t6_rule_naming_one_model(spark):
+    got = matrix(spark, ["user", "employee"],
+                 [("user", "user_1", "/models/", "read"),
+                  ("user", "user_1", "/models/staging/source_system_1/user/", "write")])
+    assert got[("user", "user", "user_1")] == expected("write", "user", "user_1")
+    assert got[("employee", "user", "user_1")] == expected("read", "employee", "user_1")
+
+
+def test_t7_rule_order_does_not_matter(spark):
+    got = matrix(spark, ["user", "employee"],
+                 [("user", "user_1", "/models/staging/source_system_1/", "write"),
+                  ("user", "user_1", "/", "read"), ("user", "user_2", "/", "read")])
+    assert got[("user", "user", "user_1")] == expected("write", "user", "user_1")
+    assert got[("employee", "user", "user_1")] == expected("read", "employee", "user_1")
+    assert got[("user", "user", "user_2")] == expected("read", "user", "user_2")
+    assert got[("employee", "user", "user_2")] == expected("read", "employee", "user_2")
+
+
+def test_lowering_all_to_read_revokes_all_then_grants_select(spark):
+    old = A.expand_revokes(A.resolve_access(nodes(spark, "user"),
+                                            rules(spark, ("user", "u", "/", "all"))))
+    new = A.expand_grants(A.resolve_access(nodes(spark, "user"),
+                                           rules(spark, ("user", "u", "/", "read"))))
+    assert {r["statement"] for r in old.collect()} == {'REVOKE ALL ON staging.user FROM "u";'}
+    assert 'GRANT SELECT ON staging.user TO "u";' in {r["statement"] for r in new.collect()}
+
+
+def entries(spark, columns, model="dummy_model"):
+    ts = dt.datetime(2026, 1, 1)
+    return spark.createDataFrame(
+        [(1, "my_project", ts, 0, model, columns)],
+        f"doc_id bigint, project_name string, submitted_at timestamp_ntz, entry_order int, "
+        f"model_name string, columns {COLUMN_RULE_TYPE}")
+
+
+def config_of(spark, node, columns):
+    out = M.masking_config_rows(nodes(spark, node), entries(spark, columns)).collect()
+    assert len(out) == 1
+    return [(c["column_name"], list(c["users_with_access"]), list(c["roles_with_access"]))
+            for c in out[0]["masking_config"]]
+
+
+CASES = {
+    "t9": [("col1", [], [])],
+    "t10": [("col1", ["user1"], [])],
+    "t11": [("col1", [], ["role1"])],
+    "t12": [("col1", ["user1", "user2"], ["role:1", "role:2"])],
+    "t13": [("col1", ["user1", "user2"], ["role:1", "role:2"]),
+            ("col2", ["user1"], ["role:1", "role:2"]),
+            ("col3", ["user1", "user2"], ["role:2"])],
+}
+
+
+def test_t8_unconfigured_node_gets_empty_list(spark):
+    assert config_of(spark, "user_type", CASES["t13"]) == []
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_t9_to_t13_columns_come_back_in_order(spark, case):
+    assert config_of(spark, "dummy_model", CASES[case]) == CASES[case]
