@@ -197,13 +197,19 @@ def live_rows(rows: DataFrame, objects: DataFrame, identities: DataFrame | None)
     return kept
 
 
+def tagged_statements(grants: Column, revokes: Column) -> Column:
+    """Array of ``(kind, statement)`` over both statement arrays."""
+    return F.concat(
+        F.transform(grants, lambda g: F.struct(F.lit("grant").alias("kind"), g.alias("statement"))),
+        F.transform(revokes, lambda r: F.struct(F.lit("revoke").alias("kind"),
+                                                r.alias("statement"))))
+
+
 def distinct_privileges(live: DataFrame) -> DataFrame:
     """Distinct grant and revoke statements per project and database."""
-    grants = live.select("project_name", "database_name", F.lit("grant").alias("kind"),
-                         F.explode("grants").alias("statement"))
-    revokes = live.select("project_name", "database_name", F.lit("revoke").alias("kind"),
-                          F.explode("revokes").alias("statement"))
-    return grants.unionByName(revokes).distinct()
+    return (live.select("project_name", "database_name",
+                        F.inline(tagged_statements(F.col("grants"), F.col("revokes"))))
+            .distinct())
 
 
 def unknown_identities(rules: DataFrame, nodes: DataFrame, identities: DataFrame) -> DataFrame:

@@ -70,16 +70,25 @@ def masked_columns(config_rows: DataFrame, objects: DataFrame) -> DataFrame:
                     F.col("rule.roles_with_access").alias("roles_with_access")))
 
 
+def grantee_entries(users: Column, roles: Column) -> Column:
+    """Array of ``(grantee, grantee_type)``: users, roles, then public."""
+    def tagged(names: Column, kind: str) -> Column:
+        return F.transform(names, lambda n: F.struct(n.alias("grantee"),
+                                                     F.lit(kind).alias("grantee_type")))
+    public = F.array(F.struct(F.lit("public").alias("grantee"),
+                              F.lit("public").alias("grantee_type")))
+    return F.concat(tagged(users, "user"), tagged(roles, "role"), public)
+
+
 def desired_attachments(columns: DataFrame) -> DataFrame:
-    """A public mask per column plus an unmask per listed user and role."""
-    base = [*NODE_KEY, "column_name"]
-    users = columns.select(*base, F.explode("users_with_access").alias("grantee"),
-                           F.lit("user").alias("grantee_type"))
-    roles = columns.select(*base, F.explode("roles_with_access").alias("grantee"),
-                           F.lit("role").alias("grantee_type"))
-    public = columns.select(*base, F.lit("public").alias("grantee"),
-                            F.lit("public").alias("grantee_type"))
-    return users.unionByName(roles).unionByName(public).distinct()
+    """A public mask per column plus an unmask per listed user and role.
+
+    Each column row is expanded once through a single generator, so the
+    input is read in one pass; repeats merge.
+    """
+    return (columns.select(*NODE_KEY, "column_name", F.inline(grantee_entries(
+        F.col("users_with_access"), F.col("roles_with_access"))))
+        .distinct())
 
 
 def policies_to_detach(current: DataFrame, desired: DataFrame) -> DataFrame:
@@ -239,15 +248,12 @@ def reapply_masks(build_runs: DataFrame, nodes: DataFrame, config_rows: DataFram
     ids = identities.select(F.col("identity_type").alias("grantee_type"),
                             F.col("identity_name").alias("grantee")).distinct()
     base = ["run_row_id", "project_name", "schema_name", "model_name", "column_name", "family"]
-    public = cols.select(*base, F.lit("public").alias("grantee"),
-                         F.lit("public").alias("grantee_type"))
-    users = cols.select(*base, F.explode("users_with_access").alias("grantee"),
-                        F.lit("user").alias("grantee_type"))
-    roles = cols.select(*base, F.explode("roles_with_access").alias("grantee"),
-                        F.lit("role").alias("grantee_type"))
-    named = users.unionByName(roles).join(ids, ["grantee", "grantee_type"], "left_semi")
+    expanded = cols.select(*base, F.inline(grantee_entries(F.col("users_with_access"),
+                                                           F.col("roles_with_access"))))
+    kept = expanded.join(ids.withColumn("_exists", F.lit(True)), ["grantee", "grantee_type"], "left")
+    kept = kept.filter((F.col("grantee_type") == "public") | F.col("_exists").isNotNull())
     is_public = F.col("grantee_type") == "public"
-    return (public.unionByName(named)
+    return (kept
             .select("run_row_id", "project_name", "schema_name", "model_name", "column_name",
                     "grantee", "grantee_type",
                     F.when(is_public, policy_name(F.col("project_name"), "mask", F.col("family")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilkit.operators.access import live_rows
+from veilkit.operators.access import live_rows, tagged_statements
 from veilkit.operators.identities import user_holdings
 from veilkit.sources.catalog import IDENTITY_KEY, OBJECT_KEY, expected_kind
 
@@ -188,11 +188,9 @@ def previous_statements(snapshots: DataFrame, objects: DataFrame,
                         identities: DataFrame) -> DataFrame:
     """Cleaned grant and revoke statements of the live latest snapshot rows."""
     live = live_rows(latest_snapshot(snapshots), objects, identities)
-    grants = live.select("project_name", "database_name", F.lit("grant").alias("kind"),
-                         explode_clean("grants").alias("statement"))
-    revokes = live.select("project_name", "database_name", F.lit("revoke").alias("kind"),
-                          explode_clean("revokes").alias("statement"))
-    return grants.unionByName(revokes).distinct()
+    tagged = tagged_statements(F.transform("grants", clean_statement),
+                               F.transform("revokes", clean_statement))
+    return live.select("project_name", "database_name", F.inline(tagged)).distinct()
 
 
 def dangling_grants(snapshots: DataFrame, objects: DataFrame, identities: DataFrame) -> DataFrame:

@@ -63,9 +63,19 @@ def _reasons(*frames: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Cache an intermediate that several outputs of one plan read.
+
+    The plan, its reports and the published snapshot all read these, so
+    they are computed once per run; a lost cached block is recomputed from
+    its lineage.
+    """
+    return df.persist()
+
+
 def plan_access(t: Tables) -> AccessPlan:
     """Revokes then grants per project, from its current access document."""
-    nodes = C.with_match_paths(C.eligible_nodes(t.manifest_nodes))
+    nodes = _shared(C.with_match_paths(C.eligible_nodes(t.manifest_nodes)))
     identities = C.existing_identities(t.db_identities)
     objects = C.catalog_objects(t.db_objects)
     projects = t.manifest_nodes.select("project_name").distinct()
@@ -75,13 +85,13 @@ def plan_access(t: Tables) -> AccessPlan:
     invalid = (current.join(quarantine.select("doc_id", "reason"), "doc_id")
                .select("project_name", F.concat(F.lit("invalid current access document: "),
                                                 F.col("reason")).alias("reason")))
-    rules = flat.join(current.select("doc_id"), "doc_id", "left_semi")
+    rules = _shared(flat.join(current.select("doc_id"), "doc_id", "left_semi"))
     unknown = (A.unknown_identities(rules, nodes, identities)
                .select("project_name", F.concat(
                    F.lit("unknown "), F.col("identity_type"), F.lit(" '"),
                    F.col("identity_name"), F.lit("' in database "),
                    F.col("database_name")).alias("reason")))
-    withheld = _reasons(invalid, unknown)
+    withheld = _shared(_reasons(invalid, unknown))
 
     resolved = A.with_statements(A.resolve_access(nodes, rules))
     new = A.distinct_privileges(A.live_rows(resolved, objects, identities))
@@ -131,20 +141,20 @@ def kind_mismatched_tables(nodes: DataFrame, objects: DataFrame) -> DataFrame:
 
 def plan_masking(t: Tables) -> MaskingPlan:
     """Detachments then attachments per project, from its current masking document."""
-    nodes = C.eligible_nodes(t.manifest_nodes)
+    nodes = _shared(C.eligible_nodes(t.manifest_nodes))
     identities = C.existing_identities(t.db_identities)
     objects = C.catalog_objects(t.db_objects)
     projects = t.manifest_nodes.select("project_name").distinct()
 
-    config_rows = M.masking_config_rows(nodes, masking_entries(t.masking_docs))
-    desired = M.desired_attachments(M.masked_columns(config_rows, objects))
-    current = C.current_attachments(t.attached_masks, nodes)
-    to_attach = M.policies_to_attach(desired, current)
+    config_rows = _shared(M.masking_config_rows(nodes, masking_entries(t.masking_docs)))
+    desired = _shared(M.desired_attachments(M.masked_columns(config_rows, objects)))
+    current = _shared(C.current_attachments(t.attached_masks, nodes))
+    to_attach = _shared(M.policies_to_attach(desired, current))
     unknown = (M.unknown_grantees(to_attach, identities)
                .select("project_name", F.concat(
                    F.lit("unknown masking grantee "), F.col("grantee_type"), F.lit(" '"),
                    F.col("grantee"), F.lit("'")).alias("reason")))
-    withheld = unknown.distinct()
+    withheld = _shared(unknown.distinct())
 
     detach = (M.policies_to_detach(current, desired)
               .join(kind_mismatched_tables(nodes, objects), C.NODE_KEY, "left_anti")
