@@ -29,7 +29,7 @@ def write_batch(rows: DataFrame, base: str, batch_id: int) -> None:
      .coalesce(1).write.mode("errorifexists").parquet(f"{base}/commits/{batch}/{attempt}"))
 
 
-def read_batches(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+def read_batches(spark: SparkSession, base: str, schema: StructType | str) -> DataFrame:
     """All committed batches, the latest committed attempt of each."""
     base = base.rstrip("/")
     try:

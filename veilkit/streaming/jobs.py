@@ -18,18 +18,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from veilkit.operators.privileges import authorize
 from veilkit.operators.protect import mask_table
 from veilkit.sources import ledger
 from veilkit.sources.tables import SCHEMAS
 
-DECISION_SCHEMA = StructType.fromDDL(
+DECISION_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, user_name string, database_name string, "
     "schema_name string, table_name string, action string, allowed boolean")
-HOURLY_SCHEMA = StructType.fromDDL(
-    "window_start timestamp_ntz, user_name string, requests bigint, denied bigint")
+HOURLY_SCHEMA = "window_start timestamp_ntz, user_name string, requests bigint, denied bigint"
 
 
 def read_stream(spark: SparkSession, source: str, table: str,
