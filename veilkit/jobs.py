@@ -334,6 +334,12 @@ def effective_policies(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ plans
 
+def withheld_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Projects the configure run withholds, one row per half and reason."""
+    return CF.plan_project(Tables(spark, root)).withheld.select(
+        "project_name", "half", "reason")
+
+
 def configure_access(spark: SparkSession, root: str, publish_to: str | None = None,
                      as_of: dt.datetime | str | None = None) -> DataFrame:
     """Revokes, then grants, per passing project; publishes the new matrix."""
