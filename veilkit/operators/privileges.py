@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from veilkit.operators.access import live_rows, tagged_statements
 from veilkit.operators.identities import user_holdings
+from veilkit.session import checkpoint_root
 from veilkit.sources.catalog import IDENTITY_KEY, OBJECT_KEY, expected_kind
 
 TABLE_KEY = ["database_name", "schema_name", "table_name"]
@@ -123,28 +124,35 @@ def unused_privileges(effective: DataFrame, access_log: DataFrame) -> DataFrame:
     return joined.filter(~exercised).select("user_name", *TABLE_KEY, "privilege")
 
 
-def request_privileges(requests: DataFrame, privileges: DataFrame,
-                       closure: DataFrame) -> DataFrame:
-    """Privileges usable per ``(user, table)`` pair that occurs in ``requests``.
+def request_privileges(pairs: DataFrame, privileges: DataFrame, closure: DataFrame) -> DataFrame:
+    """Privileges usable per ``(user, table)`` pair.
 
-    Only pairs present in the requests are expanded, so the result grows
-    with the distinct pairs of the log, not with users x tables. A table
-    privilege counts only when schema usage is also held.
+    ``pairs`` holds distinct ``(user_name, database_name, schema_name,
+    table_name)``. Each pair is expanded to the grantees its user holds
+    (itself plus every role and group in the closure) and joined to table
+    privileges and to schema usage; a table privilege counts only when
+    usage on the schema is held too. Work grows with the distinct pairs,
+    never with users x tables.
     """
-    pairs = requests.select("user_name", *TABLE_KEY).distinct()
-    users = pairs.select("user_name").distinct()
-    grantees = _grantees_of(users, closure).drop("direct")
-    pair_grantees = pairs.join(grantees, "user_name")
-    table_privs = privileges.filter(F.col("table_name").isNotNull())
+    held = user_holdings(closure).select(
+        "user_name", F.col("holder_type").alias("grantee_type"),
+        F.col("holder_name").alias("grantee_name"))
+    pair_grantees = (pairs.select("user_name", *TABLE_KEY, F.lit("user").alias("grantee_type"),
+                                  F.col("user_name").alias("grantee_name"))
+                     .unionByName(pairs.join(held, "user_name")))
+    table_privs = (privileges.filter(F.col("table_name").isNotNull())
+                   .select(*TABLE_KEY, "grantee_type", "grantee_name", "privilege"))
     usage = (privileges.filter(F.col("table_name").isNull())
-             .select("database_name", "schema_name", "grantee_type", "grantee_name").distinct())
-    hits = pair_grantees.join(table_privs, [*TABLE_KEY, "grantee_type", "grantee_name"])
-    with_usage = (pair_grantees.join(usage, ["database_name", "schema_name",
-                                             "grantee_type", "grantee_name"], "left_semi")
-                  .select("user_name", "database_name", "schema_name").distinct())
-    return (hits.join(with_usage, ["user_name", "database_name", "schema_name"], "left_semi")
-            .groupBy("user_name", *TABLE_KEY)
-            .agg(F.collect_set("privilege").alias("privileges")))
+             .select("database_name", "schema_name", "grantee_type", "grantee_name",
+                     F.lit("USAGE").alias("privilege")).distinct())
+    grantee = ["grantee_type", "grantee_name"]
+    granted = (pair_grantees.join(table_privs, [*TABLE_KEY, *grantee])
+               .unionByName(pair_grantees.join(usage, ["database_name", "schema_name", *grantee]))
+               .groupBy("user_name", *TABLE_KEY)
+               .agg(F.collect_set("privilege").alias("_privs")))
+    return (granted.filter(F.array_contains("_privs", F.lit("USAGE")))
+            .select("user_name", *TABLE_KEY,
+                    F.array_remove("_privs", F.lit("USAGE")).alias("privileges")))
 
 
 def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame) -> DataFrame:
@@ -152,12 +160,20 @@ def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame) ->
 
     A request is allowed when the user, or a role or group it holds, has
     usage on the schema and some held grantee has the upper-cased action or
-    ``ALL`` on the table. Unknown users and tables are denied. Requests are
-    deduplicated by ``request_id`` first (copies are identical), then joined
-    once to the per-pair privilege sets.
+    ``ALL`` on the table. Unknown users and tables are denied.
+
+    The requests are read twice: once reduced by a partial aggregate to the
+    distinct ``(user, table)`` pairs, which are checkpointed to the shared
+    folder so every branch of the privilege resolution reads them, and once
+    deduplicated by ``request_id`` (copies are identical) and joined to
+    those per-pair privilege sets. That join is broadcast when the pair
+    table is small and otherwise shuffled with skewed keys split, so a hot
+    user or table never lands whole in one task.
     """
+    checkpoint_root(requests.sparkSession)
+    pairs = requests.select("user_name", *TABLE_KEY).distinct().checkpoint(eager=True)
+    pair_privs = request_privileges(pairs, privileges, closure)
     decided = requests.dropDuplicates(["request_id"])
-    pair_privs = request_privileges(decided, privileges, closure)
     action = F.upper("action")
     allowed = F.coalesce(
         F.array_contains("privileges", action) | F.array_contains("privileges", F.lit("ALL")),
