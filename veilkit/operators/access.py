@@ -224,6 +224,32 @@ def statements_to_add(new: DataFrame, previous: DataFrame) -> DataFrame:
     return new.select(*key).distinct().join(previous.select(*key), key, "left_anti")
 
 
+def select_database(nodes: DataFrame, rules: DataFrame,
+                    database: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Nodes and rules of one database, or of every database.
+
+    A given name filters both sides, so a project whose nodes span several
+    databases can still be configured one database at a time; with no
+    name, every database is kept and an empty input stays empty.
+    """
+    if database is None:
+        return nodes, rules
+    keep = F.col("database_name") == database
+    return nodes.filter(keep), rules.filter(keep)
+
+
+class UnknownIdentitiesError(ValueError):
+    """Configured identities that do not exist in the warehouse."""
+
+
+def require_known(report: DataFrame, what: str, limit: int = 20) -> None:
+    """Raise when a validation report has rows; names at most ``limit`` of them."""
+    sample = report.limit(limit).collect()
+    if sample:
+        listed = ", ".join("/".join(str(v) for v in row) for row in sample)
+        raise UnknownIdentitiesError(f"{what}: {listed}")
+
+
 def rules_for_database(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     """Per project and database of its nodes: node, identity and rule counts."""
     per_db = (nodes.filter(F.col("database_name").isNotNull())
