@@ -155,7 +155,8 @@ def request_privileges(pairs: DataFrame, privileges: DataFrame, closure: DataFra
                     F.array_remove("_privs", F.lit("USAGE")).alias("privileges")))
 
 
-def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame) -> DataFrame:
+def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame,
+              checkpoint_pairs: bool = True) -> DataFrame:
     """Allow or deny every request from privileges in force.
 
     A request is allowed when the user, or a role or group it holds, has
@@ -166,12 +167,16 @@ def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame) ->
     distinct ``(user, table)`` pairs, which are checkpointed to the shared
     folder so every branch of the privilege resolution reads them, and once
     deduplicated by ``request_id`` (copies are identical) and joined to
-    those per-pair privilege sets. That join is broadcast when the pair
+    those per-pair privilege sets. Pass ``checkpoint_pairs=False`` when the
+    requests are already cached (a streaming micro-batch), so no checkpoint
+    files pile up per batch. That join is broadcast when the pair
     table is small and otherwise shuffled with skewed keys split, so a hot
     user or table never lands whole in one task.
     """
-    checkpoint_root(requests.sparkSession)
-    pairs = requests.select("user_name", *TABLE_KEY).distinct().checkpoint(eager=True)
+    pairs = requests.select("user_name", *TABLE_KEY).distinct()
+    if checkpoint_pairs:
+        checkpoint_root(requests.sparkSession)
+        pairs = pairs.checkpoint(eager=True)
     pair_privs = request_privileges(pairs, privileges, closure)
     decided = requests.dropDuplicates(["request_id"])
     action = F.upper("action")

@@ -88,7 +88,8 @@ def start_authorize_stream(spark: SparkSession, source: str, output: str, checkp
     def decide(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ledger.write_batch(authorize(batch, privileges, closure), output, batch_id)
+            ledger.write_batch(authorize(batch, privileges, closure, checkpoint_pairs=False),
+                               output, batch_id)
         finally:
             batch.unpersist()
 
@@ -117,7 +118,7 @@ def start_denied_hourly_stream(spark: SparkSession, source: str, output: str, ch
 
     def count(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        decisions = authorize(batch, privileges, closure)
+        decisions = authorize(batch, privileges, closure, checkpoint_pairs=False)
         partial = (decisions.groupBy(F.date_trunc("hour", "requested_at").cast("timestamp_ntz")
                                      .alias("window_start"), "user_name")
                    .agg(F.count(F.lit(1)).alias("requests"),
