@@ -57,3 +57,16 @@ def test_masking_documents_keep_order_and_empty_entries(spark):
     assert rows == [(0, "m1", 0, "email", ["u1", "u1"], []), (0, "m1", 1, "id", [], []),
                     (0, "m1", 2, "age", [], ["r"]), (1, "m2", None, None, None, None),
                     (2, "m1", None, None, None, None)]
+
+
+def test_trees_deeper_than_one_pass_are_walked_whole(spark):
+    tree = {"+access_level": "write"}
+    for depth in range(20, 0, -1):
+        tree = {f"f{depth}": tree}
+    tree["+access_level"] = "read"
+    body = {"databases": {"db": {"users": {"deep": tree}}}}
+    flat, quarantine = parse_access_documents(access_docs(spark, body))
+    got = {(r["rule_path"], r["access_level"]) for r in flat.collect()}
+    deep_path = "/" + "".join(f"f{d}/" for d in range(1, 21))
+    assert got == {("/", "read"), (deep_path, "write")}
+    assert quarantine.count() == 0

@@ -94,8 +94,8 @@ def plan_access(t: Tables) -> AccessPlan:
     withheld = _shared(_reasons(invalid, unknown))
 
     resolved = A.with_statements(A.resolve_access(nodes, rules))
-    new = A.distinct_privileges(A.live_rows(resolved, objects, identities))
-    previous = previous_statements(t.grant_snapshots, objects, identities)
+    new = _shared(A.distinct_privileges(A.live_rows(resolved, objects, identities)))
+    previous = _shared(previous_statements(t.grant_snapshots, objects, identities))
 
     def side(df: DataFrame, kind: str) -> DataFrame:
         return df.filter(F.col("kind") == kind).select(*PLAN_KEY)

@@ -1,36 +1,20 @@
 """Flatten access-policy and masking documents stored as JSON text.
 
 Access documents nest folders to any depth, so they are parsed to
-``VARIANT`` and walked level by level with a recursive CTE; every level is
-one distributed step over all documents at once. Masking documents have a
+``VARIANT`` and opened level by level over all documents at once, several
+levels per distributed pass. Masking documents have a
 fixed shape and are read with one ``from_json`` schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACCESS_LEVELS = ("read", "write", "read_write", "all")
 SECTIONS = {"users": "user", "roles": "role", "groups": "group"}
 RULE_KEY = "+access_level"
 
-_FOLDER_WALK_SQL = """
-WITH RECURSIVE walk(doc_id, database_name, identity_type, identity_name, path, node) AS (
-  SELECT doc_id, database_name, identity_type, identity_name, '/', tree
-  FROM {identities}
-  WHERE startswith(tree_type, 'OBJECT')
-  UNION ALL
-  SELECT w.doc_id, w.database_name, w.identity_type, w.identity_name,
-         w.path || c.key || '/', c.value
-  FROM walk w, LATERAL variant_explode(w.node) c
-  WHERE c.key <> '+access_level' AND startswith(schema_of_variant(c.value), 'OBJECT')
-)
-SELECT w.doc_id, w.database_name, w.identity_type, w.identity_name, w.path,
-       c.key, schema_of_variant(c.value) AS value_type, CAST(c.value AS STRING) AS value
-FROM walk w, LATERAL variant_explode(w.node) c
-"""
-
 _IDENTITIES_SQL = """
 SELECT d.doc_id, schema_of_variant(d.doc:databases) AS databases_type,
        db.key AS database_name, schema_of_variant(db.value) AS db_type,
@@ -43,28 +27,54 @@ FROM {docs} d,
   LATERAL variant_explode_outer(sec.value) idn
 """
 
-_RECURSION_ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
+LEVELS_PER_PASS = 8
+_IDENT_COLS = ["doc_id", "database_name", "identity_type", "identity_name"]
+
+
+def _expandable() -> Column:
+    """A folder still to open: an object under any key but the rule key."""
+    return (F.schema_of_variant("value").startswith("OBJECT")
+            & (F.col("key").isNull() | (F.col("key") != RULE_KEY)))
+
+
+def _one_level(rows: DataFrame) -> DataFrame:
+    """Replace each open folder by its entries; keep every other row as it is."""
+    folder_path = F.when(F.col("key").isNull(), F.lit("/")).otherwise(
+        F.concat(F.col("parent_path"), F.col("key"), F.lit("/")))
+    entries = F.transform(
+        F.map_entries(F.col("value").cast("map<string,variant>")),
+        lambda e: F.struct(folder_path.alias("parent_path"), e["key"].alias("key"),
+                           e["value"].alias("value")))
+    same = F.array(F.struct("parent_path", "key", "value"))
+    return rows.select(*_IDENT_COLS, F.inline(F.when(_expandable(), entries).otherwise(same)))
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise a recursive walk into the shared checkpoint folder.
+def walk_folders(identities: DataFrame, levels_per_pass: int = LEVELS_PER_PASS) -> DataFrame:
+    """Every leaf entry of every identity's folder tree, with its folder path.
 
-    The walk's size grows with the number of folders in all documents, so
-    Spark's default guard on recursive rows is lifted for this one eager
-    evaluation and restored afterwards.
+    Each pass opens ``levels_per_pass`` levels of folders with chained
+    generators in a single stage; the rows are then checkpointed to the
+    shared folder and checked exactly for folders still unopened, and only
+    then does another pass run. Any depth is walked; a typical document
+    needs one pass and one check. The result has one row per rule, null
+    folder, or ill-typed folder value: ``path`` (the folder holding the
+    entry), ``key``, ``value_type`` and ``value`` as text.
     """
     from veilkit.session import checkpoint_root
 
-    checkpoint_root(spark)
-    previous = spark.conf.get(_RECURSION_ROW_LIMIT, None)
-    spark.conf.set(_RECURSION_ROW_LIMIT, "-1")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(_RECURSION_ROW_LIMIT)
-        else:
-            spark.conf.set(_RECURSION_ROW_LIMIT, previous)
+    checkpoint_root(identities.sparkSession)
+    rows = identities.select(*_IDENT_COLS, F.lit(None).cast("string").alias("parent_path"),
+                             F.lit(None).cast("string").alias("key"),
+                             F.col("tree").alias("value"))
+    while True:
+        for _ in range(levels_per_pass):
+            rows = _one_level(rows)
+        rows = rows.checkpoint(eager=True)
+        if rows.filter(_expandable()).isEmpty():
+            break
+    return rows.select(*_IDENT_COLS, F.col("parent_path").alias("path"), "key",
+                       F.schema_of_variant("value").alias("value_type"),
+                       F.col("value").cast("string").alias("value"))
 
 
 def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +102,7 @@ def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame
               .select("doc_id", "database_name", "identity_type", "identity_name",
                       "tree", "tree_type"))
 
-    items = _checkpointed(spark, spark.sql(_FOLDER_WALK_SQL, identities=idents))
+    items = walk_folders(idents.filter(F.col("tree_type").startswith("OBJECT")))
 
     is_rule = F.col("key") == RULE_KEY
     rule_problem = (F.when(~F.col("value_type").eqNullSafe("STRING")
