@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from veilkit.operators.access import live_rows, tagged_statements
 from veilkit.operators.identities import user_holdings
+from veilkit.operators.joins import broadcast_if_small
 from veilkit.session import checkpoint_root
 from veilkit.sources.catalog import IDENTITY_KEY, OBJECT_KEY, expected_kind
 
@@ -35,11 +36,14 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
     The latest time is taken over the project's whole table, not per model.
     It is found with a partial aggregate (one row per project) and joined
-    back, so no task ever holds all rows of a large project.
+    back, broadcast when the project count is under the bound, so no task
+    ever holds all rows of a large project.
     """
     latest = (snapshots.groupBy("project_name")
-              .agg(F.max("created_timestamp").alias("created_timestamp")))
-    return snapshots.join(latest, ["project_name", "created_timestamp"], "left_semi")
+              .agg(F.max("created_timestamp").alias("created_timestamp"))
+              .persist())
+    return snapshots.join(broadcast_if_small(latest), ["project_name", "created_timestamp"],
+                          "left_semi")
 
 
 def snapshot_statements(rows: DataFrame, column: str = "grants") -> DataFrame:
@@ -166,19 +170,26 @@ def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame,
     The requests are read twice: once reduced by a partial aggregate to the
     distinct ``(user, table)`` pairs, which are checkpointed to the shared
     folder so every branch of the privilege resolution reads them, and once
-    deduplicated by ``request_id`` (copies are identical) and joined to
+    deduplicated (repeated deliveries are identical rows) and joined to
     those per-pair privilege sets. Pass ``checkpoint_pairs=False`` when the
     requests are already cached (a streaming micro-batch), so no checkpoint
-    files pile up per batch. That join is broadcast when the pair
-    table is small and otherwise shuffled with skewed keys split, so a hot
-    user or table never lands whole in one task.
+    files pile up per batch. The per-pair table is materialised and
+    broadcast when its row count is under the bound, so the requests are
+    then never shuffled for the join; beyond it the join shuffles with
+    skewed keys split, so a hot user or table never lands whole in one task.
     """
     pairs = requests.select("user_name", *TABLE_KEY).distinct()
     if checkpoint_pairs:
         checkpoint_root(requests.sparkSession)
         pairs = pairs.checkpoint(eager=True)
-    pair_privs = request_privileges(pairs, privileges, closure)
-    decided = requests.dropDuplicates(["request_id"])
+        pair_privs = request_privileges(pairs, privileges, closure).checkpoint(eager=True)
+    else:
+        pair_privs = request_privileges(pairs, privileges, closure).persist()
+    pair_privs = broadcast_if_small(pair_privs)
+    # Repeated deliveries are identical rows, so a distinct over the used
+    # columns keeps one per request_id with a hash aggregate.
+    decided = requests.select("request_id", "requested_at", "user_name", *TABLE_KEY,
+                              "action").distinct()
     action = F.upper("action")
     allowed = F.coalesce(
         F.array_contains("privileges", action) | F.array_contains("privileges", F.lit("ALL")),
