@@ -139,16 +139,20 @@ def with_statements(rows: DataFrame) -> DataFrame:
             .withColumn("revokes", F.array_sort(revokes)))
 
 
-def access_matrix(nodes: DataFrame, rules: DataFrame) -> DataFrame:
+def access_matrix(nodes: DataFrame, rules: DataFrame,
+                  resolved: DataFrame | None = None) -> DataFrame:
     """Every node against every configured identity of its database.
 
     Unmatched pairs keep a NULL level and empty statement sets. This is the
-    dense matrix (nodes x identities); diffs use the sparse resolution.
+    dense matrix (nodes x identities); diffs use the sparse resolution,
+    which can be passed in as ``resolved`` when it is already computed.
     """
     identities = configured_identities(rules)
     pairs = nodes.select(*NODE_KEY, "materialization").join(
         identities, ["project_name", "database_name"])
-    resolved = resolve_access(nodes, rules).select(*MATRIX_KEY, "access_level")
+    if resolved is None:
+        resolved = resolve_access(nodes, rules)
+    resolved = resolved.select(*MATRIX_KEY, "access_level")
     dense = pairs.join(resolved, MATRIX_KEY, "left")
     return with_statements(dense).select(
         *NODE_KEY, "materialization", *IDENTITY_KEY, "access_level", "grants", "revokes")

@@ -93,7 +93,8 @@ def plan_access(t: Tables) -> AccessPlan:
                    F.col("database_name")).alias("reason")))
     withheld = _shared(_reasons(invalid, unknown))
 
-    resolved = A.with_statements(A.resolve_access(nodes, rules))
+    resolution = _shared(A.resolve_access(nodes, rules))
+    resolved = A.with_statements(resolution)
     new = _shared(A.distinct_privileges(A.live_rows(resolved, objects, identities)))
     previous = _shared(previous_statements(t.grant_snapshots, objects, identities))
 
@@ -108,7 +109,7 @@ def plan_access(t: Tables) -> AccessPlan:
             .join(withheld.select("project_name"), "project_name", "left_anti")
             .select("project_name", "database_name", "phase", "statement"))
     passing = projects.join(withheld.select("project_name"), "project_name", "left_anti")
-    matrix = A.access_matrix(nodes, rules)
+    matrix = A.access_matrix(nodes, rules, resolution)
     return AccessPlan(plan, withheld, matrix, passing)
 
 
