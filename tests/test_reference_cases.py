@@ -10,7 +10,7 @@ import pytest
 
 from veilkit.operators import access as A
 from veilkit.operators import masking as M
-from veilkit.sources.catalog import with_match_paths
+from veilkit.sources.catalog import match_paths
 from veilkit.sources.documents import COLUMN_RULE_TYPE
 
 NODE_SCHEMA = ("project_name string, database_name string, schema_name string, "
@@ -29,7 +29,7 @@ NODES = {
 def nodes(spark, *names):
     rows = [("my_project", "some_db", "staging", n, NODES[n][0], "table", NODES[n][1],
              f"{NODES[n][0]}.my_project.{n}") for n in names]
-    return with_match_paths(spark.createDataFrame(rows, NODE_SCHEMA))
+    return match_paths(spark.createDataFrame(rows, NODE_SCHEMA))
 
 
 def rules(spark, *rows):

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from veilkit import jobs
 from veilkit.operators import identities, privileges
 from veilkit.sources.tables import SCHEMAS, read_table
@@ -81,3 +83,24 @@ def test_denied_hourly_stream_counts_each_request_once(spark, data_dir, scratch_
     want = {k: v for k, v in want.items() if v[1] > 0}
     assert got == want
     assert isinstance(next(iter(got))[0], dt.datetime)
+
+
+def test_masked_stream_for_a_principal(spark, data_dir, scratch_dir):
+    source = land(spark, data_dir, "member_records", "ingested_at", scratch_dir)
+    records = stream.read_stream(spark, source, "member_records", max_files_per_trigger=1)
+    # Made-up attachments: email masked for everyone but role reader; balance for all.
+    attachments = spark.createDataFrame(
+        [("email", "public", "public", 0), ("email", "reader", "role", 10),
+         ("balance", "public", "public", 0)],
+        "column_name string, grantee string, grantee_type string, priority int")
+    roles = spark.createDataFrame([("reader",)], "role_name string")
+    view = stream.masked_stream(records, attachments, "someone", roles, jobs.MEMBER_RECORD_FAMILIES)
+    q = (view.writeStream.format("parquet").option("path", f"{scratch_dir}/out")
+         .option("checkpointLocation", f"{scratch_dir}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out").select("record_id", "email", "balance")
+    raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "member_records")
+    assert got.count() == raw.count()
+    joined = got.join(raw.select("record_id", F.col("email").alias("raw_email")), "record_id")
+    assert joined.filter(F.col("email").eqNullSafe(F.col("raw_email"))).count() == joined.count()
+    assert got.filter(F.col("balance") != -999).count() == 0

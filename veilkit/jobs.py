@@ -45,7 +45,7 @@ NODE_COLUMNS = ["project_name", "database_name", "schema_name", "model_name", "m
 
 
 def _nodes(t: Tables) -> DataFrame:
-    return C.with_match_paths(C.eligible_nodes(t.manifest_nodes))
+    return C.match_paths(C.eligible_nodes(t.manifest_nodes))
 
 
 def _valid_rules(t: Tables) -> DataFrame:
@@ -156,15 +156,11 @@ def _new_and_previous(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
 
 
 def grants_to_add(spark: SparkSession, root: str) -> DataFrame:
-    new, previous = _new_and_previous(spark, root)
-    return A.statements_to_add(new.filter(F.col("kind") == "grant"),
-                               previous.filter(F.col("kind") == "grant"))
+    return A.grants_to_add(*_new_and_previous(spark, root))
 
 
 def revokes_to_apply(spark: SparkSession, root: str) -> DataFrame:
-    new, previous = _new_and_previous(spark, root)
-    return A.statements_to_add(previous.filter(F.col("kind") == "revoke"),
-                               new.filter(F.col("kind") == "revoke"))
+    return A.revokes_to_apply(*_new_and_previous(spark, root))
 
 
 def shadowed_access_rules(spark: SparkSession, root: str) -> DataFrame:

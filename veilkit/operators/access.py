@@ -254,6 +254,21 @@ def require_known(report: DataFrame, what: str, limit: int = 20) -> None:
         raise UnknownIdentitiesError(f"{what}: {listed}")
 
 
+def grants_to_add(new: DataFrame, previous: DataFrame) -> DataFrame:
+    """New grant statements that the previous state did not hold.
+
+    Both inputs have ``project_name, database_name, kind, statement``.
+    """
+    return statements_to_add(new.filter(F.col("kind") == "grant"),
+                             previous.filter(F.col("kind") == "grant"))
+
+
+def revokes_to_apply(new: DataFrame, previous: DataFrame) -> DataFrame:
+    """Previous revoke statements the new state no longer carries."""
+    return statements_to_add(previous.filter(F.col("kind") == "revoke"),
+                             new.filter(F.col("kind") == "revoke"))
+
+
 def rules_for_database(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     """Per project and database of its nodes: node, identity and rule counts."""
     per_db = (nodes.filter(F.col("database_name").isNotNull())

@@ -75,7 +75,7 @@ def _shared(df: DataFrame) -> DataFrame:
 
 def plan_access(t: Tables) -> AccessPlan:
     """Revokes then grants per project, from its current access document."""
-    nodes = _shared(C.with_match_paths(C.eligible_nodes(t.manifest_nodes)))
+    nodes = _shared(C.match_paths(C.eligible_nodes(t.manifest_nodes)))
     identities = C.existing_identities(t.db_identities)
     objects = C.catalog_objects(t.db_objects)
     projects = t.manifest_nodes.select("project_name").distinct()

@@ -57,7 +57,7 @@ def match_path(model_type: Column, path: Column) -> Column:
     return F.concat(F.lit("/"), replaced)
 
 
-def with_match_paths(nodes: DataFrame) -> DataFrame:
+def match_paths(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("match_path", match_path(F.col("model_type"), F.col("path")))
 
 

@@ -157,6 +157,11 @@ def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame
     return flat, quarantine
 
 
+def flatten_access_rules(access_docs: DataFrame) -> DataFrame:
+    """Rules of every valid access document (invalid ones yield no rows)."""
+    return parse_access_documents(access_docs)[0]
+
+
 def latest_document(docs: DataFrame) -> DataFrame:
     """Per project, the document with the greatest submitted_at, then doc_id."""
     return (docs.groupBy("project_name")
@@ -220,3 +225,8 @@ def flatten_masking_documents(masking_docs: DataFrame) -> DataFrame:
                     "column_order", F.col("rule.column_name").alias("column_name"),
                     F.col("rule.users_with_access").alias("users_with_access"),
                     F.col("rule.roles_with_access").alias("roles_with_access")))
+
+
+def flatten_masking_rules(masking_docs: DataFrame) -> DataFrame:
+    """One row per masking document, model entry and column."""
+    return flatten_masking_documents(masking_docs)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilkit.operators.privileges import authorize
-from veilkit.operators.protect import mask_table
+from veilkit.operators.protect import mask_table, masked_view
 from veilkit.sources import ledger
 from veilkit.sources.tables import SCHEMAS
 
@@ -61,6 +61,18 @@ def start_mask_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return _trigger(writer, available_now, processing_time).start()
 
 
+def masked_stream(stream: DataFrame, attachments: DataFrame, principal: str,
+                  held_roles: DataFrame, families: Mapping[str, str] | None = None) -> DataFrame:
+    """A streaming table as one principal sees it.
+
+    The per-column decisions come from the (static) attachments and are
+    fixed when the query starts; rows that arrive later, late ones
+    included, are masked by the same projection. To follow policy changes,
+    restart the query from its checkpoint after publishing new attachments.
+    """
+    return masked_view(stream, attachments, principal, held_roles, families)
+
+
 def deduplicated_requests(spark: SparkSession, source: str, dedup_delay: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Access-log stream with repeated deliveries of a request dropped.
