@@ -10,12 +10,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "veilkit",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  target_partition_bytes: str = "128m",
+                  initial_shuffle_partitions: int = 4096) -> SparkSession:
     """Create (or reuse) a session configured for governance jobs.
 
     Adaptive execution stays on so joins against small policy tables become
     broadcast joins only after their runtime size is measured, and skewed
-    partitions (a hot user or a root rule) are split.
+    partitions (a hot user or a root rule) are split. Shuffles start wide
+    (``initial_shuffle_partitions``) and adaptive execution coalesces them
+    toward ``target_partition_bytes``, so a stage over the access log keeps
+    enough partitions to fit executor memory while a stage over a small
+    catalog table collapses to a few; scans split files at the same size.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,7 +31,11 @@ def build_session(master: str | None = None, app_name: str = "veilkit",
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true"))
+               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", target_partition_bytes)
+               .config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                       str(initial_shuffle_partitions))
+               .config("spark.sql.files.maxPartitionBytes", target_partition_bytes))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
