@@ -106,6 +106,7 @@ def plan_access(t: Tables) -> AccessPlan:
     grants = (A.statements_to_add(side(new, "grant"), side(previous, "grant"))
               .withColumn("phase", F.lit("grant")))
     plan = (revokes.unionByName(grants)
+            .join(projects, "project_name", "left_semi")
             .join(withheld.select("project_name"), "project_name", "left_anti")
             .select("project_name", "database_name", "phase", "statement"))
     passing = projects.join(withheld.select("project_name"), "project_name", "left_anti")

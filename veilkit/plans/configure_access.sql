@@ -207,3 +207,4 @@ access_plan AS (
 )
 
 SELECT * FROM access_plan WHERE project_name NOT IN (SELECT project_name FROM access_withheld)
+  AND project_name IN (SELECT project_name FROM manifest_nodes)
