@@ -224,6 +224,13 @@ def restore_grants_after_build(spark: SparkSession, root: str) -> DataFrame:
     return P.restore_grants(t.build_runs, t.grant_snapshots, C.existing_identities(t.db_identities))
 
 
+def access_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Published access level against the newly resolved one, where they differ."""
+    t = Tables(spark, root)
+    return P.access_level_changes(P.snapshot_levels(t.grant_snapshots),
+                                  A.resolve_access(_nodes(t), _valid_rules(t)))
+
+
 def identity_blast_radius(spark: SparkSession, root: str) -> DataFrame:
     return P.identity_blast_radius(Tables(spark, root).grant_snapshots)
 

@@ -318,3 +318,54 @@ def snapshot_version_diff(snapshots: DataFrame) -> DataFrame:
             .select("project_name", "version_ts", "previous_ts",
                     F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
                     F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed")))
+
+
+# Access level implied by a set of table privileges, and an order for
+# telling raised from lowered access (read and write are side by side).
+PRIVILEGE_SET_LEVEL = {
+    "SELECT": "read",
+    "INSERT,UPDATE": "write",
+    "INSERT,SELECT,UPDATE": "read_write",
+    "ALL": "all",
+}
+LEVEL_RANK = {"read": 1, "write": 1, "read_write": 2, "all": 3}
+
+
+def snapshot_levels(snapshots: DataFrame) -> DataFrame:
+    """Access level per node and identity in each project's latest snapshot.
+
+    The level is read back from the row's table grants (schema usage
+    ignored); a set of privileges no level produces is reported as is.
+    """
+    privs = F.array_join(F.array_sort(F.array_distinct(F.filter(
+        F.transform("grants", lambda g: F.regexp_extract(clean_statement(g),
+                                                         r"^GRANT (\S+) ON ", 1)),
+        lambda p: (p != "USAGE") & (p != "")))), ",")
+    lookup = F.create_map(*[F.lit(x) for kv in PRIVILEGE_SET_LEVEL.items() for x in kv])
+    rows = latest_snapshot(snapshots).withColumn("_privs", privs)
+    return (rows.filter(F.col("_privs") != "")
+            .select("project_name", *OBJECT_KEY, *IDENTITY_KEY,
+                    F.coalesce(F.element_at(lookup, F.col("_privs")), F.col("_privs"))
+                    .alias("previous_level"))
+            .distinct())
+
+
+def access_level_changes(previous: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per node and identity, the published level against the new one.
+
+    ``previous`` comes from :func:`snapshot_levels`, ``resolved`` from the
+    rule resolution. Only pairs whose level differs are kept; ``change`` is
+    granted, revoked, raised, lowered or changed (read and write swap).
+    """
+    key = ["project_name", *OBJECT_KEY, *IDENTITY_KEY]
+    new = resolved.select(*key, F.col("access_level").alias("new_level"))
+    rank = F.create_map(*[F.lit(x) for kv in LEVEL_RANK.items() for x in kv])
+    before, after = F.element_at(rank, F.col("previous_level")), F.element_at(rank, F.col("new_level"))
+    return (previous.join(new, key, "full")
+            .filter(~F.col("previous_level").eqNullSafe(F.col("new_level")))
+            .select(*key, "previous_level", "new_level",
+                    F.when(F.col("previous_level").isNull(), F.lit("granted"))
+                    .when(F.col("new_level").isNull(), F.lit("revoked"))
+                    .when(after > before, F.lit("raised"))
+                    .when(after < before, F.lit("lowered"))
+                    .otherwise(F.lit("changed")).alias("change")))
