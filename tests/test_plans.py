@@ -67,3 +67,36 @@ def test_applying_the_masking_plan_then_replanning_plans_nothing(spark, data_dir
                                           jobs.C.catalog_objects(t.db_objects))
     assert replanned.join(held_back, ["project_name", "database_name", "schema_name",
                                       "model_name"], "left_anti").count() == 0
+
+
+def test_applying_the_access_plan_gives_the_new_privileges(spark, data_dir):
+    """Previous table privileges, minus revokes, plus grants, equal the new ones."""
+    root = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, root)
+    result = CF.plan_access(t)
+    withheld = {r[0] for r in result.withheld.select("project_name").collect()}
+    objects = jobs.C.catalog_objects(t.db_objects)
+    identities = jobs.C.existing_identities(t.db_identities)
+    from veilkit.operators.privileges import previous_statements
+
+    def table_privileges(statements):
+        out = set()
+        for r in statements:
+            if r["project_name"] in withheld:
+                continue
+            words = r["statement"].rstrip(";").split(" ")
+            if words[1] == "USAGE":
+                continue
+            out.add((r["project_name"], r["database_name"], words[1], words[3],
+                     " ".join(words[5:])))
+        return out
+
+    previous = previous_statements(t.grant_snapshots, objects, identities)
+    new = jobs.distinct_privileges(spark, root)
+    before = table_privileges(previous.filter("kind = 'grant'").collect())
+    plan = result.plan.collect()
+    revoked = table_privileges([r for r in plan if r["phase"] == "revoke"])
+    granted = table_privileges([r for r in plan if r["phase"] == "grant"])
+    after = (before - revoked) | granted
+    assert revoked and granted
+    assert after == table_privileges(new.filter("kind = 'grant'").collect())
