@@ -12,6 +12,7 @@ by ``spark.checkpoint.dir`` unless given an explicit output folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,21 @@ def _valid_rules(t: Tables) -> DataFrame:
     return D.current_valid_rules(t.access_docs)
 
 
-def _publish_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark)}/veilkit/{name}"
+def _publish_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Default store under the shared folder, one per input folder."""
+    folder = f"{checkpoint_root(spark)}/veilkit/{name}"
+    if root is not None:
+        folder += "/" + hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return folder
+
+
+def _newest_submission(docs: DataFrame) -> dt.datetime | None:
+    """Time of the newest document: the default stamp of a published version.
+
+    Stamping with the input's own newest time makes a re-run over the same
+    documents publish the same version again, which readers see once.
+    """
+    return docs.agg(F.max("submitted_at")).first()[0]
 
 
 # ---------------------------------------------------------------- sources
@@ -346,23 +360,29 @@ def withheld_projects(spark: SparkSession, root: str) -> DataFrame:
 def configure_access(spark: SparkSession, root: str, publish_to: str | None = None,
                      as_of: dt.datetime | str | None = None) -> DataFrame:
     """Revokes, then grants, per passing project; publishes the new matrix."""
-    result = CF.plan_access(Tables(spark, root))
-    _publish_access(spark, result, publish_to, as_of)
+    t = Tables(spark, root)
+    result = CF.plan_access(t)
+    _publish_access(spark, result, publish_to or _publish_folder(spark, "access_snapshots", root),
+                    as_of if as_of is not None else _newest_submission(t.access_docs))
     return result.plan
 
 
 def configure_masking(spark: SparkSession, root: str, publish_to: str | None = None,
                       as_of: dt.datetime | str | None = None) -> DataFrame:
     """Detachments, then attachments, per passing project; publishes the config."""
-    result = CF.plan_masking(Tables(spark, root))
-    _publish_masking(spark, result, publish_to, as_of)
+    t = Tables(spark, root)
+    result = CF.plan_masking(t)
+    _publish_masking(spark, result,
+                     publish_to or _publish_folder(spark, "masking_snapshots", root),
+                     as_of if as_of is not None else _newest_submission(t.masking_docs))
     return result.plan
 
 
 def configure_project(spark: SparkSession, root: str, publish_to: str | None = None,
                       as_of: dt.datetime | str | None = None) -> DataFrame:
     """Both plans in apply order; both halves validate before either publishes."""
-    result = CF.plan_project(Tables(spark, root))
+    t = Tables(spark, root)
+    result = CF.plan_project(t)
     failing = result.withheld.select("project_name").distinct()
     access = CF.AccessPlan(result.access.plan, result.withheld, result.access.matrix,
                            result.access.passing_projects.join(failing, "project_name",
@@ -371,8 +391,11 @@ def configure_project(spark: SparkSession, root: str, publish_to: str | None = N
                              result.masking.missing_policies, result.masking.config_rows,
                              result.masking.passing_projects.join(failing, "project_name",
                                                                   "left_anti"))
-    _publish_access(spark, access, publish_to, as_of)
-    _publish_masking(spark, masking, publish_to, as_of)
+    _publish_access(spark, access, publish_to or _publish_folder(spark, "access_snapshots", root),
+                    as_of if as_of is not None else _newest_submission(t.access_docs))
+    _publish_masking(spark, masking,
+                     publish_to or _publish_folder(spark, "masking_snapshots", root),
+                     as_of if as_of is not None else _newest_submission(t.masking_docs))
     return result.plan
 
 
@@ -382,17 +405,15 @@ def _stamp(as_of: dt.datetime | str | None) -> dt.datetime:
     return S._as_datetime(as_of)
 
 
-def _publish_access(spark: SparkSession, result: CF.AccessPlan, folder: str | None,
+def _publish_access(spark: SparkSession, result: CF.AccessPlan, base: str,
                     as_of: dt.datetime | str | None) -> DataFrame:
-    base = folder or _publish_folder(spark, "access_snapshots")
     rows = result.matrix.join(result.passing_projects, "project_name", "left_semi")
     return S.publish_snapshot(rows, result.passing_projects, f"{base.rstrip('/')}/access",
                               _stamp(as_of))
 
 
-def _publish_masking(spark: SparkSession, result: CF.MaskingPlan, folder: str | None,
+def _publish_masking(spark: SparkSession, result: CF.MaskingPlan, base: str,
                      as_of: dt.datetime | str | None) -> DataFrame:
-    base = folder or _publish_folder(spark, "masking_snapshots")
     rows = result.config_rows.join(result.passing_projects, "project_name", "left_semi")
     return S.publish_snapshot(rows, result.passing_projects, f"{base.rstrip('/')}/masking",
                               _stamp(as_of))
@@ -410,24 +431,32 @@ def publish_access_snapshot(spark: SparkSession, root: str, as_of: dt.datetime |
     """Write every project's resolved access matrix as version ``as_of``.
 
     Projects without a valid current document publish an empty version.
+    Without ``as_of`` the version is stamped with the newest document's
+    submission time, so re-running over the same inputs republishes the
+    same version.
     """
     t = Tables(spark, root)
     matrix = A.access_matrix(_nodes(t), _valid_rules(t)).drop("access_level")
     projects = t.manifest_nodes.select("project_name").distinct()
-    base = publish_to or _publish_folder(spark, "access_snapshots")
+    base = publish_to or _publish_folder(spark, "access_snapshots", root)
+    stamp = _stamp(as_of if as_of is not None else _newest_submission(t.access_docs))
     return S.publish_snapshot(matrix, projects, f"{base.rstrip('/')}/access",
-                              _stamp(as_of)).select(*ACCESS_SNAPSHOT_COLUMNS)
+                              stamp).select(*ACCESS_SNAPSHOT_COLUMNS)
 
 
 def publish_masking_snapshot(spark: SparkSession, root: str,
                              as_of: dt.datetime | str | None = None,
                              publish_to: str | None = None) -> DataFrame:
-    """Write every project's masking configuration rows as version ``as_of``."""
+    """Write every project's masking configuration rows as version ``as_of``.
+
+    Without ``as_of`` the newest masking document's submission time is used.
+    """
     t = Tables(spark, root)
     projects = t.manifest_nodes.select("project_name").distinct()
-    base = publish_to or _publish_folder(spark, "masking_snapshots")
+    base = publish_to or _publish_folder(spark, "masking_snapshots", root)
+    stamp = _stamp(as_of if as_of is not None else _newest_submission(t.masking_docs))
     return S.publish_snapshot(_config_rows(t), projects, f"{base.rstrip('/')}/masking",
-                              _stamp(as_of)).select(*MASKING_SNAPSHOT_COLUMNS)
+                              stamp).select(*MASKING_SNAPSHOT_COLUMNS)
 
 
 # --------------------------------------------------------- masking values
@@ -479,7 +508,7 @@ def publish_masked_copy(spark: SparkSession, root: str, output: str | None = Non
     back to the raw table: nothing downstream can reach raw values.
     """
     records = Tables(spark, root).member_records
-    folder = output or f"{_publish_folder(spark, 'masked_copies')}/member_records/" \
+    folder = output or f"{_publish_folder(spark, 'masked_copies', root)}/member_records/" \
                        f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
     masked_member_records(records).write.mode("errorifexists").parquet(folder)
     return spark.read.schema(SCHEMAS["member_records"]).parquet(folder)
