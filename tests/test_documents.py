@@ -31,6 +31,7 @@ def test_rules_paths_and_ruleless_identities(spark):
 
 
 def test_invalid_documents_are_quarantined(spark):
+    # Made-up documents for the test, four of them deliberately broken.
     no_plus = {"databases": {"db": {"users": {"u": {"staging": {"access_level": "read"}}}}}}
     bad_level = {"databases": {"db": {"users": {"u": {"+access_level": "admin"}}}}}
     list_folder = {"databases": {"db": {"users": {"u": {"m": [1, 2]}}}}}
