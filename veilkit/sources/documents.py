@@ -109,9 +109,13 @@ def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame
                            | ~F.col("value").isin(*ACCESS_LEVELS),
                            F.concat(F.lit("unknown access level at "), F.col("path"))))
     folder_ok = (F.col("value_type").startswith("OBJECT") | (F.col("value_type") == "VOID"))
+    kind = (F.when(F.col("value_type").startswith("ARRAY"), F.lit("list"))
+            .when(F.col("value_type") == "STRING", F.lit("string"))
+            .when(F.col("value_type") == "BOOLEAN", F.lit("boolean"))
+            .otherwise(F.lit("number")))
     folder_problem = F.when(~folder_ok, F.concat(
         F.lit("folder key '"), F.col("key"), F.lit("' at "), F.col("path"),
-        F.lit(" holds "), F.lower("value_type")))
+        F.lit(" holds a "), kind))
     walk_problems = (items
                      .select("doc_id", F.when(is_rule, rule_problem)
                              .otherwise(folder_problem).alias("reason"))
