@@ -5,7 +5,9 @@ import decimal
 import hashlib
 import struct
 
+import pytest
 from hypothesis import given, settings
+from pyspark.errors import AnalysisException
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -150,6 +152,9 @@ def test_masked_view_cannot_leak_through_filters_or_joins(spark):
     assert leaked == 0
     joined = masked.join(raw.select("record_id", F.col("email").alias("raw_email")), "record_id")
     assert joined.filter(F.col("email") == F.col("raw_email")).count() == 0
+    # A sort on the raw column cannot be resolved through the masked view.
+    with pytest.raises(AnalysisException):
+        masked.orderBy(raw["lifetime_value"].desc()).collect()
 
 
 def test_missing_column_raises_unless_ignored(spark):
