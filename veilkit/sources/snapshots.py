@@ -53,7 +53,8 @@ def publish_snapshot(rows: DataFrame, projects: DataFrame, base: str,
     version = version_name(stamp)
     attempt = f"a{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}{uuid.uuid4().hex[:8]}"
     base = base.rstrip("/")
-    stamped = rows.withColumn("created_timestamp", F.lit(stamp).cast("timestamp_ntz"))
+    stamped = rows.withColumn("created_timestamp",
+                              F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
     rows_path = f"{base}/rows/{version}/{attempt}"
     stamped.write.mode("errorifexists").parquet(rows_path)
     (projects.select("project_name").distinct()

@@ -131,8 +131,10 @@ def start_denied_hourly_stream(spark: SparkSession, source: str, output: str, ch
     def count(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         decisions = authorize(batch, privileges, closure, checkpoint_pairs=False)
-        partial = (decisions.groupBy(F.date_trunc("hour", "requested_at").cast("timestamp_ntz")
-                                     .alias("window_start"), "user_name")
+        at = F.col("requested_at")
+        hour_start = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at),
+                                          F.lit(0), F.lit(0))
+        partial = (decisions.groupBy(hour_start.alias("window_start"), "user_name")
                    .agg(F.count(F.lit(1)).alias("requests"),
                         F.sum((~F.col("allowed")).cast("bigint")).alias("denied")))
         try:
