@@ -8,8 +8,7 @@ from tests.compare import compare
 from veilkit import jobs
 from veilkit.reference_sql import reference_sql
 
-NAMES = ["denied_requests_by_table_daily", "snapshot_version_diff", "mask_constant_families",
-         "heavy_hitter_users_approx"]
+NAMES = ["denied_requests_by_table_daily", "snapshot_version_diff", "mask_constant_families"]
 
 
 @pytest.fixture()
@@ -23,7 +22,7 @@ def half_hour_zone(spark):
 def test_jobs_equal_sql_in_another_zone(spark, data_dir, half_hour_zone):
     root = os.path.join(data_dir, "sf0.001")
     sql = reference_sql()
-    for name in NAMES[:-1]:
+    for name in NAMES:
         ok, message = compare(getattr(jobs, name)(spark, root), sql[name], root)
         assert ok, f"{name}: {message}"
 
