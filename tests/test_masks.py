@@ -166,3 +166,23 @@ def test_missing_column_raises_unless_ignored(spark):
         raised = True
     assert raised
     assert mask_table(df, ["nope"], ignore_missing=True).count() == 2
+
+
+def test_reads_are_gated_by_privileges(spark):
+    from veilkit.operators.protect import ReadNotAllowedError, read_as
+
+    df = _records(spark)
+    # Made-up privileges: role analyst may read db.s.members; user bob has usage only.
+    privs = spark.createDataFrame(
+        [("db", "s", None, "USAGE", "role", "analyst"), ("db", "s", "members", "SELECT", "role", "analyst"),
+         ("db", "s", None, "USAGE", "user", "bob")],
+        "database_name string, schema_name string, table_name string, privilege string, "
+        "grantee_type string, grantee_name string")
+    attachments = spark.createDataFrame([("email", "public", "public", 0)],
+                                        "column_name string, grantee string, grantee_type string, "
+                                        "priority int")
+    view = read_as(df, ("db", "s", "members"), attachments, "ann", [("role", "analyst")], privs,
+                   FAMILIES)
+    assert view.filter("email = 'A@X.EXAMPLE'").count() == 0 and view.count() == 2
+    with pytest.raises(ReadNotAllowedError):
+        read_as(df, ("db", "s", "members"), attachments, "bob", [], privs, FAMILIES)
