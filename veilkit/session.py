@@ -22,7 +22,11 @@ def build_session(master: str | None = None, app_name: str = "veilkit",
     toward ``target_partition_bytes``, so a stage over the access log keeps
     enough partitions to fit executor memory while a stage over a small
     catalog table collapses to a few; scans split files at the same size.
+    An already active session is returned unchanged.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
