@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilkit.llm.common import SALTS, SPACE, Runs, mix, read, text_slices, words, written
@@ -22,6 +22,9 @@ SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share no band with a chance of 3 in a million.
 BANDS, ROWS = 24, 4
 PARTS = BANDS * ROWS
+#: One bit of each part makes a sketch. Those of texts of similarity 0.8 differ in
+#: 10 bits on average, and in more than this many once in 100,000 pairs.
+SKETCH_BITS = 24
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bags of several texts: ``(text, shingle hash, count)``, sorted by text."""
@@ -85,14 +88,16 @@ def signatures(text: np.ndarray, hashes: np.ndarray, count: np.ndarray, texts: i
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id``, two hashes that name the bag, its size, and a hash for each band."""
+    """``doc_id``, two hashes that name the bag, its size, a hash for each band, and a sketch."""
     for batch in batches:
         for row, data, offsets in text_slices(batch.column(1)):
             n = len(offsets) - 1
             text, hashes, count = shingles(data, offsets)
-            bands = np.zeros((n, BANDS), np.uint64)
-            for i, values in enumerate(signatures(text, hashes, count, n).view(np.uint64)
-                                       .reshape(n, BANDS, ROWS).transpose(2, 0, 1)):
+            bands, parts = np.zeros((n, BANDS), np.uint64), signatures(text, hashes, count, n).view(np.uint64)
+            sketch = np.zeros((n, 128), np.uint8)
+            sketch[:, :PARTS] = mix(parts) & np.uint64(1)
+            sketch = np.packbits(sketch, axis=1).view(np.int64)
+            for i, values in enumerate(parts.reshape(n, BANDS, ROWS).transpose(2, 0, 1)):
                 bands = mix(bands + values + np.arange(BANDS, dtype=np.uint64) * SALTS[i])
             names = np.zeros((2, n), np.uint64)
             for name, salt in zip(names, SALTS):
@@ -101,8 +106,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column(0).slice(row, n), *(pa.array(x.view(np.int64)) for x in names),
                  pa.array(np.bincount(text, count, n).astype(np.int64)),
                  pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32),
-                                          pa.array(bands.ravel().view(np.int64)))],
-                ["doc_id", "name1", "name2", "size", "bands"])
+                                          pa.array(bands.ravel().view(np.int64))),
+                 pa.array(sketch[:, 0].copy()), pa.array(sketch[:, 1].copy())],
+                ["doc_id", "name1", "name2", "size", "bands", "sketch1", "sketch2"])
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,16 +125,19 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "bag"])
 
 
-def _similarity(pairs: DataFrame, docs: DataFrame, id_type: str) -> DataFrame:
-    """Add the exact ``similarity`` of the texts ``a`` and ``b`` to ``pairs``."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bags = written(docs.join(needed, "doc_id", "left_semi").select("doc_id", "text")
-                   .mapInArrow(_bags, f"doc_id {id_type}, bag array<bigint>"), "bags")
+def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The ``pairs`` of texts ``a`` and ``b`` whose exact similarity is high enough."""
     left = bags.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a"))
     right = bags.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
-    return pairs.join(left, "a").join(right, "b").select(
-        *pairs.columns, (shared / (F.size("bag_a") + F.size("bag_b") - shared)).alias("similarity"))
+    return written(pairs.join(left, "a").join(right, "b").filter(
+        shared / (F.size("bag_a") + F.size("bag_b") - shared) >= SIMILARITY).select("a", "b"), "links")
+
+
+def _alike(left: str, right: str) -> Column:
+    """Whether the sketches of two texts leave room for a link."""
+    return sum(F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}")))
+               for s in ("sketch1", "sketch2")) <= SKETCH_BITS
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -139,10 +148,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``n_links`` counts the links found from the text's bag to other bags.
 
     Texts with equal bags are one text from the start. Of the others, each
-    band's group is compared with its first text. Two texts of a group that
-    this leaves in different classes are compared too, unless their distances
-    to the first text rule a link out (1 - similarity is a metric). So no link
-    inside a group is missed, yet a large group never forms all its pairs.
+    band's group is compared with its first text; after that, only texts of a
+    group that are still in different classes are. Sketches spare pairs that
+    have no chance. So no class is missed that a group holds together, yet a
+    large group of copies never forms all its pairs.
 
     Null texts and texts without words are no one's duplicates. Rows without a
     ``doc_id`` are left out; rows that repeat one are taken as one text (the
@@ -151,33 +160,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.filter("doc_id is not null").select("doc_id", F.lower("text").alias("text"))
     signed = written(docs.mapInArrow(
-        _sign, f"doc_id {id_type}, name1 bigint, name2 bigint, size bigint, bands array<bigint>"), "signatures")
+        _sign, f"doc_id {id_type}, name1 bigint, name2 bigint, size bigint, bands array<bigint>, "
+              "sketch1 bigint, sketch2 bigint"), "signatures")
     name = ["name1", "name2", "size"]
     firsts = signed.filter("size > 0").groupBy(*name).agg(F.min("doc_id").alias("rep"))
-    member = written(signed.join(firsts, name, "left").select(
-        "doc_id", F.coalesce("rep", "doc_id").alias("rep"), F.when(F.col("rep") == F.col("doc_id"), F.col("bands")).alias("bands")),
-        "members")
-    groups = member.filter("bands is not null").select(F.explode("bands").alias("band"), "rep")
-    heads = groups.groupBy("band").agg(F.min("rep").alias("a"), F.max("rep").alias("last")).filter("a < last")
-    groups = written(groups.join(heads.select("band", "a"), "band").withColumnRenamed("rep", "b"), "bands")
-    stars = written(_similarity(groups.filter("a <> b").select("a", "b").distinct(), docs, id_type), "stars")
-    links = stars.filter(F.col("similarity") >= SIMILARITY)
+    member = written(signed.join(firsts, name, "left").withColumn("rep", F.coalesce("rep", "doc_id")), "members")
+    rows = member.filter("size > 0 and doc_id = rep").select(F.explode("bands").alias("band"), "rep", "sketch1", "sketch2")
+    heads = rows.groupBy("band").agg(F.min_by(F.struct("rep", "sketch1", "sketch2"), "rep").alias("head"),
+                                     F.max("rep").alias("last")).filter("head.rep < last").select("band", "head.*")
+    groups = written(rows.join(heads.select("band"), "band", "left_semi"), "groups")
+    bags = written(docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                   .mapInArrow(_bags, f"doc_id {id_type}, bag array<bigint>"), "bags")
+    stars = written(heads.alias("x").join(groups.alias("y"), F.expr("x.band = y.band and x.rep < y.rep") & _alike("x", "y"))
+                    .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), "stars")
+    links = _links(stars, bags)
     label = components(links)
-    # What the stars leave apart within a group.
-    rest = (groups.join(stars, ["a", "b"], "left")
-            .join(label.withColumnRenamed("node", "b"), "b", "left")
-            .select("band", "b", F.coalesce("label", "b").alias("label"), F.coalesce("similarity", F.lit(1.0)).alias("near")))
-    apart = rest.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("band")
-    rest = written(rest.join(apart, "band", "left_semi"), "apart")
-    far = rest.filter(F.col("near") < SIMILARITY).select(
-        "band", F.col("b").alias("a"), F.col("label").alias("other"), F.col("near").alias("far"))
-    more = rest.join(far, "band").filter(
-        (F.col("label") != F.col("other")) & (F.abs(F.col("near") - F.col("far")) <= 1 - SIMILARITY + 1e-9))
-    more = written(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                   .distinct().join(stars, ["a", "b"], "left_anti"), "more")
-    if more.head(1):
-        links = written(links.union(
-            _similarity(more, docs, id_type).filter(F.col("similarity") >= SIMILARITY)), "links")
+    placed = groups.join(label.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("label", "rep"))
+    rest = placed.alias("x").join(placed.alias("y"), F.expr(
+        "x.band = y.band and x.rep < y.rep and x.label <> y.label") & _alike("x", "y")).select(
+        F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
+    rest = written(rest.join(stars, ["a", "b"], "left_anti"), "rest")
+    if rest.head(1):
+        links = links.union(_links(rest, bags))
         label = components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("n_links"))
     classes = label.withColumnRenamed("node", "rep").join(degree, "rep")
