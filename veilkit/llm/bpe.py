@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ from veilkit.llm.common import read
 #: How texts are split before encoding; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-LEAF_BYTES = 8
-KEPT_PIECES = 300_000
+LEAF_BYTES, SHORT_BYTES = 6, 16
+KEPT_PIECES = 500_000
 
 
 class Vocabulary:
@@ -30,8 +30,8 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         # Short runs and neighbours recur in nearly all words.
-        self.short = lru_cache(maxsize=1 << 17)(self.merge)
-        self.stable = lru_cache(maxsize=1 << 17)(self._stable)
+        self.short = lru_cache(maxsize=1 << 18)(self.merge)
+        self.pair = lru_cache(maxsize=1 << 18)(self._pair)
 
     def merge(self, data: bytes) -> list[int]:
         """Encode directly: merge the pairs of lowest rank until none is left."""
@@ -57,25 +57,28 @@ class Vocabulary:
                 pairs[i] = rank(parts[i] + parts[i + 1], none)
         return [self.ranks[p] for p in parts]
 
-    def _stable(self, a: int, b: int) -> bool:
-        """Whether two neighbouring tokens stay as they are.
+    def _pair(self, a: int, b: int) -> list[int] | None:
+        """What two neighbouring tokens become, or None if they stay as they are.
 
-        An encoding is the right one exactly if this holds for all its neighbours.
+        An encoding is the right one exactly if all its neighbours stay.
         """
-        return self.merge(self.tokens[a] + self.tokens[b]) == [a, b]
+        merged = self.merge(self.tokens[a] + self.tokens[b])
+        return None if merged == [a, b] else merged
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """Join two encodings by encoding a growing window over their border anew."""
+        window = self.pair(left[-1], right[0])
+        if window is None:
+            return left + right
         i = j = 1
         while True:
-            i, j = min(i, len(left)), min(j, len(right))
-            border = self.decode(left[len(left) - i:] + right[:j])
-            window = self.short(border) if len(border) <= 2 * LEAF_BYTES else self.merge(border)
-            left_holds = i == len(left) or self.stable(left[-i - 1], window[0])
-            right_holds = j == len(right) or self.stable(window[-1], right[j])
+            left_holds = i == len(left) or self.pair(left[-i - 1], window[0]) is None
+            right_holds = j == len(right) or self.pair(window[-1], right[j]) is None
             if left_holds and right_holds:
                 return left[:len(left) - i] + window + right[j:]
-            i, j = i * (1 if left_holds else 2), j * (1 if right_holds else 2)
+            i, j = min(len(left), i * (1 if left_holds else 2)), min(len(right), j * (1 if right_holds else 2))
+            border = self.decode(left[len(left) - i:] + right[:j])
+            window = self.short(border) if len(border) <= SHORT_BYTES else self.merge(border)
 
     def encode(self, data: bytes) -> list[int]:
         """Encode one piece: halves first, then their border."""
@@ -104,10 +107,16 @@ class _Pieces(dict):
         if len(self) >= KEPT_PIECES:
             self.clear()
         ids = self.vocabulary.encode_piece(piece)
-        self[piece] = found = struct.pack(f"<{len(ids)}I", *ids), self.vocabulary.decode(ids)
+        self[piece] = found = np.array(ids, "<u4").tobytes(), self.vocabulary.decode(ids)
         return found
 
 
+@lru_cache(maxsize=1)
+def _pieces(content: bytes) -> _Pieces:
+    """One store of pieces for each worker process, kept from task to task."""
+    return _Pieces(Vocabulary(content))
+
+
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id``, the token ``ids`` and the bytes ``decoded`` from them, for every text.
 
@@ -121,7 +130,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         content = docs.sparkSession.sparkContext.broadcast(lines.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = _Pieces(Vocabulary(content.value)), regex.compile(SPLIT)
+        pieces, split = _pieces(content.value), regex.compile(SPLIT)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)

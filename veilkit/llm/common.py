@@ -35,19 +35,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(column: pa.Array, limit: int | None = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Split an Arrow text column into ``(first row, bytes, offsets)`` slices.
 
     ``offsets`` has one entry more than the slice has rows; nulls are empty.
-    Without a ``limit`` there is one slice.
     """
     texts = column.fill_null("").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        last = len(texts) if limit is None else max(
-            row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
+        last = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
         yield row, data[ends[row]:ends[last]], ends[row:last + 1] - ends[row]
         row = last
 

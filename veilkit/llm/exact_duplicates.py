@@ -30,7 +30,7 @@ def name_texts(texts: DataFrame) -> DataFrame:
     cut = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.length("text") - 1, F.lit(0)) / BLOCK_CHARS).cast("int")),
                       lambda i: F.substring("text", i * BLOCK_CHARS + 1, F.lit(BLOCK_CHARS)))
     blocks = texts.select("doc_id", F.posexplode(cut).alias("place", "block"))
-    named = written(_named(blocks, ["block"]), "blocks")
+    named = written(_named(written(blocks, "blocks"), ["block"]), "blocks")
     while named.filter("place > 0").head(1):
         pairs = named.groupBy("doc_id", F.shiftright("place", 1).alias("half")).agg(
             F.max(F.when(F.col("place") % 2 == 0, F.col("name"))).alias("left"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from veilkit.llm.common import SPACE, Runs, held_out, labelled_sample, read, text_slices, words
 
 #: Labelled texts of each class that vote at most (one short vector each).
-VOTERS = 3000
+VOTERS = 2000
 DIMENSIONS, NEIGHBOURS = 24, 15
 TERMS = 4096
 
@@ -69,7 +69,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> Voters:
     if not len(texts):
         return Voters(np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.full(1, 0.5))
     counts = np.concatenate([term_counts(data, offsets).astype(np.float32) for _, data, offsets in text_slices(texts)])
-    rare = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
+    rare = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
     share = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * rare
     used = np.flatnonzero(counts.any(0))
     _, axes = np.linalg.eigh(share[:, used].T @ share[:, used])
@@ -85,9 +85,7 @@ def quality(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> DataFra
     """``doc_id`` and the ``score`` (0 to 1) of every text of ``docs``.
 
     Every text is compared with all of the up to ``voters`` labelled texts of
-    each class by exact cosines, a block at a time. As classes are sampled
-    alike, each text's votes are weighed back to the classes' real shares.
-    Null texts count as empty; texts without words lie at the origin, equally
+    each class by exact cosines, a block at a time. Null texts count as empty; texts without words lie at the origin, equally
     far from all voters. Without labels all scores are 0.5. Other columns are
     ignored.
     """

@@ -16,8 +16,8 @@ WINDOW, STEP = 64, 48
 #: Rows of the table of inputs: one half for words, one for runs of characters.
 INPUTS, WIDTH, HIDDEN = 1 << 16, 12, 8
 CHARS = (3, 5)
-#: Labelled texts of each class that are learned from at most, and windows in one pass.
-TRAIN_TEXTS, TRAIN_WINDOWS, PASSES = 4000, 12_000, 5
+#: Labelled texts of each class that are learned from at most, windows in one pass, steps in all.
+TRAIN_TEXTS, TRAIN_WINDOWS, TRAIN_STEPS = 2500, 12_000, 240
 CLEAN_COUNTS = 4
 
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -177,14 +177,18 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> Network:
     kept = draw.random(len(texts)) < 0.25
     tests, answers = texts.filter(pa.array(kept)), labels[kept]
     texts, labels = texts.filter(pa.array(~kept)), labels[~kept]
-    (_, data, offsets), = text_slices(texts, limit=None)
-    number, text, inputs, firsts = word_inputs(data, offsets)
+    parts, seen_words, seen_inputs = [], 0, 0
+    for row, data, offsets in text_slices(texts):  # words are numbered by slice, which bounds the memory
+        number, text, inputs, firsts = word_inputs(data, offsets)
+        parts.append((number + seen_words, text + row, inputs.astype(np.int32), firsts + seen_inputs))
+        seen_words, seen_inputs = seen_words + len(firsts), seen_inputs + len(inputs)
+    number, text, inputs, firsts = map(np.concatenate, zip(*parts))
     owner, start, size = windows(text, len(texts))
     label, seen = labels[owner].astype(np.float32), np.full(len(owner), np.inf)
     count = np.diff(np.append(firsts, len(inputs)))
     mean = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.p.items()}
-    steps = 0
-    for turn in range(PASSES):
+    steps = turn = 0
+    while steps < TRAIN_STEPS and size.any():
         middle = {t: np.median(seen[owner == t]) for t in np.unique(owner[(label > 0) & np.isfinite(seen)])}
         use = np.array([i for i in np.flatnonzero(size > 0)
                         if not label[i] or not np.isfinite(seen[i]) or seen[i] >= middle[owner[i]]], np.int64)
@@ -208,6 +212,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> Network:
                 v += 0.005 * (g * g - v)
                 net.p[k] -= 0.01 * (m / (1 - 0.9 ** steps)) / (np.sqrt(v / (1 - 0.995 ** steps)) + 1e-7)
             seen[batch] = net.forward(net.ready(net.vectors(own, at)), ids) if turn else seen[batch]
+        turn += 1
     calibrate(net, tests, answers)
     return net
 

@@ -13,7 +13,7 @@ from veilkit.llm.common import read, written
 
 SCALE = 1024
 #: Vectors in one block of the index, and queries that visit a block together.
-BLOCK_ROWS, BLOCK_QUERIES = 1 << 14, 256
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 16, 128
 
 
 def _slices(values: np.ndarray) -> np.ndarray:
