@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from veilkit.sources import documents as D
 from veilkit.sources.documents import flatten_masking_documents, parse_access_documents
 
 TS = dt.datetime(2026, 1, 1)
@@ -71,3 +72,37 @@ def test_trees_deeper_than_one_pass_are_walked_whole(spark):
     deep_path = "/" + "".join(f"f{d}/" for d in range(1, 21))
     assert got == {("/", "read"), (deep_path, "write")}
     assert quarantine.count() == 0
+
+
+def test_an_emptied_document_withdraws_its_rules(spark):
+    # Made-up documents: the newer one configures nobody.
+    old = json.dumps({"databases": {"db": {"users": {"ann": {"+access_level": "all"}}}}})
+    docs = spark.createDataFrame(
+        [(1, "p", dt.datetime(2026, 1, 1), old), (2, "p", dt.datetime(2026, 1, 2), '{"databases": {}}')],
+        "doc_id long, project_name string, submitted_at timestamp_ntz, body string")
+    assert D.current_valid_rules(docs).count() == 0
+    assert D.current_valid_rules(docs.filter("doc_id = 1")).count() == 1
+
+
+def test_malformed_masking_documents_are_named(spark):
+    # Made-up documents, some of them deliberately malformed.
+    good = [
+        {"configuration": []},
+        {"configuration": [{"m": {}}, {"m": {"columns": None}}, {"m": {"columns": []}}], "other": 1},
+        {"configuration": [{"m": {"columns": [{"c": None}, {"c": {"users_with_access": ["u"], "roles_with_access": None}}]}}]},
+    ]
+    bad = [
+        [], {}, {"configuration": {}}, {"configuration": ["m"]}, {"configuration": [{"m": None}]},
+        {"configuration": [{"m": {"columns": {"c": None}}}]}, {"configuration": [{"m": {"columns": ["c"]}}]},
+        {"configuration": [{"m": {"columns": [{"c": "u"}]}}]},
+        {"configuration": [{"m": {"columns": [{"c": {"users_with_access": "u"}}]}}]},
+        {"configuration": [{"m": {"columns": [{"c": {"roles_with_access": [1]}}]}}]},
+    ]
+    bodies = [json.dumps(x) for x in good + bad] + ["not json"]
+    docs = spark.createDataFrame(
+        [(i, "p", dt.datetime(2026, 1, 1), b) for i, b in enumerate(bodies)],
+        "doc_id long, project_name string, submitted_at timestamp_ntz, body string")
+    rows = D.check_masking_documents(docs).collect()
+    assert {r["doc_id"] for r in rows if r["valid"]} == set(range(len(good)))
+    assert all(r["valid"] == (r["reason"] is None) for r in rows)
+    assert [r["doc_id"] for r in rows if r["current"]] == [len(bodies) - 1]

@@ -100,3 +100,16 @@ def test_applying_the_access_plan_gives_the_new_privileges(spark, data_dir):
     after = (before - revoked) | granted
     assert revoked and granted
     assert after == table_privileges(new.filter("kind = 'grant'").collect())
+
+
+def test_one_large_project_is_resolved_in_many_tasks(spark):
+    from veilkit.operators import access as A
+
+    nodes = spark.range(300).selectExpr("'p' project_name", "'d' database_name", "'s' schema_name", "concat('m', id) model_name",
+                                        "'table' materialization", "concat('/a/m', id, '/') match_path")
+    rules = spark.range(50).selectExpr("'p' project_name", "'d' database_name", "'user' identity_type",
+                                       "concat('u', id) identity_name", "'/' rule_path", "'read' access_level")
+    pairs = A._spread_join(nodes, rules.drop("rule_path"), ["project_name", "database_name"])
+    assert pairs.count() == 15000
+    assert pairs.selectExpr("spark_partition_id() p").distinct().count() >= 4
+    assert A.access_matrix(nodes, rules).filter("access_level = 'read'").count() == 15000

@@ -60,3 +60,21 @@ def test_republishing_the_matrix_plans_nothing(spark, data_dir, scratch_dir):
     revokes = A.statements_to_add(previous.filter("kind = 'revoke'"),
                                   new.filter("kind = 'revoke'"))
     assert grants.count() == 0 and revokes.count() == 0
+
+
+def test_publishing_some_projects_again_hides_no_other(spark, scratch_dir):
+    base = f"{scratch_dir}/snap"
+    both = spark.createDataFrame([("p1", 1), ("p2", 2)], SCHEMA)
+    schema = S.publish_snapshot(both, both.select("project_name"), base, "2026-01-01T00:00:00").schema
+    one = spark.createDataFrame([("p1", 10)], SCHEMA)
+    S.publish_snapshot(one, one.select("project_name"), base, "2026-01-01T00:00:00")
+    got = {(r["project_name"], r["value"]) for r in S.read_latest(spark, base, schema).collect()}
+    assert got == {("p1", 10), ("p2", 2)}
+
+
+def test_configuring_twice_plans_nothing_the_second_time(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    first = jobs.configure_access(spark, root, publish_to=f"{scratch_dir}/pub")
+    assert first.count() > 0
+    again = jobs.configure_access(spark, root, publish_to=f"{scratch_dir}/pub", published_in=f"{scratch_dir}/pub")
+    assert again.count() == 0

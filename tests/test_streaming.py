@@ -29,9 +29,9 @@ def test_mask_stream_equals_batch_and_resumes(spark, data_dir, scratch_dir):
     columns = [c for c in SCHEMAS["member_records"].split(", ")]
     names = [c.split(" ")[0] for c in columns if c.split(" ")[0] not in jobs.MEMBER_RECORD_CLEAR]
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    # First run stops after one file; the restart picks up the rest.
-    q = stream.start_mask_stream(spark, source, out, ckpt, names, jobs.MEMBER_RECORD_FAMILIES,
-                                 available_now=True, max_files_per_trigger=1)
+    # The first run sees one file; the restart finds the rest.
+    q = stream.start_mask_stream(spark, source.replace("*", "*0"), out, ckpt, names,
+                                 jobs.MEMBER_RECORD_FAMILIES)
     q.awaitTermination()
     q = stream.start_mask_stream(spark, source, out, ckpt, names, jobs.MEMBER_RECORD_FAMILIES,
                                  available_now=True, max_files_per_trigger=1)
@@ -70,7 +70,7 @@ def test_denied_hourly_stream_counts_each_request_once(spark, data_dir, scratch_
     privs = privileges.privileges_in_force(read_table(spark, root, "grant_snapshots"))
     closure = identities.role_closure(read_table(spark, root, "role_members"))
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    stream.start_denied_hourly_stream(spark, source, out, ckpt, privs, closure,
+    stream.start_authorize_stream(spark, source, out, ckpt, privs, closure,
                                       max_files_per_trigger=1).awaitTermination()
     got = {(r["window_start"], r["user_name"]): (r["requests"], r["denied"])
            for r in stream.read_denied_hourly(spark, out).collect()}
@@ -104,3 +104,18 @@ def test_masked_stream_for_a_principal(spark, data_dir, scratch_dir):
     joined = got.join(raw.select("record_id", F.col("email").alias("raw_email")), "record_id")
     assert joined.filter(F.col("email").eqNullSafe(F.col("raw_email"))).count() == joined.count()
     assert got.filter(F.col("balance") != -999).count() == 0
+
+
+def test_requests_far_out_of_order_are_all_decided_once(spark, data_dir, scratch_dir):
+    log = read_table(spark, os.path.join(data_dir, "sf0.001"), "access_log")
+    rows = sorted(log.collect(), key=lambda r: r["logged_at"], reverse=True)
+    # Newest first, and the first file's requests are delivered again in the last.
+    size = len(rows) // 3 + 1
+    for i, part in enumerate([rows[:size], rows[size:2 * size], rows[2 * size:] + rows[:size]]):
+        spark.createDataFrame(part, log.schema).coalesce(1).write.parquet(f"{scratch_dir}/landing/chunk={i}")
+    privs = privileges.privileges_in_force(spark.createDataFrame([], SCHEMAS["grant_snapshots"]))
+    closure = identities.role_closure(spark.createDataFrame([], SCHEMAS["role_members"]))
+    stream.start_authorize_stream(spark, f"{scratch_dir}/landing/*", f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+                                  privs, closure, max_files_per_trigger=1).awaitTermination()
+    got = [r["request_id"] for r in stream.read_decisions(spark, f"{scratch_dir}/out").collect()]
+    assert sorted(got) == sorted({r["request_id"] for r in rows})

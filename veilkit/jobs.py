@@ -70,6 +70,21 @@ def _newest_submission(docs: DataFrame) -> dt.datetime | None:
     return docs.agg(F.max("submitted_at")).first()[0]
 
 
+def _next_version(t: Tables, published: DataFrame | None) -> dt.datetime | None:
+    """A second after the newest document and the newest snapshot known, so that it is the latest."""
+    times = [_newest_submission(t.access_docs)] + [
+        s.agg(F.max("created_timestamp")).first()[0] for s in (t.grant_snapshots, published) if s is not None]
+    newest = max((x for x in times if x is not None), default=None)
+    return None if newest is None else newest.replace(microsecond=0) + dt.timedelta(seconds=1)
+
+
+def _published(spark: SparkSession, t: Tables, folder: str | None) -> DataFrame | None:
+    """The latest access snapshots that configure runs stored in ``folder``."""
+    if folder is None:
+        return None
+    return S.read_latest(spark, f"{folder.rstrip('/')}/access", t.grant_snapshots.schema)
+
+
 # ---------------------------------------------------------------- sources
 
 def ingest_manifest_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -103,6 +118,11 @@ def flatten_masking_docs(spark: SparkSession, root: str) -> DataFrame:
     return D.flatten_masking_documents(Tables(spark, root).masking_docs)
 
 
+def validate_masking_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed masking documents, and which document of each project is current."""
+    return D.check_masking_documents(Tables(spark, root).masking_docs)
+
+
 def current_attachments(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return C.current_attachments(t.attached_masks, C.eligible_nodes(t.manifest_nodes))
@@ -257,7 +277,7 @@ def snapshot_version_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def _config_rows(t: Tables) -> DataFrame:
     return M.masking_config_rows(C.eligible_nodes(t.manifest_nodes),
-                                 D.masking_entries(t.masking_docs))
+                                 D.masking_entries(D.current_masking_documents(t.masking_docs)))
 
 
 def masking_config_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +369,13 @@ def effective_policies(spark: SparkSession, root: str) -> DataFrame:
                                  I.role_closure(t.role_members), _users(t))
 
 
+def masking_policy_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per masking policy, how many column reads it masked or left clear."""
+    t = Tables(spark, root)
+    return AN.masking_policy_usage(t.access_log, PR.attachment_columns(t.attached_masks),
+                                   I.role_closure(t.role_members))
+
+
 # ------------------------------------------------------------------ plans
 
 def withheld_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -358,12 +385,18 @@ def withheld_projects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def configure_access(spark: SparkSession, root: str, publish_to: str | None = None,
-                     as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Revokes, then grants, per passing project; publishes the new matrix."""
+                     as_of: dt.datetime | str | None = None,
+                     published_in: str | None = None) -> DataFrame:
+    """Revokes, then grants, per passing project; publishes the new matrix.
+
+    With ``published_in``, the folder that earlier runs published to, the
+    plan starts from what they left, so a second run plans nothing.
+    """
     t = Tables(spark, root)
-    result = CF.plan_access(t)
+    before = _published(spark, t, published_in)
+    result = CF.plan_access(t, before)
     _publish_access(spark, result, publish_to or _publish_folder(spark, "access_snapshots", root),
-                    as_of if as_of is not None else _newest_submission(t.access_docs))
+                    as_of if as_of is not None else _next_version(t, before))
     return result.plan
 
 
@@ -379,10 +412,15 @@ def configure_masking(spark: SparkSession, root: str, publish_to: str | None = N
 
 
 def configure_project(spark: SparkSession, root: str, publish_to: str | None = None,
-                      as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Both plans in apply order; both halves validate before either publishes."""
+                      as_of: dt.datetime | str | None = None,
+                      published_in: str | None = None) -> DataFrame:
+    """Both plans in apply order; both halves validate before either publishes.
+
+    ``published_in`` is as for :func:`configure_access`.
+    """
     t = Tables(spark, root)
-    result = CF.plan_project(t)
+    before = _published(spark, t, published_in)
+    result = CF.plan_project(t, before)
     failing = result.withheld.select("project_name").distinct()
     access = CF.AccessPlan(result.access.plan, result.withheld, result.access.matrix,
                            result.access.passing_projects.join(failing, "project_name",
@@ -392,7 +430,7 @@ def configure_project(spark: SparkSession, root: str, publish_to: str | None = N
                              result.masking.passing_projects.join(failing, "project_name",
                                                                   "left_anti"))
     _publish_access(spark, access, publish_to or _publish_folder(spark, "access_snapshots", root),
-                    as_of if as_of is not None else _newest_submission(t.access_docs))
+                    as_of if as_of is not None else _next_version(t, before))
     _publish_masking(spark, masking,
                      publish_to or _publish_folder(spark, "masking_snapshots", root),
                      as_of if as_of is not None else _newest_submission(t.masking_docs))

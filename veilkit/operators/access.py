@@ -87,12 +87,33 @@ def configured_rules(rules: DataFrame) -> DataFrame:
                     normalised_rule_path(F.col("rule_path")).alias("key_path")))
 
 
+# Parts that the nodes of one project are dealt to in joins with its rules.
+PROJECT_PARTS = 64
+
+
+def _spread_join(nodes: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a project's nodes to its rules in many tasks.
+
+    The joined rows far outnumber the input, so a large project must not
+    be one task. Nodes are dealt to parts by their key, and the (few) rules
+    are repeated for each part. A given number of partitions keeps adaptive
+    execution from merging them for their small input.
+    """
+    spark = nodes.sparkSession
+    part = F.pmod(F.xxhash64(*NODE_KEY), F.lit(PROJECT_PARTS))
+    dealt = nodes.withColumn("_part", part).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), *keys, "_part")
+    repeated = rules.withColumn("_part", F.explode(
+        F.sequence(F.lit(0), F.lit(PROJECT_PARTS - 1)).cast("array<bigint>")))
+    return dealt.join(repeated, [*keys, "_part"]).drop("_part")
+
+
 def _rule_matches(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     ancestors = nodes.select(
         *NODE_KEY, "materialization",
         F.explode(ancestor_paths(F.col("match_path"))).alias("key_path"))
-    return ancestors.join(configured_rules(rules),
-                          ["project_name", "database_name", "key_path"])
+    return _spread_join(ancestors, configured_rules(rules),
+                        ["project_name", "database_name", "key_path"])
 
 
 def resolve_access(nodes: DataFrame, rules: DataFrame) -> DataFrame:
@@ -148,8 +169,8 @@ def access_matrix(nodes: DataFrame, rules: DataFrame,
     which can be passed in as ``resolved`` when it is already computed.
     """
     identities = configured_identities(rules)
-    pairs = nodes.select(*NODE_KEY, "materialization").join(
-        identities, ["project_name", "database_name"])
+    pairs = _spread_join(nodes.select(*NODE_KEY, "materialization"), identities,
+                         ["project_name", "database_name"])
     if resolved is None:
         resolved = resolve_access(nodes, rules)
     resolved = resolved.select(*MATRIX_KEY, "access_level")

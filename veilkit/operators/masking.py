@@ -235,7 +235,7 @@ def reapply_masks(build_runs: DataFrame, nodes: DataFrame, config_rows: DataFram
     remask = needs_remask(build_runs, nodes, has_attachments).filter("remask")
     builds = remask.select("run_row_id", "project_name",
                            node_kind(F.col("unique_id")).alias("model_type"),
-                           F.element_at(F.split("unique_id", r"\."), 3).alias("model_name"))
+                           F.get(F.split("unique_id", r"\."), 2).alias("model_name"))
     node_rules = (nodes.select("project_name", "model_type", "model_name", "database_name",
                                "schema_name")
                   .join(config_rows.select(*NODE_KEY, "masking_config"), NODE_KEY))
@@ -271,9 +271,11 @@ def masking_gap(build_runs: DataFrame, nodes: DataFrame, config_rows: DataFrame,
                .filter((F.col("status") == "success") & ~F.col("full_refresh")
                        & (F.col("materialized").contains("incremental")
                           | (F.col("materialized") == "seed"))))
-    configured = (nodes.select(*NODE_KEY, "unique_id")
-                  .join(config_rows.filter(F.size("masking_config") > 0)
-                        .select(*NODE_KEY, "masking_config"), NODE_KEY)
+    # A node without a database is still a node, so keys are compared null-safely.
+    rules = config_rows.filter(F.size("masking_config") > 0).select(
+        "masking_config", *[F.col(k).alias(f"_{k}") for k in NODE_KEY])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in NODE_KEY]
+    configured = (nodes.select(*NODE_KEY, "unique_id").join(rules, same)
                   .select("project_name", "unique_id",
                           F.col("database_name").alias("_db"),
                           F.col("schema_name").alias("_schema"),

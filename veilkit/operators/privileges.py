@@ -36,14 +36,12 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
     The latest time is taken over the project's whole table, not per model.
     It is found with a partial aggregate (one row per project) and joined
-    back, broadcast when the project count is under the bound, so no task
-    ever holds all rows of a large project.
+    back, so no task ever holds all rows of a large project. Nothing is
+    cached: a version that another writer adds is seen at once.
     """
     latest = (snapshots.groupBy("project_name")
-              .agg(F.max("created_timestamp").alias("created_timestamp"))
-              .persist())
-    return snapshots.join(broadcast_if_small(latest), ["project_name", "created_timestamp"],
-                          "left_semi")
+              .agg(F.max("created_timestamp").alias("created_timestamp")))
+    return snapshots.join(latest, ["project_name", "created_timestamp"], "left_semi")
 
 
 def snapshot_statements(rows: DataFrame, column: str = "grants") -> DataFrame:
@@ -182,10 +180,10 @@ def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame,
     if checkpoint_pairs:
         checkpoint_root(requests.sparkSession)
         pairs = pairs.checkpoint(eager=True)
-        pair_privs = request_privileges(pairs, privileges, closure).checkpoint(eager=True)
+        pair_privs = broadcast_if_small(
+            request_privileges(pairs, privileges, closure).checkpoint(eager=True))
     else:
-        pair_privs = request_privileges(pairs, privileges, closure).persist()
-    pair_privs = broadcast_if_small(pair_privs)
+        pair_privs = request_privileges(pairs, privileges, closure)
     # Repeated deliveries are identical rows, so a distinct over the used
     # columns keeps one per request_id with a hash aggregate.
     decided = requests.select("request_id", "requested_at", "user_name", *TABLE_KEY,
@@ -248,7 +246,7 @@ def dangling_grants(snapshots: DataFrame, objects: DataFrame, identities: DataFr
 
 def build_model_name(unique_id: Column) -> Column:
     """Model name of a build: the third dot-separated part of its unique_id."""
-    return F.element_at(F.split(unique_id, r"\."), 3)
+    return F.get(F.split(unique_id, r"\."), 2)
 
 
 def restore_grants(build_runs: DataFrame, snapshots: DataFrame, identities: DataFrame) -> DataFrame:

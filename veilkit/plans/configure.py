@@ -22,6 +22,8 @@ from veilkit.operators.privileges import previous_statements
 from veilkit.sources import catalog as C
 from veilkit.sources.documents import (
     latest_document,
+    check_masking_documents,
+    current_masking_documents,
     masking_entries,
     parse_access_documents,
 )
@@ -73,8 +75,15 @@ def _shared(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def plan_access(t: Tables) -> AccessPlan:
-    """Revokes then grants per project, from its current access document."""
+def plan_access(t: Tables, published: DataFrame | None = None) -> AccessPlan:
+    """Revokes then grants per project, from its current access document.
+
+    ``published`` has snapshots that earlier runs stored; with those of
+    ``grant_snapshots`` they tell the previous state.
+    """
+    snapshots = t.grant_snapshots
+    if published is not None:
+        snapshots = snapshots.unionByName(published.select(*snapshots.columns))
     nodes = _shared(C.match_paths(C.eligible_nodes(t.manifest_nodes)))
     identities = C.existing_identities(t.db_identities)
     objects = C.catalog_objects(t.db_objects)
@@ -96,7 +105,7 @@ def plan_access(t: Tables) -> AccessPlan:
     resolution = _shared(A.resolve_access(nodes, rules))
     resolved = A.with_statements(resolution)
     new = _shared(A.distinct_privileges(A.live_rows(resolved, objects, identities)))
-    previous = _shared(previous_statements(t.grant_snapshots, objects, identities))
+    previous = _shared(previous_statements(snapshots, objects, identities))
 
     def side(df: DataFrame, kind: str) -> DataFrame:
         return df.filter(F.col("kind") == kind).select(*PLAN_KEY)
@@ -148,7 +157,7 @@ def plan_masking(t: Tables) -> MaskingPlan:
     objects = C.catalog_objects(t.db_objects)
     projects = t.manifest_nodes.select("project_name").distinct()
 
-    config_rows = _shared(M.masking_config_rows(nodes, masking_entries(t.masking_docs)))
+    config_rows = _shared(M.masking_config_rows(nodes, masking_entries(current_masking_documents(t.masking_docs))))
     desired = _shared(M.desired_attachments(M.masked_columns(config_rows, objects)))
     current = _shared(C.current_attachments(t.attached_masks, nodes))
     to_attach = _shared(M.policies_to_attach(desired, current))
@@ -156,7 +165,10 @@ def plan_masking(t: Tables) -> MaskingPlan:
                .select("project_name", F.concat(
                    F.lit("unknown masking grantee "), F.col("grantee_type"), F.lit(" '"),
                    F.col("grantee"), F.lit("'")).alias("reason")))
-    withheld = _shared(unknown.distinct())
+    malformed = (check_masking_documents(t.masking_docs).filter("current and not valid")
+                 .select("project_name", F.concat(F.lit("malformed current masking document: "),
+                                                  F.col("reason")).alias("reason")))
+    withheld = _shared(_reasons(unknown, malformed))
 
     detach = (M.policies_to_detach(current, desired)
               .join(kind_mismatched_tables(nodes, objects), C.NODE_KEY, "left_anti")
@@ -183,9 +195,9 @@ def plan_masking(t: Tables) -> MaskingPlan:
 STEP_OF_PHASE = {"revoke": 1, "grant": 2, "detach": 3, "attach": 4}
 
 
-def plan_project(t: Tables) -> ProjectPlan:
+def plan_project(t: Tables, published: DataFrame | None = None) -> ProjectPlan:
     """Both halves for every project; a failing half withholds the whole project."""
-    access = plan_access(t)
+    access = plan_access(t, published)
     masking = plan_masking(t)
     withheld = (access.withheld.withColumn("half", F.lit("access"))
                 .unionByName(masking.withheld.withColumn("half", F.lit("masking"))))

@@ -173,9 +173,13 @@ def latest_document(docs: DataFrame) -> DataFrame:
 
 
 def current_valid_rules(access_docs: DataFrame) -> DataFrame:
-    """Rules of each project's latest valid access document."""
-    flat, _ = parse_access_documents(access_docs)
-    current = latest_document(flat.select("project_name", "doc_id", "submitted_at").distinct())
+    """Rules of each project's latest valid access document.
+
+    The document is chosen among documents, not among rules: one that no
+    longer configures anybody withdraws all access.
+    """
+    flat, quarantine = parse_access_documents(access_docs)
+    current = latest_document(access_docs.join(quarantine.select("doc_id"), "doc_id", "left_anti"))
     return flat.join(current.select("doc_id"), "doc_id", "left_semi")
 
 
@@ -215,6 +219,58 @@ def masking_entries(masking_docs: DataFrame) -> DataFrame:
                           "model_name", columns.cast(COLUMN_RULE_TYPE).alias("columns"))
 
 
+def check_masking_documents(masking_docs: DataFrame) -> DataFrame:
+    """Whether each masking document is well formed and current, with the reason if it isn't.
+
+    A malformed document would otherwise read as one without masks. The
+    newest document of a project is its current one even if malformed, so
+    that no older one takes its place. Unknown keys do no harm.
+    """
+    docs = masking_docs.dropDuplicates(["doc_id"])
+    kind = F.schema_of_variant
+    objects = "array<map<string,variant>>"
+
+    def is_null(value: Column) -> Column:
+        return value.isNull() | (kind(value) == "VOID")
+
+    def names(spec: Column, key: str) -> Column:
+        value = F.try_variant_get(spec, f"$.{key}", "variant")
+        listed = F.try_variant_get(spec, f"$.{key}", "array<variant>")
+        return is_null(value) | F.coalesce(
+            kind(value).startswith("ARRAY") & F.forall(listed, lambda x: x.isNotNull() & (kind(x) == "STRING")), F.lit(False))
+
+    def spec_holds(spec: Column) -> Column:
+        return is_null(spec) | (kind(spec).startswith("OBJECT") & names(spec, "users_with_access")
+                                & names(spec, "roles_with_access"))
+
+    def all_hold(items: Column, holds) -> Column:
+        return F.coalesce(F.forall(items, lambda item: item.isNotNull() & F.forall(
+            F.map_values(item), holds)), F.lit(False))
+
+    def entry_holds(entry: Column) -> Column:
+        columns = F.try_variant_get(entry, "$.columns", "variant")
+        return F.coalesce(kind(entry).startswith("OBJECT"), F.lit(False)) & (is_null(columns) | (
+            kind(columns).startswith("ARRAY") & all_hold(F.try_variant_get(entry, "$.columns", objects), spec_holds)))
+
+    doc = F.try_parse_json("body")
+    configuration = F.try_variant_get(doc, "$.configuration", "variant")
+    reason = (F.when(doc.isNull(), F.lit("body is not valid JSON"))
+              .when(~F.coalesce(kind(doc).startswith("OBJECT") & kind(configuration).startswith("ARRAY"), F.lit(False)),
+                    F.lit("configuration is not a list"))
+              .when(~all_hold(F.try_variant_get(doc, "$.configuration", objects), entry_holds),
+                    F.lit("a model, its columns or their grantees are not of the expected form")))
+    current = latest_document(docs).select("doc_id", F.lit(True).alias("current"))
+    return (docs.withColumn("reason", reason).join(current, "doc_id", "left")
+            .select("doc_id", "project_name", "submitted_at", F.col("reason").isNull().alias("valid"),
+                    F.coalesce("current", F.lit(False)).alias("current"), "reason"))
+
+
+def current_masking_documents(masking_docs: DataFrame) -> DataFrame:
+    """Each project's newest masking document, whether or not it configures a model."""
+    docs = masking_docs.dropDuplicates(["doc_id"])
+    return docs.join(latest_document(docs).select("doc_id"), "doc_id", "left_semi")
+
+
 def flatten_masking_documents(masking_docs: DataFrame) -> DataFrame:
     """One row per document, model entry and column.
 

@@ -10,7 +10,7 @@ commit record (a one-row table written last) exists:
 
 A stop at any point leaves at most an uncommitted attempt, which readers
 ignore; a restart with the same ``as_of`` writes a new attempt that
-supersedes it. Nothing is deleted, and earlier versions stay readable. A
+supersedes it for the projects that it covers. Nothing is deleted, and earlier versions stay readable. A
 project listed in a version with no rows has published an empty version.
 """
 
@@ -66,20 +66,20 @@ def publish_snapshot(rows: DataFrame, projects: DataFrame, base: str,
 
 
 def committed_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Committed ``(version, attempt)`` pairs, the latest attempt per version."""
+    """All committed ``(version, attempt)`` pairs."""
     base = base.rstrip("/")
     try:
         commits = (spark.read.schema("version string, attempt string, as_of timestamp_ntz")
                    .parquet(f"{base}/commits/*/*"))
     except AnalysisException:
         return spark.createDataFrame([], "version string, attempt string, as_of timestamp_ntz")
-    return commits.groupBy("version").agg(F.max("attempt").alias("attempt"),
-                                          F.max("as_of").alias("as_of"))
+    return commits.distinct()
 
 
 def read_latest(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
-    """Rows of each project's latest committed version.
+    """Rows of each project's latest committed version, in its latest attempt.
 
+    An attempt that covers some projects only leaves the others as they were.
     Only the small commit and project lists are collected to choose which
     attempt folders to read; the rows themselves are read in parallel.
     """
@@ -95,9 +95,10 @@ def read_latest(spark: SparkSession, base: str, schema: StructType) -> DataFrame
                               F.regexp_extract(folder, r"(v\d+)", 1).alias("version"),
                               F.regexp_extract(folder, r"/(a\w+)/", 1).alias("attempt"))
               .groupBy("project_name")
-              .agg(F.max_by("attempt", "version").alias("attempt"),
-                   F.max("version").alias("version")))
-    row_paths = [f"{base}/rows/{r['version']}/{r['attempt']}" for r in chosen]
+              .agg(F.max(F.struct("version", "attempt")).alias("at"))
+              .select("project_name", "at.*"))
+    row_paths = [f"{base}/rows/{r['version']}/{r['attempt']}"
+                 for r in latest.select("version", "attempt").distinct().collect()]
     rows = (spark.read.schema(schema).parquet(*row_paths)
             .withColumn("_path", F.col("_metadata.file_path"))
             .withColumn("version", F.regexp_extract("_path", r"/rows/(v\d+)/", 1))

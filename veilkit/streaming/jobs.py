@@ -27,7 +27,6 @@ from veilkit.sources.tables import SCHEMAS
 DECISION_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, user_name string, database_name string, "
     "schema_name string, table_name string, action string, allowed boolean")
-HOURLY_SCHEMA = "window_start timestamp_ntz, user_name string, requests bigint, denied bigint"
 
 
 def read_stream(spark: SparkSession, source: str, table: str,
@@ -73,29 +72,16 @@ def masked_stream(stream: DataFrame, attachments: DataFrame, principal: str,
     return masked_view(stream, attachments, principal, held_roles, families)
 
 
-def deduplicated_requests(spark: SparkSession, source: str, dedup_delay: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Access-log stream with repeated deliveries of a request dropped.
-
-    Copies of a request are identical, arrival time included, and the
-    stream arrives in ``logged_at`` order, so a watermark on arrival time
-    bounds the dedup state to ``dedup_delay`` of requests. Requests that
-    reach the log days after they were made are kept.
-    """
-    log = read_stream(spark, source, "access_log", max_files_per_trigger)
-    return (log.withColumn("_arrival", F.col("logged_at").cast("timestamp"))
-            .withWatermark("_arrival", dedup_delay)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("_arrival"))
-
-
 def start_authorize_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                           privileges: DataFrame, closure: DataFrame,
-                           dedup_delay: str = "1 day", available_now: bool = True,
+                           privileges: DataFrame, closure: DataFrame, available_now: bool = True,
                            processing_time: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Decide every arriving request and commit decisions per micro-batch."""
-    requests = deduplicated_requests(spark, source, dedup_delay, max_files_per_trigger)
+    """Decide every arriving request and commit decisions per micro-batch.
+
+    The stream keeps no state, so no request is ever too late. Repeated
+    deliveries are decided again and told apart when decisions are read.
+    """
+    requests = read_stream(spark, source, "access_log", max_files_per_trigger)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -111,45 +97,26 @@ def start_authorize_stream(spark: SparkSession, source: str, output: str, checkp
 
 
 def read_decisions(spark: SparkSession, output: str) -> DataFrame:
-    """Committed decisions of an authorisation stream, one row per request."""
-    return ledger.read_batches(spark, output, DECISION_SCHEMA)
+    """Committed decisions of an authorisation stream: each request's first one."""
+    fields = [f.split()[0] for f in DECISION_SCHEMA.split(", ")]
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/rows/(b\d+)/", 1)
+    decisions = ledger.read_batches(spark, output, DECISION_SCHEMA)
+    if not decisions.inputFiles():
+        return decisions
+    return (decisions.select(*fields, batch.alias("_batch")).groupBy("request_id")
+            .agg(F.min_by(F.struct(*fields), "_batch").alias("d")).select("d.*"))
 
 
-def start_denied_hourly_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                               privileges: DataFrame, closure: DataFrame,
-                               dedup_delay: str = "1 day", available_now: bool = True,
-                               processing_time: str | None = None,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Count requests and denials per user and hour as requests arrive.
+def read_denied_hourly(spark: SparkSession, output: str) -> DataFrame:
+    """Requests and denials per user and hour, for users with a denial.
 
-    Each micro-batch contributes partial counts per ``(hour, user)`` to the
-    ledger; a request made hours or days before it was logged simply adds
-    to its own hour's counts, so late rows always count.
+    They are counted from the stored decisions, so late and repeated requests
+    each count once, in the hour in which they were made.
     """
-    requests = deduplicated_requests(spark, source, dedup_delay, max_files_per_trigger)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decisions = authorize(batch, privileges, closure, checkpoint_pairs=False)
-        at = F.col("requested_at")
-        hour_start = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at),
-                                          F.lit(0), F.lit(0))
-        partial = (decisions.groupBy(hour_start.alias("window_start"), "user_name")
-                   .agg(F.count(F.lit(1)).alias("requests"),
-                        F.sum((~F.col("allowed")).cast("bigint")).alias("denied")))
-        try:
-            ledger.write_batch(partial, output, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (requests.writeStream.foreachBatch(count)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
-
-
-def read_denied_hourly(spark: SparkSession, output: str) -> DataFrame:
-    """Final hourly counts: partial counts summed, users with a denial kept."""
-    partials = ledger.read_batches(spark, output, HOURLY_SCHEMA)
-    return (partials.groupBy("window_start", "user_name")
-            .agg(F.sum("requests").alias("requests"), F.sum("denied").alias("denied"))
+    at = F.col("requested_at")
+    hour_start = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at),
+                                      F.lit(0), F.lit(0))
+    return (read_decisions(spark, output).groupBy(hour_start.alias("window_start"), "user_name")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.sum((~F.col("allowed")).cast("bigint")).alias("denied"))
             .filter(F.col("denied") > 0))
