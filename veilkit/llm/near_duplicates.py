@@ -135,9 +135,10 @@ def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
 
 
 def _alike(left: str, right: str) -> Column:
-    """Whether the sketches of two texts leave room for a link."""
-    return sum(F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}")))
-               for s in ("sketch1", "sketch2")) <= SKETCH_BITS
+    """Whether the sizes and sketches of two texts leave room for a link."""
+    sizes = [F.col(f"{side}.size") for side in (left, right)]
+    return (F.least(*sizes) >= SIMILARITY * F.greatest(*sizes)) & (sum(
+        F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in ("sketch1", "sketch2")) <= SKETCH_BITS)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -165,8 +166,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     name = ["name1", "name2", "size"]
     firsts = signed.filter("size > 0").groupBy(*name).agg(F.min("doc_id").alias("rep"))
     member = written(signed.join(firsts, name, "left").withColumn("rep", F.coalesce("rep", "doc_id")), "members")
-    rows = member.filter("size > 0 and doc_id = rep").select(F.explode("bands").alias("band"), "rep", "sketch1", "sketch2")
-    heads = rows.groupBy("band").agg(F.min_by(F.struct("rep", "sketch1", "sketch2"), "rep").alias("head"),
+    rows = member.filter("size > 0 and doc_id = rep").select(F.explode("bands").alias("band"), "rep", "size", "sketch1", "sketch2")
+    heads = rows.groupBy("band").agg(F.min_by(F.struct("rep", "size", "sketch1", "sketch2"), "rep").alias("head"),
                                      F.max("rep").alias("last")).filter("head.rep < last").select("band", "head.*")
     groups = written(rows.join(heads.select("band"), "band", "left_semi"), "groups")
     bags = written(docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
