@@ -99,7 +99,7 @@ def test_tokens_equal_the_library_and_decode(spark):
         assert row.decoded == text.encode() and regex.findall(bpe.SPLIT, text) is not None
 
 
-def made_up_corpus(n=400):
+def made_up_corpus(n=2000):
     """Texts of invented words; every fourth is toxic (a marked word), every fifth is poor (shouting)."""
     draw = random.Random(9)
     words = ["".join(draw.choice("aeioulmnrst") for _ in range(draw.randint(2, 8))) for _ in range(300)]
@@ -122,11 +122,11 @@ def test_classifiers_on_held_out_texts(spark, score, column, cut):
     docs, labels = made_up_corpus()
     odd = [(None, None, None), (None, 1, 1), (3, None, None), (10_000, 1, 1)]
     table = spark.createDataFrame(labels + odd, "doc_id long, quality int, toxic int")
-    rows = score(frame(spark, [*docs, (900, None), (901, ""), (902, " \n")]), table).withColumn("held", held_out()).collect()
+    rows = score(frame(spark, [*docs, (100_000, None), (100_001, ""), (100_002, " \n")]), table).withColumn("held", held_out()).collect()
     assert len(rows) == len(docs) + 3 and all(0 <= r.score <= 1 for r in rows)
-    held = [r for r in rows if r.held and r.doc_id < 900]
+    held = [r for r in rows if r.held and r.doc_id < len(docs)]
     right = sum((r.score >= cut) == bool(labels[r.doc_id][column]) for r in held)
-    assert len(held) > 40 and right / len(held) > 0.9
+    assert len(held) > 300 and right / len(held) > 0.9
     nothing = score(frame(spark, docs[:3]), table.limit(0)).collect()
     assert len(nothing) == 3
 

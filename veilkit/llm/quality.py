@@ -60,8 +60,8 @@ class Voters:
         near = vectors @ self.vectors.T
         k = min(NEIGHBOURS, near.shape[1])
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        weight = np.maximum(np.take_along_axis(near, best, 1), 1e-6) ** 8
-        return (weight * self.labels[best]).sum(1) / weight.sum(1)
+        weight = np.maximum(np.take_along_axis(near, best, 1).astype(np.float64), 1e-6) ** 8
+        return np.clip((weight * self.labels[best]).sum(1) / weight.sum(1), 0, 1)
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> Voters:
