@@ -25,6 +25,14 @@ PARTS = BANDS * ROWS
 #: One bit of each part makes a sketch. Those of texts of similarity 0.8 differ in
 #: 10 bits on average, and in more than this many once in 100,000 pairs.
 SKETCH_BITS = 24
+#: Texts of a group are compared in blocks of about so many, by this many of the
+#: smallest items of their bags (all, if a bag has fewer).
+BLOCK, ITEMS = 1024, 1024
+#: Bags of similarity 0.8 share fewer of those items once in three million pairs.
+SHARED_ITEMS = SIMILARITY * ITEMS - 5 * (SIMILARITY * (1 - SIMILARITY) * ITEMS) ** 0.5
+#: Items are counted in slices of this many, which bounds a worker's memory.
+SLICE_ITEMS = 8192
+
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bags of several texts: ``(text, shingle hash, count)``, sorted by text."""
@@ -141,6 +149,72 @@ def _alike(left: str, right: str) -> Column:
         F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in ("sketch1", "sketch2")) <= SKETCH_BITS)
 
 
+def _shared(items: pa.ListArray) -> np.ndarray:
+    """How many items each two of the lists have in common."""
+    owner = np.repeat(np.arange(len(items)), np.diff(items.offsets.to_numpy()))
+    _, item, owners = np.unique(items.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = owners > 1
+    owner, item = owner[common[item]], (np.cumsum(common) - 1)[item[common[item]]]
+    order = np.argsort(item, kind="stable")
+    owner, item = owner[order], item[order]
+    shared = np.zeros((len(items), len(items)), np.float32)
+    for low in range(0, int(common.sum()), SLICE_ITEMS):
+        part = slice(*np.searchsorted(item, [low, low + SLICE_ITEMS]))
+        has = np.zeros((len(items), SLICE_ITEMS), np.float32)
+        has[owner[part], item[part] - low] = 1
+        shared += has @ has.T
+    return shared
+
+
+def _join_classes(cell: pa.Table) -> pa.Table:
+    """Links that join classes of the texts in one block or two: ``a``, ``b``, and whether whole bags were seen."""
+    cell = cell.combine_chunks()
+    size, block = cell["size"].to_numpy(), cell["block"].to_numpy()
+    shared = _shared(cell["items"].combine_chunks())
+    whole = np.maximum(size[:, None], size) <= ITEMS
+    near = np.where(whole, shared / (size[:, None] + size - shared) >= SIMILARITY, (shared >= SHARED_ITEMS) & (
+        np.minimum(size[:, None], size) >= SIMILARITY * np.maximum(size[:, None], size)))
+    one_block = cell["low"][0] == cell["high"][0]
+    near &= np.triu(np.ones_like(near), 1) if one_block else block[:, None] < block
+    kind = cell["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+    joined, links = np.arange(kind.max() + 1), []
+    for exact in (True, False):
+        for x, y in zip(*np.nonzero(near & (whole == exact) & (kind[:, None] != kind))):
+            one, other = joined[kind[x]], joined[kind[y]]
+            if one != other:
+                links.append((x, y, exact))
+                if exact:
+                    joined[joined == other] = one
+    x, y, exact = zip(*links) if links else ((), (), ())
+    rep = cell["rep"]
+    return pa.table({"a": rep.take(pa.array(x, pa.int64())), "b": rep.take(pa.array(y, pa.int64())),
+                     "exact": pa.array(exact, pa.bool_())})
+
+
+def _links_between_classes(groups: DataFrame, heads: DataFrame, label: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links that join classes which meet in a group.
+
+    The group's first text has been compared with all others. These are dealt
+    to blocks, and each two blocks meet in a task of their own, which returns
+    no more links than it takes to join their classes.
+    """
+    id_type = groups.schema["rep"].dataType.simpleString()
+    placed = (groups.select("band", "rep", "size").join(heads.select("band", "rep"), ["band", "rep"], "left_anti")
+              .join(label.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("label", "rep")))
+    mixed = placed.groupBy("band").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("label").alias("first"),
+        F.max("label").alias("last")).filter("first < last").select("band", "blocks")
+    items = bags.select(F.col("doc_id").alias("rep"), F.slice(F.array_sort("bag"), 1, ITEMS).alias("items"))
+    cells = (placed.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+             .join(items, "rep").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "rep", "label", "size", "items"))
+    found = written(cells.groupBy("band", "low", "high").applyInArrow(
+        _join_classes, f"a {id_type}, b {id_type}, exact boolean"), "joins")
+    return found.filter("exact").select("a", "b").union(
+        _links(found.filter("not exact").select("a", "b").distinct(), bags)).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id``, ``n_links`` and ``kept`` for every text of ``docs``.
 
@@ -149,10 +223,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``n_links`` counts the links found from the text's bag to other bags.
 
     Texts with equal bags are one text from the start. Of the others, each
-    band's group is compared with its first text; after that, only texts of a
-    group that are still in different classes are. Sketches spare pairs that
-    have no chance. So no class is missed that a group holds together, yet a
-    large group of copies never forms all its pairs.
+    band's group is compared with its first text, if sketches leave them a
+    chance. Where texts of a group are still in different classes, its blocks
+    are compared with each other, and only links that join classes come out.
+    So no class is missed that a group holds together, yet a large group never
+    forms all its pairs.
 
     Null texts and texts without words are no one's duplicates. Rows without a
     ``doc_id`` are left out; rows that repeat one are taken as one text (the
@@ -176,13 +251,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), "stars")
     links = _links(stars, bags)
     label = components(links)
-    placed = groups.join(label.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("label", "rep"))
-    rest = placed.alias("x").join(placed.alias("y"), F.expr(
-        "x.band = y.band and x.rep < y.rep and x.label <> y.label") & _alike("x", "y")).select(
-        F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
-    rest = written(rest.join(stars, ["a", "b"], "left_anti"), "rest")
-    if rest.head(1):
-        links = links.union(_links(rest, bags))
+    more = written(_links_between_classes(groups, heads, label, bags), "links")
+    if more.head(1):
+        links = links.union(more)
         label = components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("n_links"))
     classes = label.withColumnRenamed("node", "rep").join(degree, "rep")
