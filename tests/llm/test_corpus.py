@@ -73,6 +73,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_blocks_of_a_group_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(1500)]
+    texts = {}
+    for i in range(60):
+        changed = draw.choice([0.005, 0.015, 0.03])
+        texts[i] = " ".join(f"{w}x{i}" if draw.random() < changed else w for w in base[:120 if i % 2 else 1500])
+    bags = {i: bag(t) for i, t in texts.items()}
+
+    def linked(a, b):
+        both = (bags[a] & bags[b]).total()
+        return both >= 0.8 * (bags[a].total() + bags[b].total() - both)
+
+    want = classes(list(texts), linked)
+    assert 2 < len(set(want.values())) < 60
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(frame(spark, texts.items())).collect()} == want
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 
