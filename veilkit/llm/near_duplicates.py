@@ -191,7 +191,7 @@ def _join_classes(cell: pa.Table) -> pa.Table:
                      "exact": pa.array(exact, pa.bool_())})
 
 
-def _links_between_classes(groups: DataFrame, heads: DataFrame, label: DataFrame, bags: DataFrame) -> DataFrame:
+def _links_between_classes(groups: DataFrame, label: DataFrame, bags: DataFrame) -> DataFrame:
     """Links that join classes which meet in a group.
 
     The group's first text has been compared with all others. These are dealt
@@ -199,7 +199,7 @@ def _links_between_classes(groups: DataFrame, heads: DataFrame, label: DataFrame
     no more links than it takes to join their classes.
     """
     id_type = groups.schema["rep"].dataType.simpleString()
-    placed = (groups.select("band", "rep", "size").join(heads.select("band", "rep"), ["band", "rep"], "left_anti")
+    placed = (groups.filter("rep > head").select("band", "rep", "size")
               .join(label.withColumnRenamed("node", "rep"), "rep", "left").withColumn("label", F.coalesce("label", "rep")))
     mixed = placed.groupBy("band").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("label").alias("first"),
@@ -240,18 +240,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               "sketch1 bigint, sketch2 bigint"), "signatures")
     name = ["name1", "name2", "size"]
     firsts = signed.filter("size > 0").groupBy(*name).agg(F.min("doc_id").alias("rep"))
-    member = written(signed.join(firsts, name, "left").withColumn("rep", F.coalesce("rep", "doc_id")), "members")
+    member = written(signed.join(firsts, name, "left").withColumn("rep", F.coalesce("rep", "doc_id")).select(
+        "doc_id", "rep", "size", F.expr("if(doc_id = rep, bands, null)").alias("bands"), "sketch1", "sketch2"), "members")
     rows = member.filter("size > 0 and doc_id = rep").select(F.explode("bands").alias("band"), "rep", "size", "sketch1", "sketch2")
-    heads = rows.groupBy("band").agg(F.min_by(F.struct("rep", "size", "sketch1", "sketch2"), "rep").alias("head"),
-                                     F.max("rep").alias("last")).filter("head.rep < last").select("band", "head.*")
-    groups = written(rows.join(heads.select("band"), "band", "left_semi"), "groups")
+    heads = rows.groupBy("band").agg(F.min("rep").alias("head"), F.max("rep").alias("last")).filter("head < last").drop("last")
+    groups = written(rows.join(heads, "band"), "groups")
     bags = written(docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
                    .mapInArrow(_bags, f"doc_id {id_type}, bag array<bigint>"), "bags")
-    stars = written(heads.alias("x").join(groups.alias("y"), F.expr("x.band = y.band and x.rep < y.rep") & _alike("x", "y"))
+    stars = written(groups.filter("rep = head").alias("x").join(
+        groups.filter("rep > head").alias("y"), F.expr("x.band = y.band") & _alike("x", "y"))
                     .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), "stars")
     links = _links(stars, bags)
     label = components(links)
-    more = written(_links_between_classes(groups, heads, label, bags), "links")
+    more = written(_links_between_classes(groups, label, bags), "links")
     if more.head(1):
         links = links.union(more)
         label = components(links)
