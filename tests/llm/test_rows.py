@@ -9,6 +9,8 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from hypothesis import given
+from hypothesis import strategies as st
 
 from veilkit.llm import bpe, personal_data, quality, secrets, toxicity
 from veilkit.llm.common import span_report
@@ -85,18 +87,29 @@ def test_span_report_of_no_rows(spark):
     assert report.columns == ["doc_id", "n_hex", "base_sha256", "spans"] and report.count() == 0
 
 
+#: The vocabulary's split pattern as published.
+PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@given(st.text(st.sampled_from("aZ09 '\t\n\r\x0b\x1c\x1f\x7f_.-s'tdlvem") | st.characters(exclude_categories=["Cs"])))
+def test_splits_equal_the_plain_pattern(text):
+    assert bpe.split(text) == regex.findall(PLAIN_SPLIT, text)
+    plain = text.encode("ascii", "ignore").decode()
+    assert bpe.split(plain) == regex.findall(PLAIN_SPLIT, plain)
+
+
 def test_tokens_equal_the_library_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
     with open(path, "rb") as lines:
         ranks = bpe.Vocabulary(lines.read()).ranks
-    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=PLAIN_SPLIT, mergeable_ranks=ranks, special_tokens={})
     draw = random.Random(1)
     texts = ["", None, "a" * 5000, " " * 3001 + "x", "é" * 999, "中文" * 300, "thethe" * 300, "!?" * 500, "<|endoftext|>"]
     texts += ["".join(draw.choice("abcdetnrsé ") for _ in range(draw.randint(20, 400))) for _ in range(300)]
     for row in bpe.encode_texts(frame(spark, enumerate(texts)), path).collect():
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert row.decoded == text.encode() and regex.findall(bpe.SPLIT, text) is not None
+        assert row.decoded == text.encode()
 
 
 def made_up_corpus(n=2000):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from veilkit.llm.common import read
 
-#: How texts are split before encoding; each match is encoded by itself.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How texts are split before encoding; each match is encoded by itself. Most matches are words, so they are tried first.
+SPLIT = regex.compile(r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+""")
+#: The same for ASCII texts, in less than half the time.
+ASCII_SPLIT = re.compile(r""" ?[A-Za-z]++|'(?:s|t|re|ve|m|ll|d)| ?[0-9]++| ?[^\t-\r A-Za-z0-9]++|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES, SHORT_BYTES = 6, 16
 KEPT_PIECES = 500_000
@@ -111,6 +114,11 @@ class _Pieces(dict):
         return found
 
 
+def split(text: str) -> list[str]:
+    """The pieces of a text, which are encoded each by itself."""
+    return (ASCII_SPLIT if text.isascii() else SPLIT).findall(text)
+
+
 @lru_cache(maxsize=1)
 def _pieces(content: bytes) -> _Pieces:
     """One store of pieces for each worker process, kept from task to task."""
@@ -130,13 +138,13 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         content = docs.sparkSession.sparkContext.broadcast(lines.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = _pieces(content.value), regex.compile(SPLIT)
+        pieces = _pieces(content.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 ids, decoded = [], []
                 for text in part.column(1):
-                    found = list(map(pieces.__getitem__, split.findall(text.as_py() or "")))
+                    found = list(map(pieces.__getitem__, split(text.as_py() or "")))
                     ids.append(b"".join([x[0] for x in found]))
                     decoded.append(b"".join([x[1] for x in found]))
                 yield pa.RecordBatch.from_arrays(
