@@ -44,6 +44,9 @@ MEMBER_RECORD_CLEAR = ("record_id", "ingested_at")
 NODE_COLUMNS = ["project_name", "database_name", "schema_name", "model_name", "model_type",
                 "materialization", "path"]
 
+#: Names the folder that keeps published snapshots and masked copies.
+PUBLISH_SETTING = "spark.veilkit.publish.dir"
+
 
 def _nodes(t: Tables) -> DataFrame:
     return C.match_paths(C.eligible_nodes(t.manifest_nodes))
@@ -54,8 +57,13 @@ def _valid_rules(t: Tables) -> DataFrame:
 
 
 def _publish_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Default store under the shared folder, one per input folder."""
-    folder = f"{checkpoint_root(spark)}/veilkit/{name}"
+    """Default store of published output, one per input folder.
+
+    It lies under the folder that ``spark.veilkit.publish.dir`` names, or else
+    under the shared checkpoint folder, which operators may purge.
+    """
+    shared = spark.conf.get(PUBLISH_SETTING, None) or checkpoint_root(spark)
+    folder = f"{shared.rstrip('/')}/veilkit/{name}"
     if root is not None:
         folder += "/" + hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
     return folder

@@ -289,29 +289,27 @@ def identity_blast_radius(snapshots: DataFrame) -> DataFrame:
 def snapshot_version_diff(snapshots: DataFrame) -> DataFrame:
     """Grant statements added and removed from each version to the next.
 
-    Versions are few per project, so the previous-version lookup is a
-    window over the small version list; statement sets are compared with a
-    full outer join on ``(project, version, statement)``.
+    Each statement's own versions are put in order: where the one before a
+    version is missing, the statement was added; where the one after it is
+    missing, it was removed there. Only the short list of versions is joined.
     """
+    project = Window.partitionBy("project_name").orderBy("version_ts")
+    versions = (snapshots.select("project_name", F.col("created_timestamp").alias("version_ts")).distinct()
+                .withColumn("previous_ts", F.lag("version_ts").over(project))
+                .withColumn("next_ts", F.lead("version_ts").over(project)))
     stmts = (snapshots.select("project_name", F.col("created_timestamp").alias("version_ts"),
                               F.explode("grants").alias("statement")).distinct())
-    versions = snapshots.select("project_name",
-                                F.col("created_timestamp").alias("version_ts")).distinct()
-    order = Window.partitionBy("project_name").orderBy("version_ts")
-    versions = (versions.withColumn("previous_ts", F.lag("version_ts").over(order))
-                .withColumn("next_ts", F.lead("version_ts").over(order)))
-    current = stmts.withColumn("_in_current", F.lit(True))
-    shifted = (stmts.join(versions.select("project_name", "version_ts", "next_ts"),
-                          ["project_name", "version_ts"])
-               .filter(F.col("next_ts").isNotNull())
-               .select("project_name", F.col("next_ts").alias("version_ts"), "statement",
-                       F.lit(True).alias("_in_previous")))
-    both = current.join(shifted, ["project_name", "version_ts", "statement"], "full")
-    counts = (both.groupBy("project_name", "version_ts")
-              .agg(F.sum((F.col("_in_current") & F.col("_in_previous").isNull())
-                         .cast("bigint")).alias("added"),
-                   F.sum((F.col("_in_previous") & F.col("_in_current").isNull())
-                         .cast("bigint")).alias("removed")))
+    statement = Window.partitionBy("project_name", "statement").orderBy("version_ts")
+    seen = (stmts.join(versions, ["project_name", "version_ts"])
+            .withColumn("_before", F.lag("version_ts").over(statement))
+            .withColumn("_after", F.lead("version_ts").over(statement)))
+    added = F.when(F.col("_before").isNull() | (F.col("_before") != F.col("previous_ts")),
+                   F.struct("version_ts", F.lit(1).alias("added"), F.lit(0).alias("removed")))
+    removed = F.when(F.col("next_ts").isNotNull() & (F.col("_after").isNull() | (F.col("_after") != F.col("next_ts"))),
+                     F.struct(F.col("next_ts").alias("version_ts"), F.lit(0).alias("added"), F.lit(1).alias("removed")))
+    counts = (seen.select("project_name", F.explode(F.array_compact(F.array(added, removed))).alias("change"))
+              .groupBy("project_name", F.col("change.version_ts").alias("version_ts"))
+              .agg(F.sum("change.added").alias("added"), F.sum("change.removed").alias("removed")))
     return (versions.join(counts, ["project_name", "version_ts"], "left")
             .select("project_name", "version_ts", "previous_ts",
                     F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
