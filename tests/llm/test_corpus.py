@@ -116,6 +116,12 @@ def distance(a, b):
     return row[-1]
 
 
+def few_words_apart(a, b):
+    a, b = a.split(), b.split()
+    n = min(len(a), len(b))
+    return n >= 4 and distance(a, b) <= min(3, 1 + n // 40)
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_repeated_lines_equal_brute_force(spark, edits):
     draw = random.Random(edits)
@@ -131,7 +137,7 @@ def test_repeated_lines_equal_brute_force(spark, edits):
     texts = [(i, "\n".join(made[i * 4:i * 4 + 4])) for i in range(40)] + [(50, None), (51, ""), (52, "a\n"), (53, "\n")]
     flat = [(i, n, line) for i, t in texts for n, line in enumerate((t or "").split("\n"))]
     label = classes(sorted({x for _, _, x in flat}),
-                    lambda a, b: min(len(a), len(b)) >= 20 and distance(a, b) <= edits)
+                    lambda a, b: min(len(a), len(b)) >= 20 and (distance(a, b) <= edits or few_words_apart(a, b)))
     first = {}
     for i, n, line in flat:
         first.setdefault(label[line], (i, n))
@@ -140,6 +146,33 @@ def test_repeated_lines_equal_brute_force(spark, edits):
         (i, n): first[label[line]] for i, n, line in flat}
 
 
+def test_lines_that_differ_in_one_word_repeat(spark):
+    texts = ["the committee will meet on Wednesday", "the committee will meet on Sunday", "the committee will meet  on",
+             "the whole committee will meet on Sunday", "a committee may meet again on Friday", "meet on Wednesday evening", "meet on Wednesday"]
+    rows = lines.repeated_lines(frame(spark, enumerate(texts))).collect()
+    assert {r.doc_id: (r.keep_doc_id, r.n_links) for r in rows} == {
+        0: (0, 2), 1: (0, 3), 2: (0, 2), 3: (0, 1), 4: (4, 0), 5: (5, 0), 6: (6, 0)}
+
+
+def test_more_words_may_differ_in_longer_lines(spark):
+    draw = random.Random(7)
+    texts = []
+    for size in [4, 12, 39, 40, 41, 79, 80, 82, 130] * 2:
+        base = [draw.choice(["lorem", "ipsum", "dolor", "sit", "amet", "né"]) + str(draw.randint(0, 9)) for _ in range(size)]
+        for _ in range(9):
+            line = base[:]
+            for _ in range(draw.randint(0, 3)):
+                at = draw.randint(0, len(line))
+                line[at:at + draw.randint(0, 1)] = draw.choice([[], ["changed"], ["lorem1"]])
+            texts.append(" ".join(line))
+    want = classes(sorted(set(texts)), lambda a, b: min(len(a), len(b)) >= 20 and few_words_apart(a, b))
+    first = {}
+    for i, text in enumerate(texts):
+        first.setdefault(want[text], i)
+    rows = lines.repeated_lines(frame(spark, enumerate(texts))).collect()
+    assert {r.doc_id: r.keep_doc_id for r in rows} == {i: first[want[text]] for i, text in enumerate(texts)}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     draw = random.Random(1)
     rows = [(i, "w " * draw.randint(0, 300), [draw.choice(["a", "b", "c", None])]) for i in range(900)] + [(None, None, ["b"])]

@@ -1,4 +1,4 @@
-"""Repeated lines, also those a few characters apart, by a segment-partition join."""
+"""Repeated lines, also those a few characters or words apart, by a segment-partition join."""
 
 from __future__ import annotations
 
@@ -9,17 +9,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm.common import SALTS, Runs, mix, read, text_slices, written
+from veilkit.llm.common import SALTS, Runs, mix, read, text_slices, words, written
 from veilkit.llm.components import components
 
 #: Characters that may differ between two lines that count as one.
 EDITS = 1
 #: Shorter lines repeat only if they are equal.
 LEAST_CHARS = 20
+#: One word may differ in lines of at least so many words, and one more for
+#: every so many words of the shorter line, up to a most: probes grow with its cube.
+LEAST_WORDS, WORDS_A_CHANGE, MOST_CHANGES = 4, 40, 3
+#: By code point, whether ``str.split`` parts words there; the last entry stands for all that follow.
+_BETWEEN = np.array([chr(point).isspace() for point in range(0x3002)])
+
+
+def changes(n_words: np.ndarray) -> np.ndarray:
+    """How many words may differ between two lines, of which the shorter has ``n_words``."""
+    return np.where(n_words < LEAST_WORDS, 0, np.minimum(1 + n_words // WORDS_A_CHANGE, MOST_CHANGES))
 
 
 def _line_keys(edits: int, least: int):
-    """Per line: its hash, the parity of its characters, hashes of its segments and of its probes."""
+    """Per line: its hash, and what finds lines like it by characters and by words."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
@@ -42,35 +52,49 @@ def _keys(ids: pa.Array, points: np.ndarray, offsets: np.ndarray, edits: int, le
     ends[last] = offsets[1:]
     run = Runs(points)
     size = ends - starts
-    bits = np.concatenate([np.uint64(1) << (points & 63).astype(np.uint64), np.zeros(1, np.uint64)])
-    odd = np.bitwise_xor.reduceat(np.where(np.append(points, 10) == 10, np.uint64(0), bits), np.minimum(starts, len(points)))
-    odd = np.where(size > 0, odd, np.uint64(0))  # of an empty line, reduceat gives what follows
+    word_starts, word_ends, owner = words(np.minimum(points, len(_BETWEEN) - 1), np.append(starts, len(points)), _BETWEEN)
+    word = run(word_starts, word_ends)
+    n_words = np.bincount(owner, minlength=len(starts))
     long = np.flatnonzero(size >= least)
-    a, n = starts[long], size[long]
-    own, probes = [], []
-    for shorter in range(edits + 1):
-        target = n - shorter  # the length of the lines that a probe looks for
-        for i in range(edits + 1):
-            left, right = target * i // (edits + 1), target * (i + 1) // (edits + 1)
-            slack = (edits - shorter) // 2
-            for shift in range(-slack if i else 0, shorter + slack + 1 if i else 1):
-                if i == edits and shift != shorter:
-                    continue
-                key = mix(run(a + left + shift, a + right + shift) + target.astype(np.uint64) * SALTS[1] ^ SALTS[2 + i])
-                (probes if shorter or shift else own).append(key)
-    found = np.array(own + probes, np.uint64).reshape(-1, len(long)).T
-
-    def lists(values: np.ndarray) -> pa.Array:
-        count = np.zeros(len(starts), np.int64)
-        count[long] = values.shape[1]
-        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(count)]).astype(np.int32),
-                                        pa.array(np.ascontiguousarray(values).ravel().view(np.int64)))
-
+    of_words = np.cumsum(n_words) - n_words
     return pa.RecordBatch.from_arrays(
         [ids.take(pa.array(text)), pa.array((np.arange(len(text)) - first[text]).astype(np.int32)),
-         pa.array((run(starts, ends) + size.astype(np.uint64)).view(np.int64)), pa.array(odd.view(np.int64)),
-         lists(found[:, :len(own)]), lists(found[:, len(own):])],
-        ["doc_id", "line_no", "line", "odd", "own", "probes"])
+         pa.array((run(starts, ends) + size.astype(np.uint64)).view(np.int64)),
+         _unit(points, run, starts, size, long, lambda n: np.full(len(n), edits), edits),
+         _unit(word, Runs(word), of_words, n_words, long, changes, MOST_CHANGES)],
+        ["doc_id", "line_no", "line", "by_chars", "by_words"])
+
+
+def _unit(values: np.ndarray, run: Runs, starts: np.ndarray, size: np.ndarray, long: np.ndarray, allowed, most: int) -> pa.StructArray:
+    """Per line, hashes of its ``own`` segments, and ``probes`` for those of other lines.
+
+    ``allowed`` gives the edits by the size of the shorter line, which is cut
+    into one segment more. Of the segments that stay whole, one has moved no
+    further than the edits to its left, and those to its right, let it.
+    Of 64 kinds of values, ``odd`` marks those that a line holds an odd number of times.
+    """
+    before = np.zeros(len(values) + 1, np.uint64)
+    np.bitwise_xor.accumulate(np.uint64(1) << (values & 63).astype(np.uint64), out=before[1:])
+    odd = pa.array((before[starts] ^ before[starts + size]).view(np.int64))
+    own, probes = [], []
+    for shorter in range(most + 1):
+        room = np.where(size[long] > shorter, allowed(size[long] - shorter), 0)
+        for edits in range(max(1, shorter), most + 1):
+            line = long[room == edits]
+            target = size[line] - shorter  # the size of the lines that a probe looks for
+            for i in range(edits + 1):
+                left, right = target * i // (edits + 1), target * (i + 1) // (edits + 1)
+                for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
+                    at = starts[line] + shift
+                    key = mix(run(at + left, at + right) + target.astype(np.uint64) * SALTS[1] ^ SALTS[2 + i])
+                    (probes if shorter or shift else own).append((line, key))
+
+    def lists(found: list) -> pa.Array:
+        line, key = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(line, minlength=len(starts)))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(key[np.argsort(line, kind="stable")].view(np.int64)))
+
+    return pa.StructArray.from_arrays([odd, lists(own), lists(probes)], ["odd", "own", "probes"])
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -99,30 +123,45 @@ def within(a: str, b: str, edits: int) -> bool:
     return bool(rows[edits] >> edits + len(b) - len(a) & 1)
 
 
+def alike(a: str, b: str, edits: int) -> bool:
+    """Whether two lines differ in at most ``edits`` characters, or in no more words than ``changes`` allows."""
+    if within(a, b, edits):
+        return True
+    one, other = a.split(), b.split()
+    names = {word: chr(i + 1) for i, word in enumerate({*one, *other})}
+    room = int(changes(min(len(one), len(other))))
+    return room > 0 and within("".join(map(names.get, one)), "".join(map(names.get, other)), room)
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS) -> DataFrame:
     """One row for every line: ``doc_id``, ``line_no``, ``keep_doc_id``, ``keep_line_no``, ``n_links``, ``kept``.
 
-    Lines that differ in at most ``edits`` characters are linked, and linked
+    Lines that differ in at most ``edits`` characters are linked, and so are
+    lines in which a word was changed, added or dropped (in long lines, up to
+    ``MOST_CHANGES`` words), whatever its length and the white space between words. Linked
     lines form a class, of which the first (by ``doc_id``, then number) stays.
     ``n_links`` counts the different lines that a line is linked to. Lines under
     ``least`` characters are linked only to equal ones; lines of white space
     always stay.
 
-    A line is cut into ``edits`` + 1 segments; a line within that distance holds
-    one of them unchanged, hardly shifted. So lines that share a segment's
-    hash, place and length are compared, after a test that the parities of
-    their character counts allow it; equal lines count once. Null texts
-    are empty lines; rows without a ``doc_id`` are left out.
+    A line is cut into one segment more than edits are allowed, once by
+    characters and once by words; a line within that distance holds one of them
+    unchanged, hardly shifted. So lines that share a segment's hash, place and
+    length are compared, after a test that the parities of their character or
+    word counts allow it; equal lines count once. Null texts are empty lines;
+    rows without a ``doc_id`` are left out.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
+    unit = "struct<odd:bigint,own:array<bigint>,probes:array<bigint>>"
     lines = written(docs.mapInArrow(
-        _line_keys(edits, least), f"doc_id {id_type}, line_no int, line bigint, odd bigint, own array<bigint>, probes array<bigint>"),
-        "lines")
-    own = lines.select("line", "odd", F.explode("own").alias("segment")).distinct()
-    probes = lines.select("line", "odd", F.explode(F.concat("own", "probes")).alias("segment")).distinct()
+        _line_keys(edits, least), f"doc_id {id_type}, line_no int, line bigint, by_chars {unit}, by_words {unit}"), "lines")
+    units = lines.select("line", "by_chars", "by_words").dropDuplicates(["line"]).select(
+        "line", F.explode(F.array("by_chars", "by_words")).alias("unit")).select("line", "unit.*")
+    own = units.select("line", "odd", (2 * F.size("own") - 2).alias("room"), F.explode("own").alias("segment"))
+    probes = units.select("line", "odd", F.explode(F.concat("own", "probes")).alias("segment"))
     near = (F.col("l.segment") == F.col("r.segment")) & (F.col("l.line") != F.col("r.line")) & (
-        F.bit_count(F.col("l.odd").bitwiseXOR(F.col("r.odd"))) <= 2 * edits)
+        F.bit_count(F.col("l.odd").bitwiseXOR(F.col("r.odd"))) <= F.col("l.room"))
     pairs = written(own.alias("l").join(probes.alias("r"), near).select(
         F.least("l.line", "r.line").alias("a"), F.greatest("l.line", "r.line").alias("b")).distinct(), "pairs")
     needed = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi").groupBy(
@@ -135,7 +174,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
-            yield batch.select(["a", "b"]).filter(pa.array([within(x, y, edits) for x, y in zip(a, b)], pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array([alike(x, y, edits) for x, y in zip(a, b)], pa.bool_()))
 
     links = written(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                     .mapInArrow(verify, "a bigint, b bigint"), "links")
