@@ -134,7 +134,7 @@ def test_repeated_lines_equal_brute_force(spark, edits):
         for _ in range(draw.randint(0, 3)):
             line[draw.randint(0, len(line)):draw.randint(0, len(line))] = draw.choice(["", "x", "é"])
         made.append("".join(line))
-    texts = [(i, "\n".join(made[i * 4:i * 4 + 4])) for i in range(40)] + [(50, None), (51, ""), (52, "a\n"), (53, "\n")]
+    texts = [(i, "\n".join(made[i * 4:i * 4 + 4])) for i in range(40)] + [(50, None), (51, ""), (52, "a\n"), (53, "\n"), (54, " \t\na\n \t")]
     flat = [(i, n, line) for i, t in texts for n, line in enumerate((t or "").split("\n"))]
     label = classes(sorted({x for _, _, x in flat}),
                     lambda a, b: min(len(a), len(b)) >= 20 and (distance(a, b) <= edits or few_words_apart(a, b)))
@@ -144,6 +144,8 @@ def test_repeated_lines_equal_brute_force(spark, edits):
     rows = lines.repeated_lines(frame(spark, texts), edits).collect()
     assert {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in rows} == {
         (i, n): first[label[line]] for i, n, line in flat}
+    assert {(r.doc_id, r.line_no): r.kept for r in rows} == {
+        (i, n): not line.strip() or first[label[line]] == (i, n) for i, n, line in flat}
 
 
 def test_lines_that_differ_in_one_word_repeat(spark):

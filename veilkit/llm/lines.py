@@ -59,10 +59,10 @@ def _keys(ids: pa.Array, points: np.ndarray, offsets: np.ndarray, edits: int, le
     of_words = np.cumsum(n_words) - n_words
     return pa.RecordBatch.from_arrays(
         [ids.take(pa.array(text)), pa.array((np.arange(len(text)) - first[text]).astype(np.int32)),
-         pa.array((run(starts, ends) + size.astype(np.uint64)).view(np.int64)),
+         pa.array((run(starts, ends) + size.astype(np.uint64)).view(np.int64)), pa.array(n_words == 0),
          _unit(points, run, starts, size, long, lambda n: np.full(len(n), edits), edits),
          _unit(word, Runs(word), of_words, n_words, long, changes, MOST_CHANGES)],
-        ["doc_id", "line_no", "line", "by_chars", "by_words"])
+        ["doc_id", "line_no", "line", "blank", "by_chars", "by_words"])
 
 
 def _unit(values: np.ndarray, run: Runs, starts: np.ndarray, size: np.ndarray, long: np.ndarray, allowed, most: int) -> pa.StructArray:
@@ -142,7 +142,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
     lines form a class, of which the first (by ``doc_id``, then number) stays.
     ``n_links`` counts the different lines that a line is linked to. Lines under
     ``least`` characters are linked only to equal ones; lines of white space
-    always stay.
+    always stay, as they part paragraphs.
 
     A line is cut into one segment more than edits are allowed, once by
     characters and once by words; a line within that distance holds one of them
@@ -155,7 +155,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
     unit = "struct<odd:bigint,own:array<bigint>,probes:array<bigint>>"
     lines = written(docs.mapInArrow(
-        _line_keys(edits, least), f"doc_id {id_type}, line_no int, line bigint, by_chars {unit}, by_words {unit}"), "lines")
+        _line_keys(edits, least), f"doc_id {id_type}, line_no int, line bigint, blank boolean, by_chars {unit}, by_words {unit}"), "lines")
     units = lines.select("line", "by_chars", "by_words").dropDuplicates(["line"]).select(
         "line", F.explode(F.array("by_chars", "by_words")).alias("unit")).select("line", "unit.*")
     own = units.select("line", "odd", (2 * F.size("own") - 2).alias("room"), F.explode("own").alias("segment"))
@@ -180,12 +180,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
                     .mapInArrow(verify, "a bigint, b bigint"), "links")
     degree = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("n_links"))
     classes = components(links).withColumnRenamed("node", "line").join(degree, "line")
-    placed = lines.select("doc_id", "line_no", "line").join(classes, "line", "left").select(
-        "doc_id", "line_no", F.coalesce("label", "line").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    placed = lines.select("doc_id", "line_no", "line", "blank").join(classes, "line", "left").select(
+        "doc_id", "line_no", "blank", F.coalesce("label", "line").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     firsts = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
     return placed.join(firsts, "class").select(
         "doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"),
-        "n_links", (F.struct("doc_id", "line_no") == F.col("keep")).alias("kept"))
+        "n_links", (F.col("blank") | (F.struct("doc_id", "line_no") == F.col("keep"))).alias("kept"))
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
