@@ -20,7 +20,7 @@ from veilkit.llm.common import read, text_slices, words, written
 #: Shares are whole numbers of billionths.
 BILLION = 1_000_000_000
 #: Places of words in groups that a task compares at once, on average.
-CHUNK = 1 << 20
+CHUNK = 1 << 17
 
 _ASCII = np.arange(256)
 #: Bytes that are no letters; all bytes of non-ASCII characters count as letters.
