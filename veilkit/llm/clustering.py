@@ -23,8 +23,8 @@ from veilkit.llm.common import read, written
 from veilkit.session import checkpoint_root
 
 SCALE = 1024
-#: Vectors in a block, and blocks that a task handles, on average.
-BLOCK_ROWS, TASK_BLOCKS = 1 << 14, 4
+#: Vectors in a block, and the most that a task handles, on average.
+BLOCK_ROWS, TASK_ROWS = 1 << 12, 1 << 18
 #: Components beyond this could make squared distances that don't fit 64 bits.
 LARGEST = 1 << 27
 #: Taken off every margin, as it is worked out in floating point.
@@ -157,7 +157,8 @@ def cluster(vectors: DataFrame, k: int = 8, rounds: int = 10, seed: int = 3,
     if not len(centroids):
         return spark.createDataFrame([], "vec_id bigint, cluster int, distance bigint"), []
     k = len(centroids)
-    tables = Tables(spark, 1 + kept.count() // (BLOCK_ROWS * TASK_BLOCKS))
+    rows = kept.count()
+    tables = Tables(spark, 1 + max(rows // TASK_ROWS, min(rows // BLOCK_ROWS, 2 * spark.sparkContext.defaultParallelism)))
     blocks = tables.write(kept.mapInArrow(_pack(width), "block string, ids binary, vectors binary"))
     now, spent = blocks, np.zeros(k)
 
