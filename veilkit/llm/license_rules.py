@@ -16,7 +16,7 @@ KINDS = {"phrase": (0, 0.5), "name": (1, 0.6), "title": (2, 0.8), "address": (3,
 
 #: What every text with a match holds, in small letters.
 STEMS = ("licen", "spdx", "gpl", "permission", "redistribut", "public domain", "creative", "cc by", "cc0", "dedicat",
-         "mozilla org", "eclipse org", "sil org")
+         "mozilla org", "eclipse org", "sil org", "altered source", "advertising materials")
 
 SIGNATURES = r"""
 [phrase]
@@ -223,13 +223,13 @@ permission | ofl-1.1 | permission is hereby granted free of charge to any person
 permission | postgresql | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
 redistribution | bsd | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
 endorse | bsd-3-clause | neither the name of(?: [^ #]+){1,12}? (?:may|nor the names of its contributors may) be used to endorse or promote products derived from this software(?: without specific prior written permission)
-advertising | bsd-4-clause | all advertising materials mentioning features or use of this software must display the following acknowledge?ment(?: this product includes software developed by)?(?: [^ #]+){0,12}? redistributions?
+advertising | bsd-4-clause | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
 apache | apache-2.0 | licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license
 redistribute | gpl | (?:you can|you may) redistribute it and or modify it under the terms of the gnu general public license
 redistribute | lgpl | (?:you can|you may) redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license
 redistribute | agpl | (?:you can|you may) redistribute it and or modify it under the terms of the gnu affero general public license
 mozilla | mpl-2.0 | this source code form is subject to the terms of the mozilla public license v 2 0
-altered | zlib | altered source versions must be plainly marked as such(?: [^ #]+){1,14}? this notice may not be removed or altered from any source distribution(?: [^ #]+){0,60}? (?:permission|warranty|license)
+altered | zlib | altered source versions must be plainly marked as such(?: [^ #]+){1,14}? this notice may not be removed or altered from any source distribution
 eclipse | epl | this program and the accompanying materials are made available under the terms of the eclipse public license
 unencumbered | unlicense | this is free and unencumbered software released into the public domain
 waives | cc0-1.0 | (?:affirmer|the author) hereby (?:overtly fully permanently irrevocably and unconditionally )?waives(?: [^ #]+){1,30}? (?:dedicate|licen[sc]e)s?
