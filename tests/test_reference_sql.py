@@ -13,7 +13,7 @@ BATCH_JOBS = sorted(name for name in SQL if hasattr(jobs, name))
 
 
 def test_every_reference_query_has_a_job():
-    streaming = {"authorize_request_stream", "denied_requests_hourly_stream", "mask_record_stream"}
+    streaming = {"authorize_request_stream", "authorize_stream_with_policy_changes", "denied_requests_hourly_stream", "mask_record_stream"}
     assert set(SQL) - set(BATCH_JOBS) <= streaming
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from veilkit import jobs
 from veilkit.operators import identities, privileges
+from veilkit.sources import ledger, snapshots
 from veilkit.sources.tables import SCHEMAS, read_table
 from veilkit.streaming import jobs as stream
 
@@ -119,3 +120,54 @@ def test_requests_far_out_of_order_are_all_decided_once(spark, data_dir, scratch
                                   privs, closure, max_files_per_trigger=1).awaitTermination()
     got = [r["request_id"] for r in stream.read_decisions(spark, f"{scratch_dir}/out").collect()]
     assert sorted(got) == sorted({r["request_id"] for r in rows})
+
+
+def grant_row(grants, name="p"):
+    return (name, "db", "s", "t", "table", "user", "ann", grants, [])
+
+
+def test_versions_published_while_requests_arrive_decide_them(spark, scratch_dir):
+    base, out = f"{scratch_dir}/published", f"{scratch_dir}/out"
+    columns = SCHEMAS["grant_snapshots"].removesuffix(", created_timestamp timestamp_ntz")
+    project = spark.createDataFrame([("p",)], "project_name string")
+    full = ['GRANT USAGE ON SCHEMA s TO \\"ann\\";', 'GRANT SELECT ON s.t TO \\"ann\\";']
+    closure = identities.role_closure(spark.createDataFrame([], SCHEMAS["role_members"]))
+
+    def publish(grants, hour):
+        rows = spark.createDataFrame([grant_row(grants)] if grants else [], columns)
+        snapshots.publish_snapshot(rows, project, base, f"2026-01-01T{hour:02}:00:00")
+
+    def published():
+        versions = snapshots.read_versions(spark, base)
+        return snapshots.read_rows(spark, base, spark.createDataFrame([], SCHEMAS["grant_snapshots"]).schema, versions), versions
+
+    def land_and_run(number, requests):
+        rows = [(i, dt.datetime(2026, 1, 1, hour), dt.datetime(2026, 1, 2), "ann", "db", "s", "t", "select", None) for i, hour in requests]
+        spark.createDataFrame(rows, SCHEMAS["access_log"]).coalesce(1).write.parquet(f"{scratch_dir}/landing/chunk={number}")
+        stream.start_authorize_history_stream(
+            spark, f"{scratch_dir}/landing/*", out, f"{scratch_dir}/ckpt", published, closure).awaitTermination()
+        rows = stream.read_decisions(spark, out, newest=True).collect()
+        assert len(rows) == len({r["request_id"] for r in rows})
+        return {r["request_id"]: r["allowed"] for r in rows}
+
+    publish(full, 9)
+    assert land_and_run(0, [(1, 8), (2, 10), (3, 13)]) == {1: False, 2: True, 3: True}
+    # Access was withdrawn at twelve, which becomes known only now; a late and a repeated request come too.
+    publish([], 12)
+    assert land_and_run(1, [(4, 11), (2, 10)]) == {1: False, 2: True, 3: False, 4: True}
+    # A version between the others changes what lies between them only.
+    publish(full[:1], 10)
+    assert land_and_run(2, [(5, 9)]) == {1: False, 2: False, 3: False, 4: False, 5: True}
+
+
+def test_ledger_reads_few_runs_and_counts_replayed_batches_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ledger, "FAN", 2)
+    rows = spark.range(3)
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 6]:
+        ledger.write_batch(rows, scratch_dir, batch, f"note {batch}")
+    runs = ledger.committed_runs(spark, scratch_dir)
+    assert [(r.level, r.number) for r in runs] == [(2, 0), (1, 2), (0, 6)]
+    read = ledger.read_batches(spark, scratch_dir, "id bigint")
+    assert sorted(r[ledger.BATCH] for r in read.collect()) == sorted(list(range(7)) * 3)
+    assert [ledger.last_note(spark, scratch_dir, n) for n in (7, 6, 4)] == ["note 6", "note 5", "note 3"]
+    assert ledger.read_batches(spark, f"{scratch_dir}/none", "id bigint").count() == 0

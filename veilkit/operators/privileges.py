@@ -51,13 +51,13 @@ def snapshot_statements(rows: DataFrame, column: str = "grants") -> DataFrame:
                        explode_clean(column).alias("statement"))
 
 
-def parse_grants(statements: DataFrame) -> DataFrame:
+def parse_grants(statements: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Structured privileges from ``GRANT`` statements.
 
     ``GRANT P ON s.t TO G;`` gives privilege P on table t of schema s;
     ``GRANT USAGE ON SCHEMA s TO G;`` gives usage (``table_name`` NULL).
     ``G`` is ``"u"``, ``ROLE "r"`` or ``GROUP "g"``. The database is the
-    snapshot row's database.
+    snapshot row's database. Columns named in ``keep`` stay.
     """
     s = F.col("statement")
     target = F.regexp_extract(s, GRANT_PATTERN, 3)
@@ -75,7 +75,7 @@ def parse_grants(statements: DataFrame) -> DataFrame:
                     F.when(keyword == "ROLE", F.lit("role"))
                     .when(keyword == "GROUP", F.lit("group"))
                     .otherwise(F.lit("user")).alias("grantee_type"),
-                    F.regexp_extract(s, GRANT_PATTERN, 5).alias("grantee_name")))
+                    F.regexp_extract(s, GRANT_PATTERN, 5).alias("grantee_name"), *(keep or [])))
 
 
 def privileges_in_force(snapshots: DataFrame) -> DataFrame:

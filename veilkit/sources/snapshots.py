@@ -53,11 +53,11 @@ def publish_snapshot(rows: DataFrame, projects: DataFrame, base: str,
     version = version_name(stamp)
     attempt = f"a{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}{uuid.uuid4().hex[:8]}"
     base = base.rstrip("/")
-    stamped = rows.withColumn("created_timestamp",
-                              F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz"))
+    stamped_at = F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz")
+    stamped = rows.withColumn("created_timestamp", stamped_at)
     rows_path = f"{base}/rows/{version}/{attempt}"
     stamped.write.mode("errorifexists").parquet(rows_path)
-    (projects.select("project_name").distinct()
+    (projects.select("project_name").distinct().withColumn("created_timestamp", stamped_at)
      .write.mode("errorifexists").parquet(f"{base}/projects/{version}/{attempt}"))
     commit = spark.createDataFrame(
         [(version, attempt, stamp)], "version string, attempt string, as_of timestamp_ntz")
@@ -76,32 +76,49 @@ def committed_versions(spark: SparkSession, base: str) -> DataFrame:
     return commits.distinct()
 
 
-def read_latest(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
-    """Rows of each project's latest committed version, in its latest attempt.
+def read_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every project, in its latest committed attempt.
 
-    An attempt that covers some projects only leaves the others as they were.
-    Only the small commit and project lists are collected to choose which
-    attempt folders to read; the rows themselves are read in parallel.
+    ``project_name, created_timestamp, version, attempt``; versions that give a
+    project no rows are listed too. An attempt that covers some projects only
+    leaves the others as they were.
     """
     base = base.rstrip("/")
-    chosen = committed_versions(spark, base).collect()
-    if not chosen:
+    commits = committed_versions(spark, base).collect()
+    schema = "project_name string, created_timestamp timestamp_ntz"
+    if not commits:
+        return spark.createDataFrame([], f"{schema}, version string, attempt string")
+    path = F.col("_metadata.file_path")
+    listed = spark.read.schema(schema).parquet(*[f"{base}/projects/{r['version']}/{r['attempt']}" for r in commits])
+    return (listed.select("*", F.regexp_extract(path, r"/projects/(v\d+)/", 1).alias("version"),
+                          F.regexp_extract(path, r"/projects/v\d+/(a\w+)/", 1).alias("attempt"))
+            .groupBy("project_name", "created_timestamp", "version").agg(F.max("attempt").alias("attempt")))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Each project's newest version, one without rows included."""
+    return versions.groupBy("project_name").agg(
+        F.max(F.struct("version", "attempt", "created_timestamp")).alias("at")).select("project_name", "at.*")
+
+
+def read_rows(spark: SparkSession, base: str, schema: StructType, versions: DataFrame) -> DataFrame:
+    """The rows of the given ``versions`` of projects.
+
+    Only the short list of attempts is collected, to choose which folders to
+    read; the rows themselves are read in parallel.
+    """
+    base = base.rstrip("/")
+    attempts = versions.select("version", "attempt").distinct().collect()
+    if not attempts:
         return spark.createDataFrame([], schema)
-    project_paths = [f"{base}/projects/{r['version']}/{r['attempt']}" for r in chosen]
-    projects = spark.read.schema("project_name string").parquet(*project_paths).withColumn(
-        "_path", F.col("_metadata.file_path"))
-    folder = F.regexp_extract("_path", r"/projects/(v\d+)/(a\w+)/", 0)
-    latest = (projects.select("project_name",
-                              F.regexp_extract(folder, r"(v\d+)", 1).alias("version"),
-                              F.regexp_extract(folder, r"/(a\w+)/", 1).alias("attempt"))
-              .groupBy("project_name")
-              .agg(F.max(F.struct("version", "attempt")).alias("at"))
-              .select("project_name", "at.*"))
-    row_paths = [f"{base}/rows/{r['version']}/{r['attempt']}"
-                 for r in latest.select("version", "attempt").distinct().collect()]
-    rows = (spark.read.schema(schema).parquet(*row_paths)
-            .withColumn("_path", F.col("_metadata.file_path"))
-            .withColumn("version", F.regexp_extract("_path", r"/rows/(v\d+)/", 1))
-            .withColumn("attempt", F.regexp_extract("_path", r"/rows/v\d+/(a\w+)/", 1)))
-    return (rows.join(latest, ["project_name", "version", "attempt"], "left_semi")
+    path = F.col("_metadata.file_path")
+    rows = (spark.read.schema(schema).parquet(*[f"{base}/rows/{r['version']}/{r['attempt']}" for r in attempts])
+            .select("*", F.regexp_extract(path, r"/rows/(v\d+)/", 1).alias("version"),
+                    F.regexp_extract(path, r"/rows/v\d+/(a\w+)/", 1).alias("attempt")))
+    return (rows.join(versions, ["project_name", "version", "attempt"], "left_semi")
             .select(*schema.fieldNames()))
+
+
+def read_latest(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """Rows of each project's latest committed version, in its latest attempt."""
+    return read_rows(spark, base, schema, latest_versions(read_versions(spark, base)))

@@ -6,19 +6,29 @@ the same checkpoint resumes where it left off:
 
 * masking appends masked rows through the file sink, which commits each
   micro-batch exactly once;
-* authorisation drops repeated ``request_id`` deliveries with a watermark
-  on arrival time, then decides each micro-batch against privileges read
-  as tables, and commits it to a batch ledger.
+* authorisation decides each micro-batch against privileges read as tables,
+  or against the grants in force when each request was made, and commits it to
+  a batch ledger; repeated deliveries are told apart when decisions are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+import json
+from collections.abc import Callable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from veilkit.operators.history import (
+    PERIOD_SCHEMA,
+    authorize_at,
+    changed_since,
+    grant_periods,
+    version_digests,
+)
 from veilkit.operators.privileges import authorize
 from veilkit.operators.protect import mask_table, masked_view
 from veilkit.sources import ledger
@@ -96,15 +106,90 @@ def start_authorize_stream(spark: SparkSession, source: str, output: str, checkp
     return _trigger(writer, available_now, processing_time).start()
 
 
-def read_decisions(spark: SparkSession, output: str) -> DataFrame:
-    """Committed decisions of an authorisation stream: each request's first one."""
+class GrantHistory:
+    """The published grants as periods, brought up to date while a stream runs.
+
+    ``published`` returns the snapshot rows and the versions that exist now
+    (``None`` where the rows tell them). Periods are worked out only after the
+    files behind the rows have changed, and written under ``folder``. A note
+    says which periods a batch used, so that a restart knows it too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str,
+                 published: Callable[[], tuple[DataFrame, DataFrame | None]]) -> None:
+        self.spark, self.folder, self.published = spark, folder, published
+
+    def refresh(self, note: str | None) -> tuple[str, DataFrame, object]:
+        """The new note, the periods, and since when they differ from those of ``note`` (or ``None``)."""
+        rows, versions = self.published()
+        listed = sorted(rows.inputFiles()) + sorted(versions.inputFiles() if versions is not None else [])
+        files = hashlib.sha1("\n".join(listed).encode()).hexdigest()
+        known = json.loads(note) if note else None
+        if known is not None and known["files"] == files:
+            return note, self._read(known["at"]), None
+        at = f"{self.folder}/{uuid4().hex}"
+        version_digests(rows, versions).write.parquet(f"{at}/versions")
+        grant_periods(rows, versions).write.parquet(f"{at}/periods")
+        since = None if known is None else changed_since(*[
+            self.spark.read.parquet(f"{folder}/versions") for folder in (known["at"], at)]).first()["since"]
+        return json.dumps({"files": files, "at": at}), self._read(at), since
+
+    def _read(self, at: str) -> DataFrame:
+        return self.spark.read.schema(PERIOD_SCHEMA).parquet(f"{at}/periods")
+
+
+def start_authorize_history_stream(
+        spark: SparkSession, source: str, output: str, checkpoint: str,
+        published: Callable[[], tuple[DataFrame, DataFrame | None]], closure: DataFrame,
+        available_now: bool = True, processing_time: str | None = None,
+        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Decide every arriving request by the grants in force when it was made.
+
+    ``published`` is asked before each micro-batch, so versions that are
+    published or withdrawn while the stream runs take effect without a
+    restart. A version may become known only after requests that it governs
+    were decided: those since its time are then decided again, and the ones
+    that change are written beside the batch. Read the results with
+    ``read_decisions(..., newest=True)``; they don't depend on the order in
+    which requests and versions arrived.
+    """
+    requests = read_stream(spark, source, "access_log", max_files_per_trigger)
+    history = GrantHistory(spark, f"{output.rstrip('/')}/grants", published)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        note, periods, since = history.refresh(ledger.last_note(spark, output, batch_id))
+        batch.persist()
+        try:
+            decided = authorize_at(batch, periods, closure)
+            if since is not None:
+                earlier = (_decisions(ledger.read_batches(spark, output, DECISION_SCHEMA).filter(
+                    (F.col("requested_at") >= F.lit(since)) & (F.col(ledger.BATCH) < batch_id)), newest=True)
+                    .withColumnRenamed("allowed", "before"))
+                again = authorize_at(earlier, periods, closure, ["before"])
+                decided = decided.unionByName(again.filter("allowed <> before").drop("before"))
+            ledger.write_batch(decided, output, batch_id, note)
+        finally:
+            batch.unpersist()
+
+    writer = (requests.writeStream.foreachBatch(decide)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def _decisions(rows: DataFrame, newest: bool) -> DataFrame:
+    """One decision per request: that of its first batch, or of its newest one."""
     fields = [f.split()[0] for f in DECISION_SCHEMA.split(", ")]
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/rows/(b\d+)/", 1)
-    decisions = ledger.read_batches(spark, output, DECISION_SCHEMA)
-    if not decisions.inputFiles():
-        return decisions
-    return (decisions.select(*fields, batch.alias("_batch")).groupBy("request_id")
-            .agg(F.min_by(F.struct(*fields), "_batch").alias("d")).select("d.*"))
+    pick = F.max_by if newest else F.min_by
+    return rows.groupBy("request_id").agg(pick(F.struct(*fields), ledger.BATCH).alias("d")).select("d.*")
+
+
+def read_decisions(spark: SparkSession, output: str, newest: bool = False) -> DataFrame:
+    """Committed decisions of an authorisation stream, one for each request.
+
+    The first one stands, or with ``newest`` the last, which streams over a
+    history of grants need.
+    """
+    return _decisions(ledger.read_batches(spark, output, DECISION_SCHEMA), newest)
 
 
 def read_denied_hourly(spark: SparkSession, output: str) -> DataFrame:
