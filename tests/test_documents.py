@@ -45,6 +45,26 @@ def test_invalid_documents_are_quarantined(spark):
     assert "access_level" in reasons[0] and "string" in reasons[0]
 
 
+def test_first_written_of_several_rule_keys_counts(spark):
+    # Made-up documents with keys that only begin like the usual one.
+    def doc(folder):
+        return '{"databases": {"a.b": {"users": {"u \'1": {"m": {"deep": %s}, "+access_level": "all"}}, "note": 1}}}' % folder
+
+    bodies = ['{"+access_level_old": "write", "+access_level": "read"}', '{"+access_level": "read", "+access_level_old": "write"}',
+              '{"+access_level_z": "all"}', '{"+access_level": "read", "+access_level_old": "admin"}',
+              '{"\\u002baccess_level_z": "write", "x": {"y": null}, "+access_level": "read"}',
+              '{"+access_level_b": "read", "x": {"+access_level_c": "write", "+access_level_a": "all"}}']
+    flat, quarantine = parse_access_documents(access_docs(spark, *map(doc, bodies)))
+    got = {}
+    for r in flat.collect():
+        got.setdefault(r["doc_id"], []).append((r["rule_path"], r["access_level"]))
+    top = ("/", "all")
+    assert {i: sorted(rules) for i, rules in got.items()} == {
+        0: [top, ("/m/deep/", "write")], 1: [top, ("/m/deep/", "read")], 2: [top, ("/m/deep/", "all")],
+        4: [top, ("/m/deep/", "write")], 5: [top, ("/m/deep/", "read"), ("/m/deep/x/", "write")]}
+    assert [r["doc_id"] for r in quarantine.collect()] == [3]
+
+
 def test_masking_documents_keep_order_and_empty_entries(spark):
     body = {"configuration": [
         {"m1": {"columns": [{"email": {"users_with_access": ["u1", "u1"]}},

@@ -44,27 +44,29 @@ walk AS (
     SELECT w.doc_id, w.database_name, w.identity_type, w.identity_name, w.path || k || '/',
            json_extract(w.node, '$."' || k || '"')
     FROM w, unnest(json_keys(w.node)) AS t(k)
-    WHERE k <> '+access_level' AND json_type(json_extract(w.node, '$."' || k || '"')) = 'OBJECT'
+    WHERE NOT starts_with(k, '+access_level') AND json_type(json_extract(w.node, '$."' || k || '"')) = 'OBJECT'
   )
   SELECT * FROM w
 ),
 items AS (
   SELECT w.doc_id, w.database_name, w.identity_type, w.identity_name, w.path, k AS key,
-         json_extract(w.node, '$."' || k || '"') AS v
+         json_extract(w.node, '$."' || k || '"') AS v, list_position(json_keys(w.node), k) AS place
   FROM walk w, unnest(json_keys(w.node)) AS t(k)
 ),
 bad_docs AS (
   SELECT doc_id FROM items
-  WHERE (key = '+access_level'
+  WHERE (starts_with(key, '+access_level')
          AND (json_type(v) <> 'VARCHAR' OR (v ->> '$') NOT IN ('read', 'write', 'read_write', 'all')))
-     OR (key <> '+access_level' AND json_type(v) NOT IN ('OBJECT', 'NULL'))
+     OR (NOT starts_with(key, '+access_level') AND json_type(v) NOT IN ('OBJECT', 'NULL'))
   UNION SELECT doc_id FROM doc_idents WHERE json_type(tree) NOT IN ('OBJECT', 'NULL')
   UNION SELECT doc_id FROM parsed WHERE j IS NULL OR json_type(j, '$.databases') IS DISTINCT FROM 'OBJECT'
 ),
 doc_rules AS (
   SELECT doc_id, database_name, identity_type, identity_name, path AS rule_path,
          v ->> '$' AS access_level
-  FROM items WHERE key = '+access_level'
+  FROM items WHERE starts_with(key, '+access_level')
+  QUALIFY row_number() OVER (PARTITION BY doc_id, database_name, identity_type, identity_name, path
+                             ORDER BY place) = 1
 ),
 flat AS (
   SELECT d.doc_id, d.project_name, d.submitted_at, r.database_name, r.identity_type,

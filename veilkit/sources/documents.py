@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 ACCESS_LEVELS = ("read", "write", "read_write", "all")
 SECTIONS = {"users": "user", "roles": "role", "groups": "group"}
+#: Keys that begin so set a rule at their folder; of several, the first written counts.
 RULE_KEY = "+access_level"
+#: Documents that may have several such keys in a folder: one is longer, or written with escapes.
+SEVERAL_KEYS = r'"\+access_level[^"]|\\u00'
+# VARIANT sorts the keys of objects; maps keep them as they were written.
+_WRITTEN = "struct<databases: map<string, struct<{}>>>".format(
+    ", ".join(f"{section}: map<string, string>" for section in SECTIONS))
 
 _IDENTITIES_SQL = """
 SELECT d.doc_id, schema_of_variant(d.doc:databases) AS databases_type,
        db.key AS database_name, schema_of_variant(db.value) AS db_type,
        sec.key AS section, schema_of_variant(sec.value) AS section_type,
-       idn.key AS identity_name, idn.value AS tree,
+       idn.key AS identity_name, idn.value AS tree, d.written,
        schema_of_variant(idn.value) AS tree_type
 FROM {docs} d,
   LATERAL variant_explode_outer(d.doc:databases) db,
@@ -32,20 +38,23 @@ _IDENT_COLS = ["doc_id", "database_name", "identity_type", "identity_name"]
 
 
 def _expandable() -> Column:
-    """A folder still to open: an object under any key but the rule key."""
+    """A folder still to open: an object under any key but a rule key."""
     return (F.schema_of_variant("value").startswith("OBJECT")
-            & (F.col("key").isNull() | (F.col("key") != RULE_KEY)))
+            & (F.col("key").isNull() | ~F.col("key").startswith(RULE_KEY)))
 
 
 def _one_level(rows: DataFrame) -> DataFrame:
     """Replace each open folder by its entries; keep every other row as it is."""
     folder_path = F.when(F.col("key").isNull(), F.lit("/")).otherwise(
         F.concat(F.col("parent_path"), F.col("key"), F.lit("/")))
+    written = F.from_json("text", "map<string,string>")
+    first = F.get(F.filter(F.map_keys(written), lambda k: k.startswith(RULE_KEY)), 0)
     entries = F.transform(
         F.map_entries(F.col("value").cast("map<string,variant>")),
         lambda e: F.struct(folder_path.alias("parent_path"), e["key"].alias("key"),
-                           e["value"].alias("value")))
-    same = F.array(F.struct("parent_path", "key", "value"))
+                           e["value"].alias("value"), F.element_at(written, e["key"]).alias("text"),
+                           F.coalesce(e["key"] == first, F.lit(True)).alias("counts")))
+    same = F.array(F.struct("parent_path", "key", "value", "text", "counts"))
     return rows.select(*_IDENT_COLS, F.inline(F.when(_expandable(), entries).otherwise(same)))
 
 
@@ -58,14 +67,17 @@ def walk_folders(identities: DataFrame, levels_per_pass: int = LEVELS_PER_PASS)
     then does another pass run. Any depth is walked; a typical document
     needs one pass and one check. The result has one row per rule, null
     folder, or ill-typed folder value: ``path`` (the folder holding the
-    entry), ``key``, ``value_type`` and ``value`` as text.
+    entry), ``key``, ``value_type``, ``value`` as text and, for rules, whether
+    it ``counts`` as the first of its folder. ``tree_text`` is the tree as
+    written, or null where no folder has several rules.
     """
     from veilkit.session import checkpoint_root
 
     checkpoint_root(identities.sparkSession)
     rows = identities.select(*_IDENT_COLS, F.lit(None).cast("string").alias("parent_path"),
                              F.lit(None).cast("string").alias("key"),
-                             F.col("tree").alias("value"))
+                             F.col("tree").alias("value"), F.col("tree_text").alias("text"),
+                             F.lit(True).alias("counts"))
     while True:
         for _ in range(levels_per_pass):
             rows = _one_level(rows)
@@ -74,7 +86,7 @@ def walk_folders(identities: DataFrame, levels_per_pass: int = LEVELS_PER_PASS)
             break
     return rows.select(*_IDENT_COLS, F.col("parent_path").alias("path"), "key",
                        F.schema_of_variant("value").alias("value_type"),
-                       F.col("value").cast("string").alias("value"))
+                       F.col("value").cast("string").alias("value"), "counts")
 
 
 def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +96,9 @@ def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame
     database, identity and folder rule (``rule_path`` starts and ends with
     ``/``; a rule directly under the identity has path ``/``). An identity
     whose tree is null, empty or ruleless keeps one row with a null
-    ``rule_path`` and ``access_level``. A document is invalid when a level
+    ``rule_path`` and ``access_level``. Every key that begins with
+    ``+access_level`` sets a rule; of several in one folder, the first written
+    counts. A document is invalid when a level
     is not one of read, write, read_write, all, or a folder key holds a
     string, number or list (for example ``access_level`` without ``+``);
     it yields no rules and appears in ``quarantine`` with its reasons.
@@ -92,19 +106,23 @@ def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame
     spark = access_docs.sparkSession
     docs = (access_docs.dropDuplicates(["doc_id"])
             .select("doc_id", "project_name", "submitted_at",
-                    F.try_parse_json("body").alias("doc")))
+                    F.try_parse_json("body").alias("doc"),
+                    F.when(F.col("body").rlike(SEVERAL_KEYS), F.from_json("body", _WRITTEN)).alias("written")))
 
     raw_idents = spark.sql(_IDENTITIES_SQL, docs=docs)
     section_map = F.create_map(*[F.lit(x) for kv in SECTIONS.items() for x in kv])
+    sections = F.element_at("written.databases", F.col("database_name"))
+    tree_text = F.coalesce(*[F.when(F.col("section") == s, F.element_at(sections[s], F.col("identity_name")))
+                             for s in SECTIONS])
     idents = (raw_idents
               .filter(F.col("section").isin(*SECTIONS) & F.col("identity_name").isNotNull())
               .withColumn("identity_type", F.element_at(section_map, F.col("section")))
               .select("doc_id", "database_name", "identity_type", "identity_name",
-                      "tree", "tree_type"))
+                      "tree", "tree_type", tree_text.alias("tree_text")))
 
     items = walk_folders(idents.filter(F.col("tree_type").startswith("OBJECT")))
 
-    is_rule = F.col("key") == RULE_KEY
+    is_rule = F.col("key").startswith(RULE_KEY)
     rule_problem = (F.when(~F.col("value_type").eqNullSafe("STRING")
                            | ~F.col("value").isin(*ACCESS_LEVELS),
                            F.concat(F.lit("unknown access level at "), F.col("path"))))
@@ -146,7 +164,7 @@ def parse_access_documents(access_docs: DataFrame) -> tuple[DataFrame, DataFrame
                           F.array_join("reasons", "; ").alias("reason")))
 
     ident_key = ["doc_id", "database_name", "identity_type", "identity_name"]
-    rules = (items.filter(is_rule)
+    rules = (items.filter(is_rule & F.col("counts"))
              .select(*ident_key, F.col("path").alias("rule_path"),
                      F.col("value").alias("access_level")))
     ruleless = (idents.select(*ident_key).distinct()
