@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("manifest_nodes", "access_docs", "masking_docs", "db_identities", "role_members",
           "db_objects", "db_columns", "attached_masks", "grant_snapshots", "build_runs",
-          "access_log", "member_records")
+          "access_log", "member_records", "db_grants")
 
 
 def data_root() -> str:

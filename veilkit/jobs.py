@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from veilkit.operators import identities as I
 from veilkit.operators import masking as M
 from veilkit.operators import privileges as P
 from veilkit.operators import protect as PR
+from veilkit.operators import warehouse as W
 from veilkit.plans import configure as CF
+from veilkit.plans import replay as RP
 from veilkit.session import checkpoint_root
 from veilkit.sources import catalog as C
 from veilkit.sources import documents as D
@@ -78,19 +81,21 @@ def _newest_submission(docs: DataFrame) -> dt.datetime | None:
     return docs.agg(F.max("submitted_at")).first()[0]
 
 
-def _next_version(t: Tables, published: DataFrame | None) -> dt.datetime | None:
-    """A second after the newest document and the newest snapshot known, so that it is the latest."""
+def _next_version(t: Tables, versions: DataFrame | None) -> dt.datetime | None:
+    """A second after the newest document and the newest version known, so that it is the latest."""
     times = [_newest_submission(t.access_docs)] + [
-        s.agg(F.max("created_timestamp")).first()[0] for s in (t.grant_snapshots, published) if s is not None]
+        s.agg(F.max("created_timestamp")).first()[0] for s in (t.grant_snapshots, versions) if s is not None]
     newest = max((x for x in times if x is not None), default=None)
     return None if newest is None else newest.replace(microsecond=0) + dt.timedelta(seconds=1)
 
 
-def _published(spark: SparkSession, t: Tables, folder: str | None) -> DataFrame | None:
-    """The latest access snapshots that configure runs stored in ``folder``."""
+def _published(spark: SparkSession, t: Tables, folder: str | None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The latest access snapshots that configure runs stored in ``folder``, and all their versions."""
     if folder is None:
-        return None
-    return S.read_latest(spark, f"{folder.rstrip('/')}/access", t.grant_snapshots.schema)
+        return None, None
+    base = f"{folder.rstrip('/')}/access"
+    versions = S.latest_versions(S.read_versions(spark, base))
+    return S.read_rows(spark, base, t.grant_snapshots.schema, versions), versions
 
 
 # ---------------------------------------------------------------- sources
@@ -377,6 +382,14 @@ def effective_policies(spark: SparkSession, root: str) -> DataFrame:
                                  I.role_closure(t.role_members), _users(t))
 
 
+def unintended_clear_readers(spark: SparkSession, root: str) -> DataFrame:
+    """Users who read configured columns in clear though no document lists them."""
+    t = Tables(spark, root)
+    readers = effective_user_privileges(spark, root).filter(F.arrays_overlap("privileges", F.array(F.lit("SELECT"), F.lit("ALL"))))
+    return PR.unintended_clear_readers(masked_columns(spark, root), PR.attachment_columns(t.attached_masks),
+                                       readers, I.role_closure(t.role_members))
+
+
 def masking_policy_usage(spark: SparkSession, root: str) -> DataFrame:
     """Per masking policy, how many column reads it masked or left clear."""
     t = Tables(spark, root)
@@ -401,10 +414,10 @@ def configure_access(spark: SparkSession, root: str, publish_to: str | None = No
     plan starts from what they left, so a second run plans nothing.
     """
     t = Tables(spark, root)
-    before = _published(spark, t, published_in)
-    result = CF.plan_access(t, before)
+    before, versions = _published(spark, t, published_in)
+    result = CF.plan_access(t, before, versions)
     _publish_access(spark, result, publish_to or _publish_folder(spark, "access_snapshots", root),
-                    as_of if as_of is not None else _next_version(t, before))
+                    as_of if as_of is not None else _next_version(t, versions), CF.run_report(t, result.findings))
     return result.plan
 
 
@@ -415,7 +428,8 @@ def configure_masking(spark: SparkSession, root: str, publish_to: str | None = N
     result = CF.plan_masking(t)
     _publish_masking(spark, result,
                      publish_to or _publish_folder(spark, "masking_snapshots", root),
-                     as_of if as_of is not None else _newest_submission(t.masking_docs))
+                     as_of if as_of is not None else _newest_submission(t.masking_docs),
+                     CF.run_report(t, result.findings))
     return result.plan
 
 
@@ -426,23 +440,89 @@ def configure_project(spark: SparkSession, root: str, publish_to: str | None = N
 
     ``published_in`` is as for :func:`configure_access`.
     """
+    return _configure(spark, root, publish_to, as_of, published_in).plan
+
+
+def configure_run_report(spark: SparkSession, root: str, publish_to: str | None = None,
+                         as_of: dt.datetime | str | None = None,
+                         published_in: str | None = None) -> DataFrame:
+    """What stops projects in a configure run, and what it skips or must create first.
+
+    Runs :func:`configure_project` and returns the report that it stored with
+    the version it published.
+    """
+    base = publish_to or _publish_folder(spark, "access_snapshots", root)
+    _configure(spark, root, publish_to, as_of, published_in)
+    return S.read_beside(spark, f"{base.rstrip('/')}/access", "reports", REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = "project_name string, finding string, subject string, blocking boolean"
+
+
+def replay_access_history(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
+    """Which access document gave or withdrew each privilege, had each been configured in turn.
+
+    The access that every document gives, and the documents skipped with the
+    reason, are stored in a new folder under ``publish_to``; the plans come
+    from what was stored.
+    """
     t = Tables(spark, root)
-    before = _published(spark, t, published_in)
-    result = CF.plan_project(t, before)
-    failing = result.withheld.select("project_name").distinct()
-    access = CF.AccessPlan(result.access.plan, result.withheld, result.access.matrix,
-                           result.access.passing_projects.join(failing, "project_name",
-                                                               "left_anti"))
-    masking = CF.MaskingPlan(result.masking.plan, result.withheld, result.masking.unmaskable,
-                             result.masking.missing_policies, result.masking.config_rows,
-                             result.masking.passing_projects.join(failing, "project_name",
-                                                                  "left_anti"))
-    _publish_access(spark, access, publish_to or _publish_folder(spark, "access_snapshots", root),
-                    as_of if as_of is not None else _next_version(t, before))
-    _publish_masking(spark, masking,
+    replay = RP.replay_versions(t)
+    base = (publish_to or _publish_folder(spark, "access_replays", root)).rstrip("/")
+    folder = f"{base}/{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    replay.skipped.write.parquet(f"{folder}/skipped")
+    replay.versions.write.parquet(f"{folder}/versions")
+    return RP.replay_plan(replay.applied, spark.read.schema(replay.versions.schema).parquet(f"{folder}/versions"))
+
+
+def reconcile_warehouse_access(spark: SparkSession, root: str) -> DataFrame:
+    """Revokes and grants that bring the warehouse back to the current access documents."""
+    t = Tables(spark, root)
+    state = CF.access_state(t)
+    withheld = state.withheld().select("project_name")
+    named = D.document_databases(t.access_docs).join(withheld, "project_name", "left_anti")
+    tables = W.governed_tables(state.nodes, state.objects).join(named, ["project_name", "database_name"], "left_semi")
+    wanted = A.expand_grants(state.live).join(withheld, "project_name", "left_anti")
+    return W.reconcile(wanted, tables, W.held_privileges(t.db_grants), state.identities)
+
+
+def grant_drift_vs_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Published grants that the warehouse lacks, and grants on governed tables that nobody published."""
+    t = Tables(spark, root)
+    return W.grant_drift(t.grant_snapshots, W.held_privileges(t.db_grants), C.catalog_objects(t.db_objects),
+                         C.existing_identities(t.db_identities))
+
+
+def draft_access_docs(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
+    """Folder rules that give everyone the access held now; stored as documents, with what no rule can express."""
+    t = Tables(spark, root)
+    nodes = M.existing_with_expected_kind(_nodes(t), C.catalog_objects(t.db_objects))
+    levels = W.held_levels(nodes, W.held_privileges(t.db_grants), C.existing_identities(t.db_identities))
+    base = (publish_to or _publish_folder(spark, "access_drafts", root)).rstrip("/")
+    folder = f"{base}/{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    rules = W.draft_rules(nodes, levels)
+    rules.write.parquet(f"{folder}/rules")
+    rules = spark.read.schema(rules.schema).parquet(f"{folder}/rules")
+    W.draft_documents(rules).write.parquet(f"{folder}/documents")
+    W.unexpressed_privileges(levels, rules).write.parquet(f"{folder}/unexpressed")
+    return rules
+
+
+def _configure(spark: SparkSession, root: str, publish_to: str | None, as_of: dt.datetime | str | None,
+               published_in: str | None) -> CF.ProjectPlan:
+    """Plan both halves, then publish the projects that pass, with one report of all."""
+    t = Tables(spark, root)
+    before, versions = _published(spark, t, published_in)
+    result = CF.plan_project(t, before, versions)
+    passing = result.access.passing_projects.join(result.withheld.select("project_name"), "project_name", "left_anti")
+    report = CF.run_report(t, result.access.findings, result.masking.findings).checkpoint(eager=True)
+    _publish_access(spark, replace(result.access, passing_projects=passing),
+                    publish_to or _publish_folder(spark, "access_snapshots", root),
+                    as_of if as_of is not None else _next_version(t, versions), report)
+    _publish_masking(spark, replace(result.masking, passing_projects=passing),
                      publish_to or _publish_folder(spark, "masking_snapshots", root),
-                     as_of if as_of is not None else _newest_submission(t.masking_docs))
-    return result.plan
+                     as_of if as_of is not None else _newest_submission(t.masking_docs), report)
+    return result
 
 
 def _stamp(as_of: dt.datetime | str | None) -> dt.datetime:
@@ -452,17 +532,17 @@ def _stamp(as_of: dt.datetime | str | None) -> dt.datetime:
 
 
 def _publish_access(spark: SparkSession, result: CF.AccessPlan, base: str,
-                    as_of: dt.datetime | str | None) -> DataFrame:
+                    as_of: dt.datetime | str | None, report: DataFrame) -> DataFrame:
     rows = result.matrix.join(result.passing_projects, "project_name", "left_semi")
     return S.publish_snapshot(rows, result.passing_projects, f"{base.rstrip('/')}/access",
-                              _stamp(as_of))
+                              _stamp(as_of), {"reports": report})
 
 
 def _publish_masking(spark: SparkSession, result: CF.MaskingPlan, base: str,
-                     as_of: dt.datetime | str | None) -> DataFrame:
+                     as_of: dt.datetime | str | None, report: DataFrame) -> DataFrame:
     rows = result.config_rows.join(result.passing_projects, "project_name", "left_semi")
     return S.publish_snapshot(rows, result.passing_projects, f"{base.rstrip('/')}/masking",
-                              _stamp(as_of))
+                              _stamp(as_of), {"reports": report})
 
 
 ACCESS_SNAPSHOT_COLUMNS = ["project_name", "database_name", "schema_name", "model_name",

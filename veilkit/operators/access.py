@@ -41,10 +41,11 @@ def level_privileges(level: Column) -> Column:
 
 
 def grantee_sql(identity_type: Column, identity_name: Column) -> Column:
-    """Grantee as written in a statement: ``"u"``, ``ROLE "r"`` or ``GROUP "g"``."""
+    """Grantee as written in a statement: ``"u"``, ``ROLE "r"``, ``GROUP "g"`` or ``PUBLIC``."""
     quoted = F.concat(F.lit('"'), identity_name, F.lit('"'))
     return (F.when(identity_type == "role", F.concat(F.lit("ROLE "), quoted))
             .when(identity_type == "group", F.concat(F.lit("GROUP "), quoted))
+            .when(identity_type == "public", F.lit("PUBLIC"))
             .otherwise(quoted))
 
 

@@ -31,15 +31,21 @@ def explode_clean(statements: str) -> Column:
     return F.explode(F.transform(statements, clean_statement))
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+def latest_snapshot(snapshots: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Rows of each project's most recent snapshot version.
 
+    ``versions`` may list more ``(project_name, created_timestamp)``: a
+    version without rows has none, but hides those of older ones.
+
     The latest time is taken over the project's whole table, not per model.
     It is found with a partial aggregate (one row per project) and joined
     back, so no task ever holds all rows of a large project. Nothing is
     cached: a version that another writer adds is seen at once.
     """
-    latest = (snapshots.groupBy("project_name")
+    times = snapshots.select("project_name", "created_timestamp")
+    if versions is not None:
+        times = times.unionByName(versions.select("project_name", "created_timestamp"))
+    latest = (times.groupBy("project_name")
               .agg(F.max("created_timestamp").alias("created_timestamp")))
     return snapshots.join(latest, ["project_name", "created_timestamp"], "left_semi")
 
@@ -215,9 +221,9 @@ def replay_grants(snapshots: DataFrame, objects: DataFrame, identities: DataFram
 
 
 def previous_statements(snapshots: DataFrame, objects: DataFrame,
-                        identities: DataFrame) -> DataFrame:
+                        identities: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Cleaned grant and revoke statements of the live latest snapshot rows."""
-    live = live_rows(latest_snapshot(snapshots), objects, identities)
+    live = live_rows(latest_snapshot(snapshots, versions), objects, identities)
     tagged = tagged_statements(F.transform("grants", clean_statement),
                                F.transform("revokes", clean_statement))
     return live.select("project_name", "database_name", F.inline(tagged)).distinct()

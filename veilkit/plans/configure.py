@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from veilkit.operators import access as A
 from veilkit.operators import masking as M
 from veilkit.operators.privileges import previous_statements
+from veilkit.session import checkpoint_root
 from veilkit.sources import catalog as C
 from veilkit.sources.documents import (
     latest_document,
@@ -32,12 +33,37 @@ from veilkit.sources.tables import Tables
 PLAN_KEY = ["project_name", "database_name", "statement"]
 
 
+@dataclass
+class AccessState:
+    """What the projects' current access documents ask for, and what is wrong with them."""
+
+    nodes: DataFrame
+    identities: DataFrame
+    objects: DataFrame
+    projects: DataFrame
+    rules: DataFrame
+    invalid: DataFrame
+    unknown: DataFrame
+    resolution: DataFrame
+    live: DataFrame
+
+    def withheld(self) -> DataFrame:
+        """Projects that can't be configured, with the reasons."""
+        invalid = self.invalid.select("project_name", F.concat(
+            F.lit("invalid current access document: "), F.col("reason")).alias("reason"))
+        unknown = self.unknown.select("project_name", F.concat(
+            F.lit("unknown "), F.col("identity_type"), F.lit(" '"), F.col("identity_name"),
+            F.lit("' in database "), F.col("database_name")).alias("reason"))
+        return _reasons(invalid, unknown)
+
+
 @dataclass
 class AccessPlan:
     plan: DataFrame
     withheld: DataFrame
     matrix: DataFrame
     passing_projects: DataFrame
+    findings: DataFrame
 
 
 @dataclass
@@ -48,6 +74,7 @@ class MaskingPlan:
     missing_policies: DataFrame
     config_rows: DataFrame
     passing_projects: DataFrame
+    findings: DataFrame
 
 
 @dataclass
@@ -66,46 +93,53 @@ def _reasons(*frames: DataFrame) -> DataFrame:
 
 
 def _shared(df: DataFrame) -> DataFrame:
-    """Cache an intermediate that several outputs of one plan read.
+    """Compute an intermediate that several outputs of one plan read.
 
-    The plan, its reports and the published snapshot all read these, so
-    they are computed once per run; a lost cached block is recomputed from
-    its lineage.
+    The plan, its reports and the published snapshot all read these, so they
+    are written to the shared folder once per run. Nothing stays in memory
+    afterwards, and a lost executor repeats none of them.
     """
-    return df.persist()
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def plan_access(t: Tables, published: DataFrame | None = None) -> AccessPlan:
-    """Revokes then grants per project, from its current access document.
+def governed_nodes(t: Tables) -> DataFrame:
+    """The eligible nodes with their match paths, computed once for both halves."""
+    return _shared(C.match_paths(C.eligible_nodes(t.manifest_nodes)))
 
-    ``published`` has snapshots that earlier runs stored; with those of
-    ``grant_snapshots`` they tell the previous state.
-    """
-    snapshots = t.grant_snapshots
-    if published is not None:
-        snapshots = snapshots.unionByName(published.select(*snapshots.columns))
-    nodes = _shared(C.match_paths(C.eligible_nodes(t.manifest_nodes)))
+
+def access_state(t: Tables, nodes: DataFrame | None = None) -> AccessState:
+    """Resolve every project's current access document against its nodes and the warehouse."""
+    nodes = governed_nodes(t) if nodes is None else nodes
     identities = C.existing_identities(t.db_identities)
     objects = C.catalog_objects(t.db_objects)
     projects = t.manifest_nodes.select("project_name").distinct()
 
     flat, quarantine = parse_access_documents(t.access_docs)
     current = latest_document(t.access_docs.select("project_name", "doc_id", "submitted_at"))
-    invalid = (current.join(quarantine.select("doc_id", "reason"), "doc_id")
-               .select("project_name", F.concat(F.lit("invalid current access document: "),
-                                                F.col("reason")).alias("reason")))
+    invalid = current.join(quarantine.select("doc_id", "reason"), "doc_id")
     rules = _shared(flat.join(current.select("doc_id"), "doc_id", "left_semi"))
-    unknown = (A.unknown_identities(rules, nodes, identities)
-               .select("project_name", F.concat(
-                   F.lit("unknown "), F.col("identity_type"), F.lit(" '"),
-                   F.col("identity_name"), F.lit("' in database "),
-                   F.col("database_name")).alias("reason")))
-    withheld = _shared(_reasons(invalid, unknown))
-
+    unknown = A.unknown_identities(rules, nodes, identities)
     resolution = _shared(A.resolve_access(nodes, rules))
-    resolved = A.with_statements(resolution)
-    new = _shared(A.distinct_privileges(A.live_rows(resolved, objects, identities)))
-    previous = _shared(previous_statements(snapshots, objects, identities))
+    live = A.live_rows(resolution, objects, identities)
+    return AccessState(nodes, identities, objects, projects, rules, invalid, unknown, resolution, live)
+
+
+def plan_access(t: Tables, published: DataFrame | None = None, versions: DataFrame | None = None,
+                nodes: DataFrame | None = None) -> AccessPlan:
+    """Revokes then grants per project, from its current access document.
+
+    ``published`` has snapshots that earlier runs stored; with those of
+    ``grant_snapshots`` they tell the previous state. ``versions`` lists the
+    stored versions, as one may have emptied a project.
+    """
+    snapshots = t.grant_snapshots
+    if published is not None:
+        snapshots = snapshots.unionByName(published.select(*snapshots.columns))
+    state = access_state(t, nodes)
+    projects, withheld = state.projects, _shared(state.withheld())
+    new = _shared(A.distinct_privileges(A.with_statements(state.live)))
+    previous = _shared(previous_statements(snapshots, state.objects, state.identities, versions))
 
     def side(df: DataFrame, kind: str) -> DataFrame:
         return df.filter(F.col("kind") == kind).select(*PLAN_KEY)
@@ -119,8 +153,15 @@ def plan_access(t: Tables, published: DataFrame | None = None) -> AccessPlan:
             .join(withheld.select("project_name"), "project_name", "left_anti")
             .select("project_name", "database_name", "phase", "statement"))
     passing = projects.join(withheld.select("project_name"), "project_name", "left_anti")
-    matrix = A.access_matrix(nodes, rules, resolution)
-    return AccessPlan(plan, withheld, matrix, passing)
+    matrix = A.access_matrix(state.nodes, state.rules, state.resolution)
+    findings = (_finding(state.invalid, "invalid_access_document", F.col("doc_id").cast("string"))
+                .unionByName(_finding(state.unknown, "unknown_identity", F.concat_ws(":", "identity_type", "identity_name"))))
+    return AccessPlan(plan, withheld, matrix, passing, findings)
+
+
+def _finding(rows: DataFrame, finding: str, subject: Column, blocking: bool = True) -> DataFrame:
+    return rows.select("project_name", F.lit(finding).alias("finding"), subject.alias("subject"),
+                       F.lit(blocking).alias("blocking"))
 
 
 def masking_statement(phase: Column, policy: Column, schema: Column, model: Column,
@@ -150,9 +191,9 @@ def kind_mismatched_tables(nodes: DataFrame, objects: DataFrame) -> DataFrame:
             .select(*C.NODE_KEY).distinct())
 
 
-def plan_masking(t: Tables) -> MaskingPlan:
+def plan_masking(t: Tables, nodes: DataFrame | None = None) -> MaskingPlan:
     """Detachments then attachments per project, from its current masking document."""
-    nodes = _shared(C.eligible_nodes(t.manifest_nodes))
+    nodes = governed_nodes(t) if nodes is None else nodes
     identities = C.existing_identities(t.db_identities)
     objects = C.catalog_objects(t.db_objects)
     projects = t.manifest_nodes.select("project_name").distinct()
@@ -161,12 +202,12 @@ def plan_masking(t: Tables) -> MaskingPlan:
     desired = _shared(M.desired_attachments(M.masked_columns(config_rows, objects)))
     current = _shared(C.current_attachments(t.attached_masks, nodes))
     to_attach = _shared(M.policies_to_attach(desired, current))
-    unknown = (M.unknown_grantees(to_attach, identities)
-               .select("project_name", F.concat(
+    unknown_grantees = M.unknown_grantees(to_attach, identities)
+    unknown = (unknown_grantees.select("project_name", F.concat(
                    F.lit("unknown masking grantee "), F.col("grantee_type"), F.lit(" '"),
                    F.col("grantee"), F.lit("'")).alias("reason")))
-    malformed = (check_masking_documents(t.masking_docs).filter("current and not valid")
-                 .select("project_name", F.concat(F.lit("malformed current masking document: "),
+    malformed_docs = _shared(check_masking_documents(t.masking_docs).filter("current and not valid"))
+    malformed = (malformed_docs.select("project_name", F.concat(F.lit("malformed current masking document: "),
                                                   F.col("reason")).alias("reason")))
     withheld = _shared(_reasons(unknown, malformed))
 
@@ -189,16 +230,32 @@ def plan_masking(t: Tables) -> MaskingPlan:
     unmaskable = M.unmaskable_columns(to_attach, t.db_columns)
     missing = M.missing_policies(projects, t.attached_masks)
     passing = projects.join(withheld.select("project_name"), "project_name", "left_anti")
-    return MaskingPlan(plan, withheld, unmaskable, missing, config_rows, passing)
+    invalid = _finding(malformed_docs, "invalid_masking_document", F.col("doc_id").cast("string"))
+    column = F.concat_ws(".", "database_name", "schema_name", "model_name", "column_name")
+    # A malformed document says nothing reliable about grantees and columns.
+    findings = (_finding(unknown_grantees, "unknown_grantee", F.concat_ws(":", "grantee_type", "grantee"))
+                .unionByName(_finding(unmaskable, "unmaskable_column", column, False))
+                .join(malformed_docs.select("project_name"), "project_name", "left_anti")
+                .unionByName(invalid).unionByName(_finding(missing, "missing_policy", F.col("policy_name"), False)))
+    return MaskingPlan(plan, withheld, unmaskable, missing, config_rows, passing, findings)
 
 
 STEP_OF_PHASE = {"revoke": 1, "grant": 2, "detach": 3, "attach": 4}
 
 
-def plan_project(t: Tables, published: DataFrame | None = None) -> ProjectPlan:
+def run_report(t: Tables, *findings: DataFrame) -> DataFrame:
+    """Everything that a configure run has to report about the projects of the manifests, each finding once."""
+    found = findings[0]
+    for more in findings[1:]:
+        found = found.unionByName(more)
+    return found.distinct().join(t.manifest_nodes.select("project_name").distinct(), "project_name", "left_semi")
+
+
+def plan_project(t: Tables, published: DataFrame | None = None, versions: DataFrame | None = None) -> ProjectPlan:
     """Both halves for every project; a failing half withholds the whole project."""
-    access = plan_access(t, published)
-    masking = plan_masking(t)
+    nodes = governed_nodes(t)
+    access = plan_access(t, published, versions, nodes)
+    masking = plan_masking(t, nodes)
     withheld = (access.withheld.withColumn("half", F.lit("access"))
                 .unionByName(masking.withheld.withColumn("half", F.lit("masking"))))
     failing = withheld.select("project_name").distinct()

@@ -190,6 +190,14 @@ def latest_document(docs: DataFrame) -> DataFrame:
             .agg(F.max_by("doc_id", F.struct("submitted_at", "doc_id")).alias("doc_id")))
 
 
+def document_databases(access_docs: DataFrame) -> DataFrame:
+    """``project_name`` and ``database_name``: the databases that each project's newest access document names."""
+    current = latest_document(access_docs).select("doc_id")
+    databases = F.try_variant_get(F.try_parse_json("body"), "$.databases", "map<string,variant>")
+    return (access_docs.join(current, "doc_id", "left_semi")
+            .select("project_name", F.explode(F.map_keys(databases)).alias("database_name")).distinct())
+
+
 def current_valid_rules(access_docs: DataFrame) -> DataFrame:
     """Rules of each project's latest valid access document.
 

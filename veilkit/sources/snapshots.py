@@ -6,7 +6,8 @@ commit record (a one-row table written last) exists:
 
 ``<base>/rows/<version>/<attempt>``      the rows, in parallel
 ``<base>/projects/<version>/<attempt>``  every project the version covers
-``<base>/commits/<version>/<attempt>``   one row, written after both
+``<base>/<name>/<version>/<attempt>``    tables that belong to it, such as reports
+``<base>/commits/<version>/<attempt>``   one row, written after all others
 
 A stop at any point leaves at most an uncommitted attempt, which readers
 ignore; a restart with the same ``as_of`` writes a new attempt that
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +44,12 @@ def version_name(as_of: dt.datetime | str) -> str:
 
 
 def publish_snapshot(rows: DataFrame, projects: DataFrame, base: str,
-                     as_of: dt.datetime | str) -> DataFrame:
+                     as_of: dt.datetime | str, beside: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Write ``rows`` as the version ``as_of`` of every project in ``projects``.
 
+    Tables in ``beside`` are stored under their names and the same commit
+    record, so they exist exactly if the version does.
+
     ``rows`` must have ``project_name``; ``created_timestamp`` is set to
     ``as_of``. Returns exactly the rows of this committed attempt.
     """
@@ -59,6 +64,8 @@ def publish_snapshot(rows: DataFrame, projects: DataFrame, base: str,
     stamped.write.mode("errorifexists").parquet(rows_path)
     (projects.select("project_name").distinct().withColumn("created_timestamp", stamped_at)
      .write.mode("errorifexists").parquet(f"{base}/projects/{version}/{attempt}"))
+    for name, table in (beside or {}).items():
+        table.write.mode("errorifexists").parquet(f"{base}/{name}/{version}/{attempt}")
     commit = spark.createDataFrame(
         [(version, attempt, stamp)], "version string, attempt string, as_of timestamp_ntz")
     commit.coalesce(1).write.mode("errorifexists").parquet(f"{base}/commits/{version}/{attempt}")
@@ -76,6 +83,14 @@ def committed_versions(spark: SparkSession, base: str) -> DataFrame:
     return commits.distinct()
 
 
+def read_beside(spark: SparkSession, base: str, name: str, schema: StructType | str) -> DataFrame:
+    """The table ``name`` that was stored with the newest version, in its latest attempt."""
+    newest = committed_versions(spark, base).agg(F.max(F.struct("version", "attempt")).alias("at")).select("at.*").first()
+    if newest["version"] is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{name}/{newest['version']}/{newest['attempt']}")
+
+
 def read_versions(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every project, in its latest committed attempt.
 

@@ -29,6 +29,9 @@ SCHEMAS: dict[str, str] = {
         "project_name string, database_name string, schema_name string, model_name string, "
         "materialization string, identity_type string, identity_name string, "
         "grants array<string>, revokes array<string>, created_timestamp timestamp_ntz"),
+    "db_grants": (
+        "database_name string, schema_name string, table_name string, privilege string, "
+        "grantee string, grantee_type string"),
     "build_runs": (
         "run_row_id bigint, invocation_id string, project_name string, unique_id string, "
         "materialized string, full_refresh boolean, status string, finished_at timestamp_ntz"),
