@@ -171,3 +171,31 @@ def test_ledger_reads_few_runs_and_counts_replayed_batches_once(spark, scratch_d
     assert sorted(r[ledger.BATCH] for r in read.collect()) == sorted(list(range(7)) * 3)
     assert [ledger.last_note(spark, scratch_dir, n) for n in (7, 6, 4)] == ["note 6", "note 5", "note 3"]
     assert ledger.read_batches(spark, f"{scratch_dir}/none", "id bigint").count() == 0
+
+
+def test_records_are_masked_by_the_policy_of_their_time(spark, data_dir, scratch_dir):
+    records = read_table(spark, os.path.join(data_dir, "sf0.001"), "member_records").drop("last_login_at").limit(30).collect()
+    days = [dt.datetime(2026, 1, d % 9 + 1) for d in range(30)]
+    versions = [(dt.datetime(2026, 1, 7), ["email"]), (dt.datetime(2026, 1, 3), ["email", "account_no"])]
+    fields = [f.split(" ")[0] for f in SCHEMAS["member_records"].split(", ")]
+    rows = [tuple(None if f == "last_login_at" else day if f == "ingested_at" else r[f] for f in fields) for r, day in zip(records, days)]
+    known = []
+    # The second half holds rows of all days, so it also brings late ones.
+    for part, upto in ((rows[:15], 2), (rows[15:], 0)):
+        known.append(versions.pop())
+        if not versions:
+            part = part + part[:1]
+        elif upto:
+            part = [r for r in part if r[-1] < dt.datetime(2026, 1, 7)]
+        spark.createDataFrame(part, SCHEMAS["member_records"]).coalesce(1).write.parquet(f"{scratch_dir}/landing/chunk={len(known)}")
+        stream.start_mask_history_stream(
+            spark, f"{scratch_dir}/landing/*", f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+            lambda: spark.createDataFrame(known, "since timestamp_ntz, columns array<string>")).awaitTermination()
+    got = stream.read_masked(spark, f"{scratch_dir}/out").collect()
+    raw = {r[0]: r for r in rows}
+    assert len(got) == 16 + sum(r[-1] < dt.datetime(2026, 1, 7) for r in rows[:15])
+    for r in got:
+        email, number = raw[r.record_id][fields.index("email")], raw[r.record_id][fields.index("account_no")]
+        day = r.ingested_at.day
+        assert email is None or (r.email == email) == (day < 3)
+        assert number is None or (r.account_no == number) == (day < 3 or day >= 7)

@@ -30,7 +30,7 @@ from veilkit.operators.history import (
     version_digests,
 )
 from veilkit.operators.privileges import authorize
-from veilkit.operators.protect import mask_table, masked_view
+from veilkit.operators.protect import mask_by_time, mask_table, masked_view
 from veilkit.sources import ledger
 from veilkit.sources.tables import SCHEMAS
 
@@ -70,6 +70,35 @@ def start_mask_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return _trigger(writer, available_now, processing_time).start()
 
 
+def start_mask_history_stream(
+        spark: SparkSession, source: str, output: str, checkpoint: str, published: Callable[[], DataFrame],
+        families: Mapping[str, str] | None = None, available_now: bool = True,
+        processing_time: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Mask ``member_records`` rows by the policies in force when they arrived.
+
+    ``published`` returns the versions of the masking policy that exist now:
+    ``since`` (null: from the beginning) and ``columns``, all that are masked
+    from then on. It is asked before each micro-batch, so a version that is
+    published while the stream runs masks later rows without a restart. A row
+    follows its own ``ingested_at``, however late it is read. Read the output
+    with :func:`read_masked`.
+    """
+    records = read_stream(spark, source, "member_records", max_files_per_trigger)
+
+    def mask(batch: DataFrame, batch_id: int) -> None:
+        versions = [(r["since"], r["columns"]) for r in published().select("since", "columns").distinct().collect()]
+        rows = mask_by_time(batch, versions, "ingested_at", families) if versions else batch
+        ledger.write_batch(rows, output, batch_id)
+
+    writer = records.writeStream.foreachBatch(mask).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_masked(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that a masking stream over a history of policies has committed."""
+    return ledger.read_batches(spark, output, SCHEMAS["member_records"]).drop(ledger.BATCH)
+
+
 def masked_stream(stream: DataFrame, attachments: DataFrame, principal: str,
                   held_roles: DataFrame, families: Mapping[str, str] | None = None) -> DataFrame:
     """A streaming table as one principal sees it.
@@ -77,7 +106,8 @@ def masked_stream(stream: DataFrame, attachments: DataFrame, principal: str,
     The per-column decisions come from the (static) attachments and are
     fixed when the query starts; rows that arrive later, late ones
     included, are masked by the same projection. To follow policy changes,
-    restart the query from its checkpoint after publishing new attachments.
+    restart the query from its checkpoint after publishing new attachments,
+    or use :func:`start_mask_history_stream`.
     """
     return masked_view(stream, attachments, principal, held_roles, families)
 
