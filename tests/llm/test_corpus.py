@@ -214,6 +214,26 @@ def test_search_equals_sorting_all_products(spark):
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_pipeline_on_repeated_odd_and_missing_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    draw = random.Random(8)
+    texts = [" ".join(f"w{draw.randrange(900)}" for _ in range(40)) for _ in range(60)]
+    rows = [(i, t, "en", "ab"[i % 2], len(t)) for i, t in enumerate(texts)]
+    odd = [rows[3], (100, None, None, None, None), (101, "", "en", "a", 0), (102, texts[4], "en", "b", 1), (None, texts[5], "en", "a", 1)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([(i, 1, 0) for i in range(9)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, given in (("odd", rows + odd), ("none", [])):
+        docs = spark.createDataFrame(given, schema)
+        for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+            docs = stage(spark, docs, str(tmp_path))
+            assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        kept = sorted(r.doc_id for r in docs.collect())
+        assert kept == (sorted([*range(60), 3, 100]) if name == "odd" else [])
+        mixed = Counter(r.doc_id for r in corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).collect())
+        assert max(mixed.values(), default=0) <= 6 and mixed[3] % 2 == 0 and set(mixed) <= set(kept)
+
+
 def test_pipeline_encodes_what_the_stages_keep(spark, data_dir):
     import corpus_pipeline
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,6 +235,11 @@ def highest(net: Network, texts: pa.Array) -> np.ndarray:
     return out
 
 
+def _learned(docs: DataFrame, labels: DataFrame, train_texts: int) -> Broadcast[Network]:
+    sample = labelled_sample(docs, labels, "toxic", train_texts)
+    return docs.sparkSession.sparkContext.broadcast(train(sample["text"].combine_chunks(), sample["label"].to_numpy()))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS) -> DataFrame:
     """``doc_id`` and the ``score`` (0 to 1) of every text of ``docs``.
 
@@ -243,9 +249,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS)
     nothing. Null texts count as empty, and empty texts have a low score of
     their own. Other columns are ignored.
     """
-    sample = labelled_sample(docs, labels, "toxic", train_texts)
-    net = train(sample["text"].combine_chunks(), sample["label"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    shared = _learned(docs, labels, train_texts)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,6 +260,23 @@ def toxicity(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS)
     return docs.select("doc_id", F.lower("text")).mapInArrow(scores, f"doc_id {id_type}, score double")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, cut: float = 0.5, train_texts: int = TRAIN_TEXTS) -> DataFrame:
+    """The rows of ``docs`` whose texts score below ``cut``, with all their columns.
+
+    Scores are those of :func:`toxicity`. Rows are kept or dropped as they are
+    scored, so no text is shuffled to be matched with its score. Repeated rows
+    and rows without an id are treated like any other.
+    """
+    shared = _learned(docs, labels, train_texts)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = _squash(highest(shared.value, batch.column(0)))
+            yield pa.RecordBatch.from_arrays(batch.columns[1:], names=batch.schema.names[1:]).filter(pa.array(score < cut))
+
+    return docs.select(F.lower("text").alias("_small"), "*").mapInArrow(clean, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, and whether its label was kept from learning."""
     return toxicity(read(spark, folder, "documents"), read(spark, folder, "labels")).select(
