@@ -1,7 +1,8 @@
 """From raw documents to token ids: clean, deduplicate, mix, encode.
 
 Each stage takes ``(spark, docs, folder)`` and works on all that the one
-before it kept. All but the last return the columns of ``documents``.
+before it kept. All but the last return the columns of ``documents``. Null
+texts count as empty; rows repeated whole stay repeated.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from veilkit.llm.common import read, written
 from veilkit.llm.exact_duplicates import exact_duplicates
 from veilkit.llm.mixing import mix_sources
 from veilkit.llm.near_duplicates import near_duplicates
-from veilkit.llm.toxicity import toxicity
+from veilkit.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
-    scores = toxicity(docs, read(spark, folder, "labels"))
-    return docs.join(scores.filter("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that the toxicity model doesn't reject.
+
+    Rows without an id go too, as later stages couldn't tell them apart.
+    """
+    return without_toxic(docs.filter("doc_id is not null"), read(spark, folder, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +41,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the mix takes, each as often as it takes it."""
+    """The documents that the mix takes, each as often as it takes it; rows that share an id are taken alike."""
     chosen, _, _ = mix_sources(docs.select("doc_id", "text", F.array("source").alias("sources")))
-    copies = chosen.filter("taken > 0").select("doc_id", F.explode(
+    copies = chosen.filter("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"), F.max("size").alias("size")).select("doc_id", F.explode(
         F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))).alias("copy"))
     return docs.join(copies, "doc_id").select(*docs.columns)
 
