@@ -218,10 +218,14 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> Network:
     return net
 
 
+#: Bytes of text that are scored at once: each takes some 60 bytes of a worker's memory meanwhile.
+SCORED_BYTES = 1 << 20
+
+
 def highest(net: Network, texts: pa.Array) -> np.ndarray:
     """The highest score of each text's windows, before the logistic function."""
     out = np.zeros(len(texts))
-    for row, data, offsets in text_slices(texts):
+    for row, data, offsets in text_slices(texts, SCORED_BYTES):
         number, text, inputs, firsts = word_inputs(data, offsets)
         owner, start, size = windows(text, len(offsets) - 1)
         ready, best = net.ready(net.vectors(inputs, firsts)), np.full(len(offsets) - 1, -np.inf)
