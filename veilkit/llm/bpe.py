@@ -22,7 +22,7 @@ SPLIT = regex.compile(r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\
 ASCII_SPLIT = re.compile(r""" ?[A-Za-z]++|'(?:s|t|re|ve|m|ll|d)| ?[0-9]++| ?[^\t-\r A-Za-z0-9]++|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_BYTES, SHORT_BYTES = 6, 16
-KEPT_PIECES = 500_000
+KEPT_PIECES = 1 << 17
 
 
 class Vocabulary:
@@ -33,8 +33,8 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         # Short runs and neighbours recur in nearly all words.
-        self.short = lru_cache(maxsize=1 << 18)(self.merge)
-        self.pair = lru_cache(maxsize=1 << 18)(self._pair)
+        self.short = lru_cache(maxsize=1 << 16)(self.merge)
+        self.pair = lru_cache(maxsize=1 << 16)(self._pair)
 
     def merge(self, data: bytes) -> list[int]:
         """Encode directly: merge the pairs of lowest rank until none is left."""
