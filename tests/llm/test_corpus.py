@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from veilkit.llm import exact_duplicates, lines, mixing, near_duplicates, vector_search
@@ -148,6 +149,20 @@ def test_repeated_lines_equal_brute_force(spark, edits):
         (i, n): not line.strip() or first[label[line]] == (i, n) for i, n, line in flat}
 
 
+def test_only_segments_of_several_lines_are_kept_however_rows_are_batched():
+    draw = random.Random(4)
+    for _ in range(300):
+        rows = sorted({(draw.randint(0, 12), draw.randint(0, 4), -draw.choice([0, 2])) for _ in range(draw.randint(0, 40))})
+        names = ["segment", "line", "room"]
+        table = pa.table([pa.array([row[i] for row in rows], pa.int64()) for i in range(3)], names)
+        found = lines._shared(iter(table.to_batches(max_chunksize=draw.randint(1, 9))))
+        held = {}
+        for segment, line, room in rows:
+            held.setdefault((segment, line), room)
+        assert [tuple(row.values()) for batch in found for row in batch.to_pylist()] == [
+            (*key, room) for key, room in held.items() if any(s == key[0] and n != key[1] for s, n in held)]
+
+
 def test_lines_that_differ_in_one_word_repeat(spark):
     texts = ["the committee will meet on Wednesday", "the committee will meet on Sunday", "the committee will meet  on",
              "the whole committee will meet on Sunday", "a committee may meet again on Friday", "meet on Wednesday evening", "meet on Wednesday"]

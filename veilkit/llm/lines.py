@@ -28,73 +28,105 @@ def changes(n_words: np.ndarray) -> np.ndarray:
     return np.where(n_words < LEAST_WORDS, 0, np.minimum(1 + n_words // WORDS_A_CHANGE, MOST_CHANGES))
 
 
-def _line_keys(edits: int, least: int):
-    """Per line: its hash, and what finds lines like it by characters and by words."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Lines:
+    """The lines of some texts: where each starts, its size and hash, and the text that it is in."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        self.points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        offsets = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+        breaks = np.flatnonzero(self.points == 10)
+        # An empty text has one line; a break that ends a text opens an empty line in it.
+        starts = np.concatenate([offsets[:-1], breaks + 1])
+        text = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
+        order = np.lexsort((starts, text))
+        self.starts, self.text = starts[order], text[order]
+        first = np.searchsorted(self.text, np.arange(len(offsets) - 1))
+        ends = np.append(self.starts[1:] - 1, len(self.points))
+        ends[np.append(first[1:], len(starts)) - 1] = offsets[1:]
+        self.number = np.arange(len(starts)) - first[self.text]
+        self.size = ends - self.starts
+        self.run = Runs(self.points)
+        self.line = (self.run(self.starts, ends) + self.size.astype(np.uint64)).view(np.int64)
+        self.word_starts, self.word_ends, owner = words(
+            np.minimum(self.points, len(_BETWEEN) - 1), np.append(self.starts, len(self.points)), _BETWEEN)
+        self.n_words = np.bincount(owner, minlength=len(starts))
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line of every text, by its hash."""
+    for batch in batches:
+        for row, data, offsets in text_slices(batch.column(1)):
+            found = _Lines(data, offsets)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(row, len(offsets) - 1).take(pa.array(found.text)),
+                 pa.array(found.number.astype(np.int32)), pa.array(found.line), pa.array(found.n_words == 0)],
+                ["doc_id", "line_no", "line", "blank"])
+
+
+def _segments(edits: int, least: int):
+    """The segments by which lines of ``least`` characters or more find each other, once for equal lines of a slice."""
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
-                points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-                before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                yield _keys(batch.column(0).slice(row, len(offsets) - 1), points, before[offsets], edits, least)
-    return keys
-
-
-def _keys(ids: pa.Array, points: np.ndarray, offsets: np.ndarray, edits: int, least: int) -> pa.RecordBatch:
-    breaks = np.flatnonzero(points == 10)
-    # An empty text has one line; a break that ends a text opens an empty line in it.
-    starts = np.concatenate([offsets[:-1], breaks + 1])
-    text = np.concatenate([np.arange(len(ids)), np.searchsorted(offsets, breaks, "right") - 1])
-    order = np.lexsort((starts, text))
-    starts, text = starts[order], text[order]
-    first = np.searchsorted(text, np.arange(len(ids)))
-    ends = np.append(starts[1:] - 1, len(points))
-    last = np.append(first[1:], len(starts)) - 1
-    ends[last] = offsets[1:]
-    run = Runs(points)
-    size = ends - starts
-    word_starts, word_ends, owner = words(np.minimum(points, len(_BETWEEN) - 1), np.append(starts, len(points)), _BETWEEN)
-    word = run(word_starts, word_ends)
-    n_words = np.bincount(owner, minlength=len(starts))
-    long = np.flatnonzero(size >= least)
-    of_words = np.cumsum(n_words) - n_words
-    return pa.RecordBatch.from_arrays(
-        [ids.take(pa.array(text)), pa.array((np.arange(len(text)) - first[text]).astype(np.int32)),
-         pa.array((run(starts, ends) + size.astype(np.uint64)).view(np.int64)), pa.array(n_words == 0),
-         _unit(points, run, starts, size, long, lambda n: np.full(len(n), edits), edits),
-         _unit(word, Runs(word), of_words, n_words, long, changes, MOST_CHANGES)],
-        ["doc_id", "line_no", "line", "blank", "by_chars", "by_words"])
-
-
-def _unit(values: np.ndarray, run: Runs, starts: np.ndarray, size: np.ndarray, long: np.ndarray, allowed, most: int) -> pa.StructArray:
-    """Per line, hashes of its ``own`` segments, and ``probes`` for those of other lines.
+            for _, data, offsets in text_slices(batch.column(0)):
+                found = _Lines(data, offsets)
+                chosen = np.unique(found.line, return_index=True)[1]
+                chosen = chosen[found.size[chosen] >= least]
+                word = found.run(found.word_starts, found.word_ends)
+                yield from _cut(found.line, found.points, found.run, found.starts, found.size, chosen,
+                                lambda n: np.full(len(n), edits), edits)
+                yield from _cut(found.line, word, Runs(word), np.cumsum(found.n_words) - found.n_words, found.n_words,
+                                chosen, changes, MOST_CHANGES)
+    return segments
+
+
+def _cut(names: np.ndarray, values: np.ndarray, run: Runs, starts: np.ndarray, size: np.ndarray, chosen: np.ndarray,
+         allowed, most: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of the ``chosen`` lines' own segments, and of those that they may share with shorter lines.
 
     ``allowed`` gives the edits by the size of the shorter line, which is cut
     into one segment more. Of the segments that stay whole, one has moved no
     further than the edits to its left, and those to its right, let it.
-    Of 64 kinds of values, ``odd`` marks those that a line holds an odd number of times.
+    Of 31 kinds of values, ``odd`` marks those that a line holds an odd number of
+    times; two lines may differ in ``room`` of them. Segments of others have no room.
     """
-    before = np.zeros(len(values) + 1, np.uint64)
-    np.bitwise_xor.accumulate(np.uint64(1) << (values & 63).astype(np.uint64), out=before[1:])
-    odd = pa.array((before[starts] ^ before[starts + size]).view(np.int64))
-    own, probes = [], []
+    before = np.zeros(len(values) + 1, np.uint32)
+    np.bitwise_xor.accumulate(np.uint32(1) << (values % 31).astype(np.uint32), out=before[1:])
+    odd = (before[starts] ^ before[starts + size]).view(np.int32)
     for shorter in range(most + 1):
-        room = np.where(size[long] > shorter, allowed(size[long] - shorter), 0)
+        room = np.where(size[chosen] > shorter, allowed(size[chosen] - shorter), 0)
         for edits in range(max(1, shorter), most + 1):
-            line = long[room == edits]
+            line = chosen[room == edits]
             target = size[line] - shorter  # the size of the lines that a probe looks for
             for i in range(edits + 1):
                 left, right = target * i // (edits + 1), target * (i + 1) // (edits + 1)
                 for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
                     at = starts[line] + shift
                     key = mix(run(at + left, at + right) + target.astype(np.uint64) * SALTS[1] ^ SALTS[2 + i])
-                    (probes if shorter or shift else own).append((line, key))
+                    own = not (shorter or shift)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), pa.array(names[line]), pa.array(odd[line]),
+                         pa.array(np.full(len(line), 2 * edits if own else 0, np.int8))], ["segment", "line", "odd", "room"])
 
-    def lists(found: list) -> pa.Array:
-        line, key = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(line, minlength=len(starts)))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(key[np.argsort(line, kind="stable")].view(np.int64)))
 
-    return pa.StructArray.from_arrays([odd, lists(own), lists(probes)], ["odd", "own", "probes"])
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by segment, line and room (most first), those whose segment another line has too; a line once.
+
+    Each row is judged by the rows beside it, so one row is held back between batches.
+    """
+    held, joined = None, False  # the last row so far, and whether an earlier line has its segment
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()
+        if not rows:
+            continue
+        segment, line = (rows[0].column(name).to_numpy() for name in ("segment", "line"))
+        same = segment[1:] == segment[:-1]
+        kept = np.flatnonzero(np.append(True, ~same | (line[1:] != line[:-1])))
+        same = segment[kept][1:] == segment[kept][:-1]
+        earlier = np.append(joined, same)
+        yield rows[0].take(pa.array(kept[:-1][earlier[:-1] | same]))
+        held, joined = rows[0].take(pa.array(kept[-1:])), bool(earlier[-1])
+    if held is not None and joined:
+        yield held
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -146,23 +178,21 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
 
     A line is cut into one segment more than edits are allowed, once by
     characters and once by words; a line within that distance holds one of them
-    unchanged, hardly shifted. So lines that share a segment's hash, place and
-    length are compared, after a test that the parities of their character or
-    word counts allow it; equal lines count once. Null texts are empty lines;
+    unchanged, hardly shifted. Segments that only one line has are dropped first.
+    Lines that share a segment's hash, place and length are then compared, after
+    a test that the parities of their character or word counts allow it; equal
+    lines count once. Null texts are empty lines;
     rows without a ``doc_id`` are left out.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
-    unit = "struct<odd:bigint,own:array<bigint>,probes:array<bigint>>"
-    lines = written(docs.mapInArrow(
-        _line_keys(edits, least), f"doc_id {id_type}, line_no int, line bigint, blank boolean, by_chars {unit}, by_words {unit}"), "lines")
-    units = lines.select("line", "by_chars", "by_words").dropDuplicates(["line"]).select(
-        "line", F.explode(F.array("by_chars", "by_words")).alias("unit")).select("line", "unit.*")
-    own = units.select("line", "odd", (2 * F.size("own") - 2).alias("room"), F.explode("own").alias("segment"))
-    probes = units.select("line", "odd", F.explode(F.concat("own", "probes")).alias("segment"))
+    lines = written(docs.mapInArrow(_places, f"doc_id {id_type}, line_no int, line bigint, blank boolean"), "lines")
+    segments = docs.select("text").mapInArrow(_segments(edits, least), "segment bigint, line bigint, odd int, room tinyint")
+    shared = written(segments.repartition("segment").sortWithinPartitions("segment", "line", F.desc("room")).mapInArrow(
+        _shared, segments.schema), "segments")
     near = (F.col("l.segment") == F.col("r.segment")) & (F.col("l.line") != F.col("r.line")) & (
         F.bit_count(F.col("l.odd").bitwiseXOR(F.col("r.odd"))) <= F.col("l.room"))
-    pairs = written(own.alias("l").join(probes.alias("r"), near).select(
+    pairs = written(shared.filter("room > 0").alias("l").join(shared.alias("r"), near).select(
         F.least("l.line", "r.line").alias("a"), F.greatest("l.line", "r.line").alias("b")).distinct(), "pairs")
     needed = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi").groupBy(
         "line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
