@@ -47,9 +47,7 @@ class _Lines:
         self.size = ends - self.starts
         self.run = Runs(self.points)
         self.line = (self.run(self.starts, ends) + self.size.astype(np.uint64)).view(np.int64)
-        self.word_starts, self.word_ends, owner = words(
-            np.minimum(self.points, len(_BETWEEN) - 1), np.append(self.starts, len(self.points)), _BETWEEN)
-        self.n_words = np.bincount(owner, minlength=len(starts))
+        self.kinds = np.minimum(self.points, len(_BETWEEN) - 1)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,9 +55,11 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_slices(batch.column(1)):
             found = _Lines(data, offsets)
+            seen = np.concatenate([[0], np.cumsum(~_BETWEEN[found.kinds])])
+            blank = seen[found.starts] == seen[found.starts + found.size]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(offsets) - 1).take(pa.array(found.text)),
-                 pa.array(found.number.astype(np.int32)), pa.array(found.line), pa.array(found.n_words == 0)],
+                 pa.array(found.number.astype(np.int32)), pa.array(found.line), pa.array(blank)],
                 ["doc_id", "line_no", "line", "blank"])
 
 
@@ -71,11 +71,12 @@ def _segments(edits: int, least: int):
                 found = _Lines(data, offsets)
                 chosen = np.unique(found.line, return_index=True)[1]
                 chosen = chosen[found.size[chosen] >= least]
-                word = found.run(found.word_starts, found.word_ends)
+                starts, ends, owner = words(found.kinds, np.append(found.starts, len(found.points)), _BETWEEN)
+                word, n_words = found.run(starts, ends), np.bincount(owner, minlength=len(found.line))
                 yield from _cut(found.line, found.points, found.run, found.starts, found.size, chosen,
                                 lambda n: np.full(len(n), edits), edits)
-                yield from _cut(found.line, word, Runs(word), np.cumsum(found.n_words) - found.n_words, found.n_words,
-                                chosen, changes, MOST_CHANGES)
+                yield from _cut(found.line, word, Runs(word), np.cumsum(n_words) - n_words, n_words, chosen,
+                                changes, MOST_CHANGES)
     return segments
 
 
@@ -129,6 +130,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def _common(one: int, other: int, equal) -> int:
+    """The most characters for which ``equal`` holds, found by halving; it holds for all fewer ones."""
+    low, high = 0, min(one, other)
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if equal(middle) else (low, middle - 1)
+    return low
+
+
 def within(a: str, b: str, edits: int) -> bool:
     """Whether the edit distance is at most ``edits``.
 
@@ -137,6 +147,13 @@ def within(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    # What both begin or end with needs no edits.
+    start = _common(len(a), len(b), lambda n: a[:n] == b[:n])
+    a, b = a[start:], b[start:]
+    end = _common(len(a), len(b), lambda n: a[len(a) - n:] == b[len(b) - n:])
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    if not a or not b:
+        return True
     band = (1 << 2 * edits + 1) - 1
     padded = "\0" * edits + b + "\0" * (edits + 1)
     rows = [sum(1 << edits + i for i in range(e + 1)) for e in range(edits + 1)]
