@@ -64,19 +64,21 @@ SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 SALTS = mix(np.arange(11, 19, dtype=np.uint64)) | np.uint64(1)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(bits: int) -> np.ndarray:
     """The powers of an odd number and of its inverse modulo 2**64, 2**bits of each."""
     factors = np.repeat(np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64), 1 << bits, axis=1)
     factors[:, 0] = 1
-    return np.cumprod(factors, axis=1)
+    return np.cumprod(factors, axis=1, out=factors)
 
 
 class Runs:
     """Hashes of any runs of a sequence, each by one subtraction of prefix sums."""
 
     def __init__(self, values: np.ndarray) -> None:
-        self.up, self.down = _powers(max(22, len(values).bit_length()))
+        # Two sizes serve nearly all slices; each power takes 16 bytes of a worker's memory.
+        bits = len(values).bit_length()
+        self.up, self.down = _powers(20 if bits <= 20 else max(22, bits))
         self.total = np.zeros(len(values) + 1, np.uint64)
         known = _VALUES[values] if values.dtype == np.uint8 else mix(values + np.uint64(1))
         np.cumsum(known * self.up[:len(values)], out=self.total[1:])

@@ -30,6 +30,8 @@ SKETCH_BITS = 24
 BLOCK, ITEMS = 1024, 1024
 #: Bags of similarity 0.8 share fewer of those items once in three million pairs.
 SHARED_ITEMS = SIMILARITY * ITEMS - 5 * (SIMILARITY * (1 - SIMILARITY) * ITEMS) ** 0.5
+#: Bytes of text that are cut into shingles at once: each takes some 60 bytes of a worker's memory meanwhile.
+SHINGLED_BYTES = 1 << 20
 #: Items are counted in slices of this many, which bounds a worker's memory.
 SLICE_ITEMS = 8192
 
@@ -98,7 +100,7 @@ def signatures(text: np.ndarray, hashes: np.ndarray, count: np.ndarray, texts: i
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id``, two hashes that name the bag, its size, a hash for each band, and a sketch."""
     for batch in batches:
-        for row, data, offsets in text_slices(batch.column(1)):
+        for row, data, offsets in text_slices(batch.column(1), SHINGLED_BYTES):
             n = len(offsets) - 1
             text, hashes, count = shingles(data, offsets)
             bands, parts = np.zeros((n, BANDS), np.uint64), signatures(text, hashes, count, n).view(np.uint64)
@@ -122,7 +124,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``doc_id`` and its bag as a set: the second copy of a shingle is another element."""
     for batch in batches:
-        for row, data, offsets in text_slices(batch.column(1)):
+        for row, data, offsets in text_slices(batch.column(1), SHINGLED_BYTES):
             n = len(offsets) - 1
             text, hashes, count = shingles(data, offsets)
             copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
