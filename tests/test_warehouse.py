@@ -120,6 +120,28 @@ def test_drafted_documents_give_everyone_their_level_again(spark, data_dir, scra
     assert left == set(levels) - set(got)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_drafted_masking_documents_keep_all_masks(spark, data_dir, scratch_dir, folder):
+    root = os.path.join(data_dir, folder)
+    rules = jobs.draft_masking_docs(spark, root, publish_to=scratch_dir)
+    stored = os.path.join(scratch_dir, os.listdir(scratch_dir)[0])
+    t = Tables(spark, root)
+    docs = spark.createDataFrame([(i, r.project_name, dt.datetime(2026, 1, 1), r.body) for i, r in enumerate(
+        spark.read.parquet(f"{stored}/documents").collect())], SCHEMAS["masking_docs"])
+    docs.write.parquet(f"{scratch_dir}/in/masking_docs.parquet")
+    for table in ("manifest_nodes", "db_objects", "attached_masks"):
+        os.symlink(os.path.join(root, f"{table}.parquet"), f"{scratch_dir}/in/{table}.parquet")
+    drafted = f"{scratch_dir}/in"
+    key = ["project_name", "model_name", "column_name"]
+    assert rules.count() == jobs.masked_columns(spark, drafted).select(*key).distinct().count() > 0
+    assert jobs.validate_masking_docs(spark, drafted).filter("not valid").count() == 0
+    assert jobs.policies_to_attach(spark, drafted).count() == 0
+    assert jobs.policies_to_detach(spark, drafted).join(rules, key, "left_semi").count() == 0
+    left_out = spark.read.parquet(f"{stored}/left_out")
+    kept = jobs.current_attachments(spark, drafted).distinct().exceptAll(left_out)
+    assert kept.join(rules, key, "left_anti").count() == 0
+
+
 def test_a_skipped_document_changes_nothing_in_a_replay(spark, scratch_dir):
     read, write = ({"models": {"x": {"+access_level": level}}} for level in ("read", "write"))
     bodies = [document(ann=read), document(ann=write, nobody=write), '{"databases": {"db": {"users": {"ann": {"m": 1}}}}}',

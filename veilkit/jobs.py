@@ -508,6 +508,22 @@ def draft_access_docs(spark: SparkSession, root: str, publish_to: str | None = N
     return rules
 
 
+def draft_masking_docs(spark: SparkSession, root: str, publish_to: str | None = None) -> DataFrame:
+    """Masking rules that keep the masks attached now; stored as documents, with the attachments that they leave out."""
+    t = Tables(spark, root)
+    nodes = C.eligible_nodes(t.manifest_nodes)
+    attached = C.current_attachments(t.attached_masks, nodes)
+    base = (publish_to or _publish_folder(spark, "masking_drafts", root)).rstrip("/")
+    folder = f"{base}/{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    rules = M.draft_rules(attached, nodes, C.catalog_objects(t.db_objects))
+    rules.write.parquet(f"{folder}/rules")
+    rules = spark.read.schema(rules.schema).parquet(f"{folder}/rules")
+    M.draft_documents(rules).write.parquet(f"{folder}/documents")
+    (attached.join(rules, ["project_name", "model_name", "column_name"], "left_anti").select(*attached.columns).distinct()
+     .write.parquet(f"{folder}/left_out"))
+    return rules
+
+
 def _configure(spark: SparkSession, root: str, publish_to: str | None, as_of: dt.datetime | str | None,
                published_in: str | None) -> CF.ProjectPlan:
     """Plan both halves, then publish the projects that pass, with one report of all."""

@@ -329,3 +329,37 @@ def policy_family_mismatch(current: DataFrame, db_columns: DataFrame) -> DataFra
             .filter(F.col("expected_policy").isNull()
                     | (F.col("policy_name") != F.col("expected_policy")))
             .select(*ATTACH_KEY, "policy_name", "expected_policy").distinct())
+
+
+def draft_rules(attachments: DataFrame, nodes: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per masked column, who reads it in clear now: the rules that keep every mask as it is.
+
+    Documents name models without their schema, so models that share a name
+    within a project get no rules, nor do those missing in the warehouse.
+    Columns that no mask hides from everyone stay out, as naming them would mask them.
+    """
+    single = nodes.groupBy("project_name", "model_name").agg(F.count("*").alias("n")).filter("n = 1").drop("n")
+    table = ["project_name", "database_name", "schema_name", "model_name"]
+    tables = (existing_with_expected_kind(nodes, objects).select(*table)
+              .join(single, ["project_name", "model_name"], "left_semi"))
+
+    def grantees(kind: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("grantee_type") == kind, F.col("grantee"))))
+
+    return (attachments.filter("column_name is not null").join(tables, table, "left_semi")
+            .groupBy("project_name", "model_name", "column_name")
+            .agg(F.max(F.col("grantee_type") == "public").alias("masked"),
+                 grantees("user").alias("users_with_access"), grantees("role").alias("roles_with_access"))
+            .filter("masked").drop("masked"))
+
+
+def draft_documents(rules: DataFrame) -> DataFrame:
+    """``project_name`` and ``body``: the rules of each project as one masking document."""
+    access = F.struct("users_with_access", "roles_with_access")
+    models = rules.groupBy("project_name", "model_name").agg(F.sort_array(F.collect_list(
+        F.struct("column_name", access.alias("access")))).alias("columns"))
+    columns = F.transform("columns", lambda c: F.create_map(c.column_name, c.access))
+    entries = models.select("project_name", "model_name", columns.alias("columns")).select(
+        "project_name", F.to_json(F.create_map("model_name", F.struct("columns"))).alias("entry"))
+    return entries.groupBy("project_name").agg(F.concat(
+        F.lit('{"configuration":['), F.array_join(F.array_sort(F.collect_list("entry")), ","), F.lit("]}")).alias("body"))
