@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilkit.llm.common import read, written
 
 SCALE = 1024
 #: Vectors in one block of the index, and queries that visit a block together.
-BLOCK_ROWS, BLOCK_QUERIES = 1 << 16, 128
+BLOCK_ROWS, BLOCK_QUERIES = 1 << 16, 512
 
 
 def _slices(values: np.ndarray) -> np.ndarray:
@@ -102,10 +103,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the best ``k`` vectors for each query.
 
     Both inputs have ``vec_id`` and ``embedding``. Components are floored
-    after scaling by 1024, and the score is the integer inner product. Blocks
-    of the index meet blocks of queries in a join on the block's number; each
-    block gives its own best, and the best of those remain. A query never
-    finds its own id.
+    after scaling by 1024, and the score is the integer inner product. Every
+    block of the index meets every block of queries as a group of its own, so
+    a worker holds one pair of blocks at a time, however many there are; each
+    pair gives its own best, and the best of those remain. A query never finds
+    its own id.
 
     Vectors that are null or hold null or non-finite components take no part,
     nor do rows without an id or components beyond two million (their products
@@ -118,32 +120,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return df.filter("vec_id is not null and embedding is not null").filter(fine).select(
             F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v"))
 
-    def blocks(df: DataFrame, rows: int, prefix: str) -> DataFrame:
+    def blocks(df: DataFrame, rows: int) -> tuple[Column, int]:
         n = 1 + df.count() // rows
-        return df.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(f"{prefix}_block")).agg(
-            F.collect_list("vec_id").alias(f"{prefix}_ids"), F.flatten(F.collect_list("v")).alias(prefix),
-            F.collect_list(F.size("v")).alias(f"{prefix}_sizes")), n
-
-    index, n = blocks(written(ints(vectors), "vectors"), BLOCK_ROWS, "v")
-    asked, _ = blocks(written(ints(queries), "queries"), BLOCK_QUERIES, "q")
-    visits = asked.withColumn("v_block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>")))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def matrix(flat, sizes, width):
-            sizes = np.asarray(sizes)
-            out = np.zeros((len(sizes), width), np.int64)
-            out[np.arange(width) < sizes[:, None]] = flat
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)), n
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
+
+    index, asked = written(ints(vectors), "vectors"), written(ints(queries), "queries")
+    (v_block, v_count), (q_block, q_count) = blocks(index, BLOCK_ROWS), blocks(asked, BLOCK_QUERIES)
+    pair = ["v_block", "q_block"]
+
+    def search(block: pa.Table, visitors: pa.Table) -> pa.Table:
+        width = max([1, *(pc.max(pc.list_value_length(t["v"])).as_py() or 0 for t in (block, visitors))])
+
+        def matrix(table: pa.Table) -> np.ndarray:
+            lists = table["v"].combine_chunks()
+            out = np.zeros((len(lists), width), np.int64)
+            out[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = lists.flatten().to_numpy()
             return out
 
-        for batch in batches:
-            for row in batch.itertuples():
-                width = max(max(row.v_sizes), max(row.q_sizes), 1)
-                found = top_k(matrix(row.v, row.v_sizes, width), np.asarray(row.v_ids),
-                              matrix(row.q, row.q_sizes, width), np.asarray(row.q_ids), k)
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+        found = []
+        if block.num_rows and visitors.num_rows:
+            found = list(top_k(matrix(block), block["vec_id"].to_numpy(), matrix(visitors), visitors["vec_id"].to_numpy(), k))
+        columns = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
 
-    found = index.join(visits, "v_block").drop("v_block", "q_block").mapInPandas(
-        search, "query_id bigint, vec_id bigint, score bigint")
+    found = (index.select("*", v_block.alias("v_block"), every(q_count).alias("q_block")).groupBy(*pair)
+             .cogroup(asked.select("*", every(v_count).alias("v_block"), q_block.alias("q_block")).groupBy(*pair))
+             .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
