@@ -177,6 +177,26 @@ def test_clear_readers_with_both_reasons(spark):
         ("masked", "bob", "unmasked"), ("masked", "cat", "unmasked")]
 
 
+
+def test_readers_dealt_by_table_are_not_moved_again(spark, capsys):
+    table = "'db' database_name, 's' schema_name, 't' table_name"
+    columns = spark.range(1).selectExpr("'p' project_name", table.split(", ")[0], "'s' schema_name", "'t' model_name", "'c' column_name",
+                                        "array('ann') users_with_access", "array('crew') roles_with_access")
+    attachments = spark.range(1).selectExpr(*table.split(", "), "'c' column_name", "'dan' grantee", "'user' grantee_type", "'mask' policy_name", "1 priority")
+    readers = spark.range(1000).selectExpr("concat('reader', id) user_name", "'db' database_name", "'s' schema_name", "concat('t', id) table_name")
+    closure = spark.createDataFrame([("cat", "user", "crew", "role", 1)], f"{SCHEMAS['role_members']}, depth int")
+    dealt = readers.repartition(5, "database_name", "schema_name", "table_name")
+    capsys.readouterr()
+    protect.unintended_clear_readers(columns, attachments, dealt, closure).explain()
+    lines = capsys.readouterr().out.splitlines()
+    source = next(i for i, line in enumerate(lines) if "concat(reader" in line)
+    depth = len(lines[source]) - len(lines[source].lstrip(" :"))
+    above = []
+    for line in reversed(lines[:source]):
+        if (own := len(line) - len(line.lstrip(" :"))) < depth:
+            above, depth = [*above, line], own
+    assert sum("Exchange" in line and "Broadcast" not in line for line in above) == 1
+
 def test_an_emptied_project_is_planned_once_and_reports_are_stored(spark, scratch_dir):
     grants, revokes = ['GRANT SELECT ON s.a TO "ann";'], ['REVOKE SELECT ON s.a FROM "ann";']
     root = written(
