@@ -44,7 +44,9 @@ def test_users_take_the_place_of_grantees_after_the_last_exchange(spark, granted
     held = P.effective_user_privileges(granted, grantees)
     assert {(r.user_name, r.table_name, tuple(r.privileges), r.via_roles) for r in held.collect()} == {
         ("ann", "t", ("INSERT", "SELECT"), False), ("bob", "t", ("SELECT",), True), ("bob", "u", ("ALL",), True)}
-    for df in (held,):
+    unused = P.unused_privileges(granted, grantees, log)
+    assert {(r.user_name, r.table_name, r.privilege) for r in unused.collect()} == {("ann", "t", "INSERT"), ("bob", "t", "SELECT")}
+    for df in (held, unused):
         lines = plan(df, capsys)
         join = next(i for i, line in enumerate(lines) if "Join" in line)
         assert not any("Exchange" in line for line in lines[:join])
