@@ -50,3 +50,11 @@ def test_users_take_the_place_of_grantees_after_the_last_exchange(spark, granted
         lines = plan(df, capsys)
         join = next(i for i, line in enumerate(lines) if "Join" in line)
         assert not any("Exchange" in line for line in lines[:join])
+
+
+def test_requests_are_read_once_and_never_paired_with_memberships(granted, closure, log, capsys):
+    for decided, allowed in ((P.authorize(log, granted, closure), {1, 2}),):
+        assert sum("FileScan" in line for line in plan(decided, capsys)) == 1
+        rows = decided.collect()
+        assert sorted(r.request_id for r in rows) == [1, 2, 3, 4]
+        assert {r.request_id for r in rows if r.allowed} == allowed

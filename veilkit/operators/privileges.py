@@ -129,47 +129,6 @@ def _table_grants(privileges: DataFrame) -> tuple[DataFrame, int]:
     return granted, granted.count()
 
 
-def _grantees_of(users: DataFrame, closure: DataFrame) -> DataFrame:
-    """``(user_name, grantee_type, grantee_name, direct)``: the user and all it holds."""
-    self_rows = users.select("user_name", F.lit("user").alias("grantee_type"),
-                             F.col("user_name").alias("grantee_name"), F.lit(True).alias("direct"))
-    held = (user_holdings(closure).join(users, "user_name", "left_semi")
-            .select("user_name", F.col("holder_type").alias("grantee_type"),
-                    F.col("holder_name").alias("grantee_name"), F.lit(False).alias("direct")))
-    return self_rows.unionByName(held)
-
-
-def request_privileges(pairs: DataFrame, privileges: DataFrame, closure: DataFrame) -> DataFrame:
-    """Privileges usable per ``(user, table)`` pair.
-
-    ``pairs`` holds distinct ``(user_name, database_name, schema_name,
-    table_name)``. Each pair is expanded to the grantees its user holds
-    (itself plus every role and group in the closure) and joined to table
-    privileges and to schema usage; a table privilege counts only when
-    usage on the schema is held too. Work grows with the distinct pairs,
-    never with users x tables.
-    """
-    held = user_holdings(closure).select(
-        "user_name", F.col("holder_type").alias("grantee_type"),
-        F.col("holder_name").alias("grantee_name"))
-    pair_grantees = (pairs.select("user_name", *TABLE_KEY, F.lit("user").alias("grantee_type"),
-                                  F.col("user_name").alias("grantee_name"))
-                     .unionByName(pairs.join(held, "user_name")))
-    table_privs = (privileges.filter(F.col("table_name").isNotNull())
-                   .select(*TABLE_KEY, "grantee_type", "grantee_name", "privilege"))
-    usage = (privileges.filter(F.col("table_name").isNull())
-             .select("database_name", "schema_name", "grantee_type", "grantee_name",
-                     F.lit("USAGE").alias("privilege")).distinct())
-    grantee = ["grantee_type", "grantee_name"]
-    granted = (pair_grantees.join(table_privs, [*TABLE_KEY, *grantee])
-               .unionByName(pair_grantees.join(usage, ["database_name", "schema_name", *grantee]))
-               .groupBy("user_name", *TABLE_KEY)
-               .agg(F.collect_set("privilege").alias("_privs")))
-    return (granted.filter(F.array_contains("_privs", F.lit("USAGE")))
-            .select("user_name", *TABLE_KEY,
-                    F.array_remove("_privs", F.lit("USAGE")).alias("privileges")))
-
-
 def effective_user_privileges(privileges: DataFrame, grantees: DataFrame) -> DataFrame:
     """Per user and table, the privileges held directly or through roles and groups.
 
@@ -222,44 +181,46 @@ def own_and_held() -> Column:
     return F.coalesce(F.concat(F.array(F.concat(F.lit("user:"), F.col("user_name"))), F.coalesce("held", none)), none)
 
 
-def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame,
-              checkpoint_pairs: bool = True) -> DataFrame:
+def decide(requests: DataFrame, grants: DataFrame, closure: DataFrame, holds: Callable[[Column], Column],
+           keep: list[str] | None = None) -> DataFrame:
+    """Allow or deny every request from the grants on its table and schema.
+
+    ``grants`` are structured privileges; ``holds`` tells whether one of them
+    counts for the request. Grants are gathered per table and per schema, and
+    what a user holds per user, so a request meets three short lists: neither
+    requests nor pairs of users and tables are ever multiplied. Repeated
+    deliveries are identical rows and count once. Columns named in ``keep`` stay.
+    """
+    fields = [c for c in grants.columns if c not in (*TABLE_KEY, *GRANTEE)]
+    grant = F.struct(grantee_label(*GRANTEE).alias("grantee"), *fields)
+    on_tables = (grants.filter("table_name is not null").groupBy(*TABLE_KEY)
+                 .agg(F.collect_set(grant).alias("_grants")))
+    on_schemas = (grants.filter("table_name is null").groupBy("database_name", "schema_name")
+                  .agg(F.collect_set(grant).alias("_usage")))
+    keep, action = keep or [], F.upper("action")
+    columns = ["request_id", "requested_at", "user_name", *TABLE_KEY]
+
+    def any_of(given: str, right: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.exists(given, lambda g: right(g) & holds(g) & F.array_contains("_reaches", g.grantee)), F.lit(False))
+
+    allowed = (any_of("_usage", lambda g: F.lit(True))
+               & any_of("_grants", lambda g: (g.privilege == action) | (g.privilege == "ALL")))
+    return (requests.select(*columns, "action", *keep).distinct()
+            .join(on_tables, TABLE_KEY, "left")
+            .join(broadcast_if_small(on_schemas, LIST_LIMIT), ["database_name", "schema_name"], "left")
+            .join(held_lists(closure), "user_name", "left")
+            .withColumn("_reaches", own_and_held())
+            .select(*columns, action.alias("action"), allowed.alias("allowed"), *keep))
+
+
+def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame) -> DataFrame:
     """Allow or deny every request from privileges in force.
 
     A request is allowed when the user, or a role or group it holds, has
     usage on the schema and some held grantee has the upper-cased action or
     ``ALL`` on the table. Unknown users and tables are denied.
-
-    The requests are read twice: once reduced by a partial aggregate to the
-    distinct ``(user, table)`` pairs, which are checkpointed to the shared
-    folder so every branch of the privilege resolution reads them, and once
-    deduplicated (repeated deliveries are identical rows) and joined to
-    those per-pair privilege sets. Pass ``checkpoint_pairs=False`` when the
-    requests are already cached (a streaming micro-batch), so no checkpoint
-    files pile up per batch. The per-pair table is materialised and
-    broadcast when its row count is under the bound, so the requests are
-    then never shuffled for the join; beyond it the join shuffles with
-    skewed keys split, so a hot user or table never lands whole in one task.
     """
-    pairs = requests.select("user_name", *TABLE_KEY).distinct()
-    if checkpoint_pairs:
-        checkpoint_root(requests.sparkSession)
-        pairs = pairs.checkpoint(eager=True)
-        pair_privs = broadcast_if_small(
-            request_privileges(pairs, privileges, closure).checkpoint(eager=True))
-    else:
-        pair_privs = request_privileges(pairs, privileges, closure)
-    # Repeated deliveries are identical rows, so a distinct over the used
-    # columns keeps one per request_id with a hash aggregate.
-    decided = requests.select("request_id", "requested_at", "user_name", *TABLE_KEY,
-                              "action").distinct()
-    action = F.upper("action")
-    allowed = F.coalesce(
-        F.array_contains("privileges", action) | F.array_contains("privileges", F.lit("ALL")),
-        F.lit(False))
-    return (decided.join(pair_privs, ["user_name", *TABLE_KEY], "left")
-            .select("request_id", "requested_at", "user_name", *TABLE_KEY,
-                    action.alias("action"), allowed.alias("allowed")))
+    return decide(requests, privileges, closure, lambda grant: F.lit(True))
 
 
 def denied_by_table_daily(decisions: DataFrame) -> DataFrame:
