@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from veilkit.operators import privileges as P
+from veilkit.operators.history import PERIOD_SCHEMA, authorize_at
 from veilkit.sources.tables import SCHEMAS
 
 GRANTS = [("db", "s", None, "USAGE", "role", "crew"), ("db", "s", "t", "SELECT", "role", "crew"), ("db", "s", "t", "SELECT", "user", "ann"),
@@ -53,7 +55,10 @@ def test_users_take_the_place_of_grantees_after_the_last_exchange(spark, granted
 
 
 def test_requests_are_read_once_and_never_paired_with_memberships(granted, closure, log, capsys):
-    for decided, allowed in ((P.authorize(log, granted, closure), {1, 2}),):
+    periods = granted.withColumns({"valid_from": F.lit(dt.datetime(2026, 1, 2)).cast("timestamp_ntz"),
+                                   "valid_to": F.lit(None).cast("timestamp_ntz")})
+    assert periods.columns == [f.split()[0] for f in PERIOD_SCHEMA.split(", ")]
+    for decided, allowed in ((P.authorize(log, granted, closure), {1, 2}), (authorize_at(log, periods, closure), {2})):
         assert sum("FileScan" in line for line in plan(decided, capsys)) == 1
         rows = decided.collect()
         assert sorted(r.request_id for r in rows) == [1, 2, 3, 4]

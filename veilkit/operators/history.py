@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilkit.operators.identities import user_holdings
-from veilkit.operators.privileges import TABLE_KEY, explode_clean, parse_grants
+from veilkit.operators.privileges import decide, explode_clean, parse_grants
 
-GRANTEE = ["grantee_type", "grantee_name"]
-#: Stands for usage of a schema beside the privileges on a table; no action is called so.
-USAGE = "USAGE ON SCHEMA"
 PERIOD_SCHEMA = (
     "database_name string, schema_name string, table_name string, privilege string, grantee_type string, "
     "grantee_name string, valid_from timestamp_ntz, valid_to timestamp_ntz")
@@ -73,29 +69,6 @@ def authorize_at(requests: DataFrame, periods: DataFrame, closure: DataFrame,
 
     As :func:`veilkit.operators.privileges.authorize`, with ``periods`` from
     :func:`grant_periods`: usage of the schema and the privilege on the table
-    must both hold at ``requested_at``. The periods that matter are gathered
-    per distinct user and table, so no request is joined to a history. Columns
-    named in ``keep`` stay.
+    must both hold at ``requested_at``. Columns named in ``keep`` stay.
     """
-    pairs = requests.select("user_name", *TABLE_KEY).distinct()
-    held = user_holdings(closure).select(
-        "user_name", F.col("holder_type").alias("grantee_type"), F.col("holder_name").alias("grantee_name"))
-    grantees = (pairs.withColumns({"grantee_type": F.lit("user"), "grantee_name": F.col("user_name")})
-                .unionByName(pairs.join(held, "user_name")))
-    on_tables = periods.filter("table_name is not null")
-    on_schemas = periods.filter("table_name is null").drop("table_name").withColumn("privilege", F.lit(USAGE))
-    span = F.struct("privilege", "valid_from", "valid_to")
-    found = (grantees.join(on_tables, [*TABLE_KEY, *GRANTEE]).select("user_name", *TABLE_KEY, span.alias("period"))
-             .unionByName(grantees.join(on_schemas, ["database_name", "schema_name", *GRANTEE])
-                          .select("user_name", *TABLE_KEY, span.alias("period")))
-             .groupBy("user_name", *TABLE_KEY).agg(F.collect_set("period").alias("periods")))
-    at, action = F.col("requested_at"), F.upper("action")
-
-    def any_of(*privileges: Column) -> Column:
-        return F.exists("periods", lambda p: p.privilege.isin(*privileges) & _holds(p, at))
-
-    allowed = F.coalesce(any_of(F.lit(USAGE)) & any_of(action, F.lit("ALL")), F.lit(False))
-    fields = ["request_id", "requested_at", "user_name", *TABLE_KEY, "action"]
-    keep = keep or []
-    return (requests.select(*fields, *keep).distinct().join(found, ["user_name", *TABLE_KEY], "left")
-            .select(*fields[:-1], action.alias("action"), allowed.alias("allowed"), *keep))
+    return decide(requests, periods, closure, lambda grant: _holds(grant, F.col("requested_at")), keep)

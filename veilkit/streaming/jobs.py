@@ -126,7 +126,8 @@ def start_authorize_stream(spark: SparkSession, source: str, output: str, checkp
     def decide(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            ledger.write_batch(authorize(batch, privileges, closure), output, batch_id)
+            ledger.write_batch(authorize(batch, privileges, closure),
+                               output, batch_id)
         finally:
             batch.unpersist()
 
@@ -187,18 +188,14 @@ def start_authorize_history_stream(
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         note, periods, since = history.refresh(ledger.last_note(spark, output, batch_id))
-        batch.persist()
-        try:
-            decided = authorize_at(batch, periods, closure)
-            if since is not None:
-                earlier = (_decisions(ledger.read_batches(spark, output, DECISION_SCHEMA).filter(
-                    (F.col("requested_at") >= F.lit(since)) & (F.col(ledger.BATCH) < batch_id)), newest=True)
-                    .withColumnRenamed("allowed", "before"))
-                again = authorize_at(earlier, periods, closure, ["before"])
-                decided = decided.unionByName(again.filter("allowed <> before").drop("before"))
-            ledger.write_batch(decided, output, batch_id, note)
-        finally:
-            batch.unpersist()
+        decided = authorize_at(batch, periods, closure)
+        if since is not None:
+            earlier = (_decisions(ledger.read_batches(spark, output, DECISION_SCHEMA).filter(
+                (F.col("requested_at") >= F.lit(since)) & (F.col(ledger.BATCH) < batch_id)), newest=True)
+                .withColumnRenamed("allowed", "before"))
+            again = authorize_at(earlier, periods, closure, ["before"])
+            decided = decided.unionByName(again.filter("allowed <> before").drop("before"))
+        ledger.write_batch(decided, output, batch_id, note)
 
     writer = (requests.writeStream.foreachBatch(decide)
               .option("checkpointLocation", checkpoint))
