@@ -232,7 +232,7 @@ def test_search_equals_sorting_all_products(spark):
 def test_no_row_holds_a_block_of_vectors(spark, monkeypatch, capsys):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 16)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 2)
-    table = spark.createDataFrame([(i, [i / 64, 1.0]) for i in range(60)], "vec_id long, embedding array<float>")
+    table = spark.createDataFrame([(i, [(i + 1) / 64, 1.0]) for i in range(60)], "vec_id long, embedding array<float>")
     found = vector_search.nearest(table, table.filter("vec_id % 10 = 0"), 2)
     assert {(r.query_id, r.rank, r.vec_id) for r in found.collect()} == {
         (q, rank, 60 - rank) for q in range(0, 60, 10) for rank in (1, 2)}
