@@ -63,3 +63,18 @@ def test_requests_are_read_once_and_never_paired_with_memberships(granted, closu
         rows = decided.collect()
         assert sorted(r.request_id for r in rows) == [1, 2, 3, 4]
         assert {r.request_id for r in rows if r.allowed} == allowed
+
+
+def test_denied_requests_are_counted_where_they_were_decided(spark, granted, closure, log, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with more grants than can be broadcast
+    try:
+        denied = P.denied_by_table_daily(P.authorize(log, granted, closure, [P.PART]))
+        lines = plan(denied, capsys)
+        above = lines[:next(i for i, line in enumerate(lines) if "FileScan" in line)]
+        assert sum("Exchange" in line for line in above) == 1
+        assert {(r.table_name, r.day.day, r.requests, r.denied, r.denied_users) for r in denied.collect()} == {
+            ("t", 1, 1, 0, 0), ("u", 2, 1, 0, 0), ("t", 3, 1, 1, 1), ("t", 4, 1, 1, 1)}
+    finally:
+        spark.conf.set(setting, before)

@@ -25,6 +25,8 @@ GRANTEE = ["grantee_type", "grantee_name"]
 GRANTS_A_TASK = 20_000
 #: Rows of lists up to which they are broadcast.
 LIST_LIMIT = 200_000
+#: Parts into which a table's requests are dealt, by day, and the column that tells them.
+PARTS, PART = 8, "_part"
 WRITE_PRIVILEGES = ("INSERT", "UPDATE", "ALL")
 
 
@@ -190,11 +192,15 @@ def decide(requests: DataFrame, grants: DataFrame, closure: DataFrame, holds: Ca
     what a user holds per user, so a request meets three short lists: neither
     requests nor pairs of users and tables are ever multiplied. Repeated
     deliveries are identical rows and count once. Columns named in ``keep`` stay.
+
+    Requests move once: dealt by table and day, they are told apart and meet
+    their table's grants in place. With ``PART`` in ``keep``, what follows can
+    be grouped by table and day without moving them again.
     """
     fields = [c for c in grants.columns if c not in (*TABLE_KEY, *GRANTEE)]
     grant = F.struct(grantee_label(*GRANTEE).alias("grantee"), *fields)
-    on_tables = (grants.filter("table_name is not null").groupBy(*TABLE_KEY)
-                 .agg(F.collect_set(grant).alias("_grants")))
+    on_tables = (grants.filter("table_name is not null").withColumn(PART, F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+                 .groupBy(*TABLE_KEY, PART).agg(F.collect_set(grant).alias("_grants")))
     on_schemas = (grants.filter("table_name is null").groupBy("database_name", "schema_name")
                   .agg(F.collect_set(grant).alias("_usage")))
     keep, action = keep or [], F.upper("action")
@@ -205,31 +211,39 @@ def decide(requests: DataFrame, grants: DataFrame, closure: DataFrame, holds: Ca
 
     allowed = (any_of("_usage", lambda g: F.lit(True))
                & any_of("_grants", lambda g: (g.privilege == action) | (g.privilege == "ALL")))
-    return (requests.select(*columns, "action", *keep).distinct()
-            .join(on_tables, TABLE_KEY, "left")
+    part = F.coalesce(F.pmod(F.unix_date(F.to_date("requested_at")), F.lit(PARTS)), F.lit(0))
+    return (requests.select(*columns, "action", *[c for c in keep if c != PART], part.alias(PART))
+            .repartition(*TABLE_KEY, PART).distinct()
+            .join(on_tables, [*TABLE_KEY, PART], "left")
             .join(broadcast_if_small(on_schemas, LIST_LIMIT), ["database_name", "schema_name"], "left")
             .join(held_lists(closure), "user_name", "left")
             .withColumn("_reaches", own_and_held())
             .select(*columns, action.alias("action"), allowed.alias("allowed"), *keep))
 
 
-def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame) -> DataFrame:
+def authorize(requests: DataFrame, privileges: DataFrame, closure: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Allow or deny every request from privileges in force.
 
     A request is allowed when the user, or a role or group it holds, has
     usage on the schema and some held grantee has the upper-cased action or
-    ``ALL`` on the table. Unknown users and tables are denied.
+    ``ALL`` on the table. Unknown users and tables are denied. ``keep`` is
+    that of :func:`decide`.
     """
-    return decide(requests, privileges, closure, lambda grant: F.lit(True))
+    return decide(requests, privileges, closure, lambda grant: F.lit(True), keep)
 
 
 def denied_by_table_daily(decisions: DataFrame) -> DataFrame:
-    """Requests, denials and distinct denied users per table and day."""
+    """Requests, denials and distinct denied users per table and day.
+
+    Decisions that still tell their ``PART`` are counted where they are.
+    """
     denied = ~F.col("allowed")
-    return (decisions.groupBy(*TABLE_KEY, F.to_date("requested_at").alias("day"))
+    dealt = [c for c in decisions.columns if c == PART]
+    return (decisions.groupBy(*TABLE_KEY, F.to_date("requested_at").alias("day"), *dealt)
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum(denied.cast("bigint")).alias("denied"),
-                 F.count_distinct(F.when(denied, F.col("user_name"))).alias("denied_users")))
+                 F.count_distinct(F.when(denied, F.col("user_name"))).alias("denied_users"))
+            .drop(PART))
 
 
 def replay_grants(snapshots: DataFrame, objects: DataFrame, identities: DataFrame) -> DataFrame:
