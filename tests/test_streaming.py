@@ -199,3 +199,17 @@ def test_records_are_masked_by_the_policy_of_their_time(spark, data_dir, scratch
         day = r.ingested_at.day
         assert email is None or (r.email == email) == (day < 3)
         assert number is None or (r.account_no == number) == (day < 3 or day >= 7)
+
+
+def test_hourly_denials_move_decisions_once(spark, scratch_dir, capsys):
+    # Made-up decisions; the second batch delivers request 1 again, under newer grants.
+    at = dt.datetime(2026, 1, 1, 5, 30)
+    rows = [[(1, "ann", False), (2, "ann", True), (3, "bob", True)], [(1, "ann", True), (4, "ann", False)]]
+    for batch, decided in enumerate(rows):
+        ledger.write_batch(spark.createDataFrame(
+            [(i, at, user, "db", "s", "t", "SELECT", allowed) for i, user, allowed in decided], stream.DECISION_SCHEMA), scratch_dir, batch)
+    hourly = stream.read_denied_hourly(spark, scratch_dir)
+    assert [tuple(r) for r in hourly.collect()] == [(dt.datetime(2026, 1, 1, 5), "ann", 3, 2)]
+    capsys.readouterr()
+    stream.read_denied_hourly(spark, scratch_dir).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -26,7 +26,7 @@ GRANTS_A_TASK = 20_000
 #: Rows of lists up to which they are broadcast.
 LIST_LIMIT = 200_000
 #: Parts into which a table's requests are dealt, by day, and the column that tells them.
-PARTS, PART = 8, "_part"
+PARTS, PART = 4, "_part"
 WRITE_PRIVILEGES = ("INSERT", "UPDATE", "ALL")
 
 
@@ -199,8 +199,9 @@ def decide(requests: DataFrame, grants: DataFrame, closure: DataFrame, holds: Ca
     """
     fields = [c for c in grants.columns if c not in (*TABLE_KEY, *GRANTEE)]
     grant = F.struct(grantee_label(*GRANTEE).alias("grantee"), *fields)
-    on_tables = (grants.filter("table_name is not null").withColumn(PART, F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-                 .groupBy(*TABLE_KEY, PART).agg(F.collect_set(grant).alias("_grants")))
+    on_tables = (grants.filter("table_name is not null").groupBy(*TABLE_KEY)
+                 .agg(F.collect_set(grant).alias("_grants"))
+                 .withColumn(PART, F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
     on_schemas = (grants.filter("table_name is null").groupBy("database_name", "schema_name")
                   .agg(F.collect_set(grant).alias("_usage")))
     keep, action = keep or [], F.upper("action")

@@ -217,12 +217,17 @@ def read_denied_hourly(spark: SparkSession, output: str) -> DataFrame:
     """Requests and denials per user and hour, for users with a denial.
 
     They are counted from the stored decisions, so late and repeated requests
-    each count once, in the hour in which they were made.
+    each count once, in the hour in which they were made. Only what is counted
+    is moved, once, to its user and hour.
     """
     at = F.col("requested_at")
     hour_start = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at),
                                       F.lit(0), F.lit(0))
-    return (read_decisions(spark, output).groupBy(hour_start.alias("window_start"), "user_name")
+    window = ["window_start", "user_name"]
+    return (ledger.read_batches(spark, output, DECISION_SCHEMA)
+            .select(hour_start.alias("window_start"), "user_name", "request_id", "allowed", ledger.BATCH)
+            .repartition(*window).groupBy(*window, "request_id").agg(F.min_by("allowed", ledger.BATCH).alias("allowed"))
+            .groupBy(*window)
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.sum((~F.col("allowed")).cast("bigint")).alias("denied"))
             .filter(F.col("denied") > 0))
