@@ -96,6 +96,14 @@ def test_splits_equal_the_plain_pattern(text):
     assert bpe.split(text) == regex.findall(PLAIN_SPLIT, text)
     plain = text.encode("ascii", "ignore").decode()
     assert bpe.split(plain) == regex.findall(PLAIN_SPLIT, plain)
+    latin = "".join(chr(ord(char) % 256) for char in text)
+    assert bpe.split(latin) == regex.findall(PLAIN_SPLIT, latin)
+
+
+def test_splits_know_the_kind_of_each_latin_character():
+    for char in map(chr, range(256)):
+        for text in (f"a{char}a", f"1{char}1", f" {char} ", f".{char}."):
+            assert bpe.split(text) == regex.findall(PLAIN_SPLIT, text)
 
 
 def test_tokens_equal_the_library_and_decode(spark):
@@ -112,6 +120,20 @@ def test_tokens_equal_the_library_and_decode(spark):
         assert row.decoded == text.encode()
 
 
+def test_words_are_merged_together_not_one_by_one(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE), "rb") as lines:
+        vocabulary = bpe.Vocabulary(lines.read())
+    draw, merge, alone = random.Random(2), vocabulary.merge, []
+    made_up = {"".join(draw.choice("abcdetnrsé") for _ in range(draw.randint(1, 14))) for _ in range(3000)}
+    expected = {word: merge(word.encode()) for word in made_up}
+    monkeypatch.setattr(vocabulary, "merge", lambda data: alone.append(data) or merge(data))
+    pieces = bpe._Pieces(vocabulary)
+    pieces.learn(made_up)
+    assert {word: np.frombuffer(pieces[word][0], "<u4").tolist() for word in made_up} == expected
+    assert all(pieces[word][1] == word.encode() for word in made_up)
+    assert len(alone) < len(made_up) / 10
+
+
 def made_up_corpus(n=2000):
     """Texts of invented words; every fourth is toxic (a marked word), every fifth is poor (shouting)."""
     draw = random.Random(9)

@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,20 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm.common import read
+from veilkit.llm.common import read, text_slices
 
 #: How texts are split before encoding; each match is encoded by itself. Most matches are words, so they are tried first.
 SPLIT = regex.compile(r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+""")
-#: The same for ASCII texts, in less than half the time.
-ASCII_SPLIT = re.compile(r""" ?[A-Za-z]++|'(?:s|t|re|ve|m|ll|d)| ?[0-9]++| ?[^\t-\r A-Za-z0-9]++|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+""")
+#: The same for texts of the first 256 characters, in less than half the time.
+_LETTERS, _NUMBERS, _SPACES = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+LATIN_SPLIT = re.compile(
+    f" ?[{_LETTERS}]++|'(?:s|t|re|ve|m|ll|d)| ?[{_NUMBERS}]++| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]++"
+    f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-LEAF_BYTES, SHORT_BYTES = 6, 16
-KEPT_PIECES = 1 << 17
+LEAF_BYTES = 16
+KEPT_PIECES = KEPT_PAIRS = 1 << 17
+#: Texts are encoded in slices of about so many bytes, and runs of up to ``LEAF_BYTES`` in blocks of so many.
+ENCODED_BYTES, BLOCK = 1 << 18, 4096
 
 
 class Vocabulary:
@@ -32,9 +38,16 @@ class Vocabulary:
         pairs = [line.split() for line in content.splitlines() if line]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.none = max(self.tokens) + 1
+        self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)])
+        # Every two tokens that make another, as one number each, in order.
+        made = sorted((self.ranks[token[:i]] * self.none + self.ranks[token[i:]], rank)
+                      for token, rank in self.ranks.items() for i in range(1, len(token))
+                      if token[:i] in self.ranks and token[i:] in self.ranks)
+        self.made_of, self.made = np.array([*made, (1 << 62, self.none)]).T.copy()
         # Short runs and neighbours recur in nearly all words.
         self.short = lru_cache(maxsize=1 << 16)(self.merge)
-        self.pair = lru_cache(maxsize=1 << 16)(self._pair)
+        self.pairs = {}
 
     def merge(self, data: bytes) -> list[int]:
         """Encode directly: merge the pairs of lowest rank until none is left."""
@@ -60,13 +73,64 @@ class Vocabulary:
                 pairs[i] = rank(parts[i] + parts[i + 1], none)
         return [self.ranks[p] for p in parts]
 
-    def _pair(self, a: int, b: int) -> list[int] | None:
+    def merge_all(self, runs: list[bytes]) -> list[list[int]]:
+        """``merge`` for many short runs: each round merges one pair in every run."""
+        found, order = [[]] * len(runs), np.argsort([len(run) for run in runs], kind="stable").tolist()
+        for start in range(0, len(runs), BLOCK):
+            block = order[start:start + BLOCK]
+            for i, ids in zip(block, self._merge_block([runs[i] for i in block])):
+                found[i] = ids
+        return found
+
+    def _merge_block(self, runs: list[bytes]) -> Iterator[list[int]]:
+        """Each run is a column, with an empty row above and below; ``first`` orders its pairs by rank, then place."""
+        size = np.array([len(run) for run in runs])
+        height, none = size.max() + 2, self.none
+        column = np.repeat(np.arange(len(runs)), size)
+        row = np.arange(len(column)) - np.repeat(np.cumsum(size) - size, size) + 1
+        token = np.full((height, len(runs)), none)
+        token[row, column] = self.bytes[np.frombuffer(b"".join(runs), np.uint8)]
+        first = np.full(token.shape, none * height)
+        first[row, column] = self._made(token[row, column], token[row + 1, column]) * height + row
+        below = np.repeat(np.arange(1, height + 1)[:, None], len(runs), axis=1)
+        above = below - 2
+        column = np.arange(len(runs))
+        while True:
+            low = first[:, column].min(axis=0)
+            going = low < none * height
+            column, low = column[going], low[going]
+            if not len(column):
+                break
+            new, row = np.divmod(low, height)
+            gone, before = below[row, column], above[row, column]
+            after = below[gone, column]
+            token[row, column], token[gone, column], first[gone, column] = new, none, none * height
+            below[row, column], above[after, column] = after, row
+            first[before, column] = self._made(token[before, column], new) * height + before
+            first[row, column] = self._made(new, token[after, column]) * height + row
+        kept = token.T != none
+        ids, ends = token.T[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
+        return (ids[start:end] for start, end in zip([0, *ends], ends))
+
+    def _made(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The tokens that two neighbours make, or ``none``."""
+        pair = np.where(right == self.none, -1, left * self.none + right)
+        at = np.searchsorted(self.made_of, pair)
+        return np.where(self.made_of[at] == pair, self.made[at], self.none)
+
+    def pair(self, a: int, b: int) -> list[int] | None:
         """What two neighbouring tokens become, or None if they stay as they are.
 
         An encoding is the right one exactly if all its neighbours stay.
         """
-        merged = self.merge(self.tokens[a] + self.tokens[b])
-        return None if merged == [a, b] else merged
+        if (a, b) not in self.pairs:
+            self._learn([(a, b)], [self.merge(self.tokens[a] + self.tokens[b])])
+        return self.pairs[a, b]
+
+    def _learn(self, pairs: list[tuple[int, int]], merged: list[list[int]]) -> None:
+        if len(self.pairs) >= KEPT_PAIRS:
+            self.pairs.clear()
+        self.pairs.update((pair, None if ids == [*pair] else ids) for pair, ids in zip(pairs, merged))
 
     def join(self, left: list[int], right: list[int]) -> list[int]:
         """Join two encodings by encoding a growing window over their border anew."""
@@ -81,19 +145,20 @@ class Vocabulary:
                 return left[:len(left) - i] + window + right[j:]
             i, j = min(len(left), i * (1 if left_holds else 2)), min(len(right), j * (1 if right_holds else 2))
             border = self.decode(left[len(left) - i:] + right[:j])
-            window = self.short(border) if len(border) <= SHORT_BYTES else self.merge(border)
-
-    def encode(self, data: bytes) -> list[int]:
-        """Encode one piece: halves first, then their border."""
-        if len(data) <= LEAF_BYTES:
-            return self.short(data)
-        half = len(data) // 2
-        return self.join(self.encode(data[:half]), self.encode(data[half:]))
-
-    def encode_piece(self, piece: str) -> list[int]:
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        return self.encode(data) if whole is None else [whole]
+            window = self.short(border) if len(border) <= LEAF_BYTES else self.merge(border)
+
+    def encode(self, pieces: list[bytes]) -> list[list[int]]:
+        """Encode each piece: halves first, then their border. All halves of one depth are encoded at once."""
+        whole = {piece: self.ranks.get(piece) for piece in pieces}
+        found = {piece: [rank] for piece, rank in whole.items() if rank is not None}
+        short = [piece for piece, rank in whole.items() if rank is None and len(piece) <= LEAF_BYTES]
+        found.update(zip(short, self.merge_all(short)))
+        if long := [piece for piece in whole if piece not in found]:
+            halves = self.encode([half for x in long for half in (x[:len(x) // 2], x[len(x) // 2:])])
+            borders = list({(a[-1], b[0]) for a, b in zip(halves[::2], halves[1::2])} - self.pairs.keys())
+            self._learn(borders, self.merge_all([self.tokens[a] + self.tokens[b] for a, b in borders]))
+            found.update(zip(long, map(self.join, halves[::2], halves[1::2])))
+        return [found[piece] for piece in pieces]
 
     def decode(self, ids: list[int]) -> bytes:
         """Decode: the bytes of neighbours joined."""
@@ -101,22 +166,31 @@ class Vocabulary:
 
 
 class _Pieces(dict):
-    """Encoded pieces as ``(ids as little-endian bytes, decoded bytes)``; forgets all when full."""
+    """Encoded pieces as ``(ids as little-endian bytes, decoded bytes)``; when full, forgets those not in use."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
 
-    def __missing__(self, piece: str) -> tuple[bytes, bytes]:
+    def learn(self, pieces: set[str]) -> None:
+        """Encode those of the ``pieces`` that aren't known yet."""
         if len(self) >= KEPT_PIECES:
+            used = {piece: self[piece] for piece in pieces & self.keys()}
             self.clear()
-        ids = self.vocabulary.encode_piece(piece)
-        self[piece] = found = np.array(ids, "<u4").tobytes(), self.vocabulary.decode(ids)
-        return found
+            self.update(used)
+        new = list(pieces - self.keys())
+        found = self.vocabulary.encode([piece.encode() for piece in new])
+        flat = list(chain.from_iterable(found))
+        tokens = list(map(self.vocabulary.tokens.__getitem__, flat))
+        ends = np.cumsum([0, *map(len, found)])
+        places = np.cumsum([0, *map(len, tokens)])[ends].tolist()
+        ids, decoded, ends = np.array(flat, "<u4").tobytes(), b"".join(tokens), (4 * ends).tolist()
+        self.update(zip(new, zip([ids[i:j] for i, j in pairwise(ends)], [decoded[i:j] for i, j in pairwise(places)])))
 
 
 def split(text: str) -> list[str]:
     """The pieces of a text, which are encoded each by itself."""
-    return (ASCII_SPLIT if text.isascii() else SPLIT).findall(text)
+    latin = text.isascii() or len(text.encode("latin-1", "ignore")) == len(text)
+    return (LATIN_SPLIT if latin else SPLIT).findall(text)
 
 
 @lru_cache(maxsize=1)
@@ -140,11 +214,13 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(content.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start, _, offsets in text_slices(batch.column(1), ENCODED_BYTES):
+                part = batch.slice(start, len(offsets) - 1)
+                texts = [split(text or "") for text in part.column(1).to_pylist()]
+                pieces.learn(set(chain.from_iterable(texts)))
                 ids, decoded = [], []
-                for text in part.column(1):
-                    found = list(map(pieces.__getitem__, split(text.as_py() or "")))
+                for text in texts:
+                    found = list(map(pieces.__getitem__, text))
                     ids.append(b"".join([x[0] for x in found]))
                     decoded.append(b"".join([x[1] for x in found]))
                 yield pa.RecordBatch.from_arrays(
