@@ -163,6 +163,28 @@ def test_only_segments_of_several_lines_are_kept_however_rows_are_batched():
             (*key, room) for key, room in held.items() if any(s == key[0] and n != key[1] for s, n in held)]
 
 
+def test_many_alike_lines_never_form_all_their_pairs(spark, monkeypatch):
+    written, sizes = lines.written, []
+
+    def counted(frame, name):
+        rows = written(frame, name)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(lines, "written", counted)
+    monkeypatch.setattr(lines, "BLOCK", 32)
+    texts = [f"one character of this line, {chr(0x4E00 + i)}, is its own" for i in range(200)]
+    rows = lines.repeated_lines(frame(spark, enumerate(texts))).collect()
+    assert {(r.doc_id, r.keep_doc_id, r.n_links) for r in rows} == {(i, 0, 199) for i in range(200)}
+    assert max(sizes) < 200 * 199 / 4
+
+
+def test_links_count_once_where_ids_repeat(spark):
+    texts = [(1, "a line that is long enough to link"), (1, "another text under the same id"), (2, "a line that is long enough to lint")]
+    rows = lines.repeated_lines(frame(spark, texts + texts)).collect()
+    assert sorted((r.doc_id, r.n_links) for r in rows) == [(1, 0), (1, 0), (1, 1), (1, 1), (2, 1), (2, 1)]
+
+
 def test_lines_that_differ_in_one_word_repeat(spark):
     texts = ["the committee will meet on Wednesday", "the committee will meet on Sunday", "the committee will meet  on",
              "the whole committee will meet on Sunday", "a committee may meet again on Friday", "meet on Wednesday evening", "meet on Wednesday"]

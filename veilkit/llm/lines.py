@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm.common import SALTS, Runs, mix, read, text_slices, words, written
+from veilkit.llm.common import SALTS, SLICE_BYTES, Runs, mix, read, text_slices, words, written
 from veilkit.llm.components import components
 
 #: Characters that may differ between two lines that count as one.
@@ -19,6 +20,8 @@ LEAST_CHARS = 20
 #: One word may differ in lines of at least so many words, and one more for
 #: every so many words of the shorter line, up to a most: probes grow with its cube.
 LEAST_WORDS, WORDS_A_CHANGE, MOST_CHANGES = 4, 40, 3
+#: Lines that share a segment are compared in blocks of about so many, and so many pairs at once.
+BLOCK, PAIRS = 1024, 1 << 18
 #: By code point, whether ``str.split`` parts words there; the last entry stands for all that follow.
 _BETWEEN = np.array([chr(point).isspace() for point in range(0x3002)])
 
@@ -49,6 +52,11 @@ class _Lines:
         self.line = (self.run(self.starts, ends) + self.size.astype(np.uint64)).view(np.int64)
         self.kinds = np.minimum(self.points, len(_BETWEEN) - 1)
 
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every word, and how many words each line has."""
+        starts, ends, owner = words(self.kinds, np.append(self.starts, len(self.points)), _BETWEEN)
+        return self.run(starts, ends), np.bincount(owner, minlength=len(self.line))
+
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line of every text, by its hash."""
@@ -71,8 +79,7 @@ def _segments(edits: int, least: int):
                 found = _Lines(data, offsets)
                 chosen = np.unique(found.line, return_index=True)[1]
                 chosen = chosen[found.size[chosen] >= least]
-                starts, ends, owner = words(found.kinds, np.append(found.starts, len(found.points)), _BETWEEN)
-                word, n_words = found.run(starts, ends), np.bincount(owner, minlength=len(found.line))
+                word, n_words = found.words()
                 yield from _cut(found.line, found.points, found.run, found.starts, found.size, chosen,
                                 lambda n: np.full(len(n), edits), edits)
                 yield from _cut(found.line, word, Runs(word), np.cumsum(n_words) - n_words, n_words, chosen,
@@ -130,56 +137,171 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _common(one: int, other: int, equal) -> int:
-    """The most characters for which ``equal`` holds, found by halving; it holds for all fewer ones."""
-    low, high = 0, min(one, other)
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if equal(middle) else (low, middle - 1)
-    return low
+def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of lines with texts, those whose text it is: rows that repeat a ``doc_id`` may hold others."""
+    for batch in batches:
+        for row, data, offsets in text_slices(batch.column(1)):
+            part = batch.slice(row, len(offsets) - 1)
+            yield part.filter(pa.array(_Lines(data, offsets).line == part.column(0).to_numpy()))
+
+
+class _Sequences:
+    """Sequences of characters or words, one after the other in ``run``."""
+
+    def __init__(self, run: Runs, starts: np.ndarray, size: np.ndarray) -> None:
+        self.run, self.starts, self.size = run, starts, size
+
+    def _slide(self, x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """How far ``x`` from ``i`` on equals ``y`` from ``j`` on, found by halving."""
+        most = np.minimum(self.size[x] - i, self.size[y] - j)
+        i, j, same = self.starts[x] + i, self.starts[y] + j, np.zeros(len(x), np.int64)
+        for bit in reversed(range(int(most.max(initial=0)).bit_length())):
+            more = np.flatnonzero(same + (1 << bit) <= most)
+            at = same[more]
+            equal = self.run(i[more] + at, i[more] + at + (1 << bit)) == self.run(j[more] + at, j[more] + at + (1 << bit))
+            same[more[equal]] += 1 << bit
+        return same
+
+    def within(self, x: np.ndarray, y: np.ndarray, edits: np.ndarray) -> np.ndarray:
+        """Whether the edit distance of each ``x`` and ``y`` is at most ``edits``.
+
+        ``reach[d]`` is how much of ``x`` can be matched with the edits so far
+        if ``d - most`` more of ``y`` is; each edit lets all of them go further.
+        """
+        near, most = np.zeros(len(x), bool), int(edits.max(initial=0))
+        todo = np.flatnonzero(np.abs(self.size[x] - self.size[y]) <= edits)
+        reach = np.full((2 * most + 3, len(todo)), -2)  # with an empty row at both ends
+        for edit in range(most + 1):
+            a, b = x[todo], y[todo]
+            if edit:
+                reach[1:-1] = np.maximum(np.maximum(reach[1:-1], reach[2:]) + 1, reach[:-2])
+            else:
+                reach[most + 1] = 0
+            for d in range(-edit, edit + 1):
+                row = reach[d + most + 1]
+                row[:] = np.minimum(row, np.minimum(self.size[a], self.size[b] - d))
+                go = np.flatnonzero((row >= 0) & (row + d >= 0))
+                row[go] += self._slide(a[go], b[go], row[go], row[go] + d)
+            end = reach[self.size[b] - self.size[a] + most + 1, np.arange(len(todo))] == self.size[a]
+            near[todo[end]] = True
+            going = ~end & (edits[todo] > edit)
+            todo, reach = todo[going], reach[:, going]
+        return near
 
 
 def within(a: str, b: str, edits: int) -> bool:
-    """Whether the edit distance is at most ``edits``.
+    """Whether the edit distance is at most ``edits``."""
+    points = np.frombuffer((a + b).encode("utf-32-le"), np.uint32)
+    both = _Sequences(Runs(points), np.array([0, len(a)]), np.array([len(a), len(b)]))
+    return bool(both.within(np.array([0]), np.array([1]), np.array([edits]))[0])
 
-    Bit i of ``rows[e]`` says that ``i - edits`` more characters of ``b`` than
-    of ``a`` can be matched with e edits: one machine word holds the band.
-    """
-    if abs(len(a) - len(b)) > edits:
-        return False
-    # What both begin or end with needs no edits.
-    start = _common(len(a), len(b), lambda n: a[:n] == b[:n])
-    a, b = a[start:], b[start:]
-    end = _common(len(a), len(b), lambda n: a[len(a) - n:] == b[len(b) - n:])
-    a, b = a[:len(a) - end], b[:len(b) - end]
-    if not a or not b:
-        return True
-    band = (1 << 2 * edits + 1) - 1
-    padded = "\0" * edits + b + "\0" * (edits + 1)
-    rows = [sum(1 << edits + i for i in range(e + 1)) for e in range(edits + 1)]
-    for i, char in enumerate(a):
-        same = 0
-        for j in range(2 * edits + 1):
-            if 0 <= i + j - edits < len(b) and padded[i + j] == char:
-                same |= 1 << j
-        old = rows[:]
-        rows[0] = old[0] & same
-        for e in range(1, edits + 1):
-            # match, replace, drop a character of a, then insert characters of b
-            rows[e] = (old[e] & same | old[e - 1] | old[e - 1] >> 1 | rows[e - 1] << 1) & band
-        if not rows[edits]:
-            return False
-    return bool(rows[edits] >> edits + len(b) - len(a) & 1)
-
-
-def alike(a: str, b: str, edits: int) -> bool:
-    """Whether two lines differ in at most ``edits`` characters, or in no more words than ``changes`` allows."""
-    if within(a, b, edits):
-        return True
-    one, other = a.split(), b.split()
-    names = {word: chr(i + 1) for i, word in enumerate({*one, *other})}
-    room = int(changes(min(len(one), len(other))))
-    return room > 0 and within("".join(map(names.get, one)), "".join(map(names.get, other)), room)
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Of rows sorted by cell, slices of whole cells: some ``SLICE_BYTES`` of text, or one cell."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch]).combine_chunks()
+        if not len(rows):
+            continue
+        starts = _starts(rows)
+        before = np.append(0, np.cumsum(pc.binary_length(rows["text"]).to_numpy(), dtype=np.int64))[starts]
+        at = 0
+        while at < len(starts) - 1:
+            last = min(max(at + 1, int(np.searchsorted(before, before[at] + SLICE_BYTES, "right")) - 1), len(starts) - 1)
+            yield rows[starts[at]:starts[last]]
+            at = last
+        held = rows[starts[-1]:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _starts(rows: pa.Table) -> np.ndarray:
+    """Where each cell starts."""
+    cell = np.stack([rows[name].to_numpy() for name in ("segment", "low", "high")])
+    return np.flatnonzero(np.append(True, (cell[:, 1:] != cell[:, :-1]).any(axis=0)))
+
+
+class _Shares:
+    """The segments of the lines in some cells, by which two lines may be linked."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.odd, self.room = rows["odd"].to_numpy().view(np.uint32), rows["room"].to_numpy()
+        shares = rows["shares"].combine_chunks()
+        owner = np.repeat(np.arange(len(rows)), pc.list_value_length(shares).to_numpy())
+        segment, odd, room = (x.to_numpy() for x in shares.flatten().flatten())
+        # Two lines are compared in the cell of the first segment that lets them; these come before the row's own.
+        first = np.flatnonzero(segment < rows["segment"].to_numpy()[owner])
+        names, code = np.unique(segment[first], return_inverse=True)
+        self.codes, self.key = len(names), owner[first] * len(names) + code
+        order = np.argsort(self.key)
+        first, self.key, self.code = first[order], self.key[order], code[order]
+        self.first_odd, self.first_room = odd[first].view(np.uint32), room[first]
+        self.count = np.bincount(owner[first], minlength=len(rows))
+        self.start = np.cumsum(self.count) - self.count
+
+    @staticmethod
+    def _fit(odd: np.ndarray, room: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        most = np.maximum(room[x], room[y])
+        return (most > 0) & (np.bitwise_count(odd[x] ^ odd[y]) <= most)
+
+    def meet_here(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Which pairs of rows of one cell may be linked, and can't be by an earlier segment."""
+        fit = np.flatnonzero(self._fit(self.odd, self.room, x, y))
+        if self.codes:
+            count = self.count[x[fit]]
+            pair = np.repeat(np.arange(len(fit)), count)
+            one = np.arange(len(pair)) - np.repeat(np.cumsum(count) - count, count) + self.start[x[fit]][pair]
+            key = y[fit][pair] * self.codes + self.code[one]
+            other = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+            both = np.flatnonzero(self.key[other] == key)
+            both = both[self._fit(self.first_odd, self.first_room, one[both], other[both])]
+            fit = np.delete(fit, np.unique(pair[both]))
+        return fit
+
+
+def _join(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Labels by class, after the classes of each ``x`` and ``y`` are joined."""
+    while len(apart := np.flatnonzero(label[x] != label[y])):
+        x, y = x[apart], y[apart]
+        np.minimum.at(label, np.maximum(label[x], label[y]), np.minimum(label[x], label[y]))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
+def _links(edits: int):
+    """For each line of a cell that is linked there: a line of its class, and the number of its links."""
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _cells(batches):
+            _, data, offsets = next(text_slices(rows["text"].combine_chunks(), 1 << 62))
+            found, shares = _Lines(data, offsets), _Shares(rows)
+            word, n_words = found.words()
+            by_char = _Sequences(found.run, found.starts, found.size)
+            by_word = _Sequences(Runs(word), np.cumsum(n_words) - n_words, n_words)
+            block, one_block = rows["block"].to_numpy(), rows["low"].to_numpy() == rows["high"].to_numpy()
+            starts = np.append(_starts(rows), len(rows))
+            others = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(rows)) - 1  # rows that follow in the cell
+            before = np.append(0, np.cumsum(others))
+            n_links, label, at = np.zeros(len(rows), np.int64), np.arange(len(rows)), 0
+            while at < len(rows):
+                last = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS, "right")) - 1)
+                x = np.repeat(np.arange(at, last), others[at:last])
+                y = x + 1 + np.arange(before[at], before[last]) - before[x]
+                at = last
+                met = np.flatnonzero(one_block[x] | (block[x] != block[y]))
+                met = met[shares.meet_here(x[met], y[met])]
+                x, y = x[met], y[met]
+                near = by_char.within(x, y, np.full(len(x), edits))
+                rest = np.flatnonzero(~near)
+                room = changes(np.minimum(n_words[x[rest]], n_words[y[rest]]))
+                near[rest] = (room > 0) & by_word.within(x[rest], y[rest], room)
+                x, y = x[near], y[near]
+                n_links += np.bincount(x, minlength=len(rows)) + np.bincount(y, minlength=len(rows))
+                label = _join(label, x, y)
+            linked, line = np.flatnonzero(n_links), rows["line"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(line[linked]), pa.array(line[label[linked]]), pa.array(n_links[linked])], ["a", "b", "n_links"])
+    return links
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS) -> DataFrame:
@@ -198,7 +320,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
     unchanged, hardly shifted. Segments that only one line has are dropped first.
     Lines that share a segment's hash, place and length are then compared, after
     a test that the parities of their character or word counts allow it; equal
-    lines count once. Null texts are empty lines;
+    lines count once. Many such lines are dealt to blocks, and each two blocks meet
+    in a cell of their own, which returns one row for each linked line, however
+    many links it has. Null texts are empty lines;
     rows without a ``doc_id`` are left out.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -207,26 +331,29 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, least: int = LEAST_CHARS
     segments = docs.select("text").mapInArrow(_segments(edits, least), "segment bigint, line bigint, odd int, room tinyint")
     shared = written(segments.repartition("segment").sortWithinPartitions("segment", "line", F.desc("room")).mapInArrow(
         _shared, segments.schema), "segments")
-    near = (F.col("l.segment") == F.col("r.segment")) & (F.col("l.line") != F.col("r.line")) & (
-        F.bit_count(F.col("l.odd").bitwiseXOR(F.col("r.odd"))) <= F.col("l.room"))
-    pairs = written(shared.filter("room > 0").alias("l").join(shared.alias("r"), near).select(
-        F.least("l.line", "r.line").alias("a"), F.greatest("l.line", "r.line").alias("b")).distinct(), "pairs")
-    needed = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi").groupBy(
-        "line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    texts = written(docs.join(needed.select("line", "at.*").groupBy("doc_id").agg(
+    shares = shared.join(shared.filter("room > 0").select("segment").distinct(), "segment", "left_semi").groupBy("line").agg(
+        F.collect_list(F.struct("segment", "odd", "room")).alias("shares"))
+    needed = lines.join(shares.select("line"), "line", "left_semi").groupBy("line").agg(
+        F.min(F.struct("doc_id", "line_no")).alias("at"))
+    texts = (docs.join(needed.select("line", "at.*").groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "line_no")).alias("wanted")), "doc_id")
         .withColumn("lines", F.split("text", "\n")).select(F.explode("wanted").alias("w"), "lines")
-        .select("w.line", F.get("lines", F.col("w.line_no")).alias("text")), "texts")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
-            yield batch.select(["a", "b"]).filter(pa.array([alike(x, y, edits) for x, y in zip(a, b)], pa.bool_()))
-
-    links = written(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                    .mapInArrow(verify, "a bigint, b bigint"), "links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("n_links"))
-    classes = components(links).withColumnRenamed("node", "line").join(degree, "line")
+        .select("w.line", F.get("lines", F.col("w.line_no")).alias("text"))
+        .mapInArrow(_own, "line bigint, text string").dropDuplicates(["line"]))
+    rows = written(texts.join(shares, "line"), "texts").withColumn("share", F.explode("shares")).select(
+        "share.*", "line", "text", "shares")
+    large = written(rows.groupBy("segment").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK, F.sum(F.octet_length("text")) / SLICE_BYTES)).cast("int").alias("blocks")).filter("blocks > 1"), "large")
+    cells = (rows.join(large, "segment", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod("line", "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("segment", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "line", "odd", "room", "text", "shares"))
+    cell = ["segment", "low", "high"]
+    links = written(cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(
+        _links(edits), "a bigint, b bigint, n_links bigint"), "links")
+    degree = links.groupBy(F.col("a").alias("line")).agg(F.sum("n_links").alias("n_links"))
+    classes = components(links.filter("a != b")).withColumnRenamed("node", "line").join(degree, "line")
     placed = lines.select("doc_id", "line_no", "line", "blank").join(classes, "line", "left").select(
         "doc_id", "line_no", "blank", F.coalesce("label", "line").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     firsts = placed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"))
