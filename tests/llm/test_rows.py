@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from veilkit.llm import bpe, personal_data, quality, secrets, toxicity
-from veilkit.llm.common import span_report
+from veilkit.llm.common import BATCH_SETTING, SLICE_BYTES, map_texts, span_report
 
 SCHEMA = "doc_id long, text string, kind string, start int, spans string"
 
@@ -190,6 +190,21 @@ def test_network_gradients_equal_differences():
         assert abs((up - down) / 2e-3 - grads[name].reshape(-1)[at]) < 1e-3, name
 
 
+@pytest.mark.parametrize("limit", [None, "1m"])
+def test_long_texts_reach_workers_in_small_batches(spark, limit):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    session = spark.newSession()
+    if limit:
+        session.conf.set(BATCH_SETTING, limit)
+    docs = session.range(0, 400, 1, 1).selectExpr("repeat('x', 100000) as text")
+    seen = map_texts(docs, sizes, "rows long, size long").toArrow()
+    assert sum(seen["rows"].to_pylist()) == 400
+    assert max(seen["size"].to_pylist()) <= (1 << 20 if limit else SLICE_BYTES) + 200_000
+
+
 def test_texts_are_cut_into_slices():
     from veilkit.llm.common import text_slices
 

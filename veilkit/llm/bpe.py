@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm.common import read, text_slices
+from veilkit.llm.common import map_texts, read, text_slices
 
 #: How texts are split before encoding; each match is encoded by itself. Most matches are words, so they are tried first.
 SPLIT = regex.compile(r""" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+""")
@@ -228,8 +228,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
                     ["doc_id", "ids", "decoded"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {id_type}, ids binary, decoded binary")
+    return map_texts(docs.select("doc_id", "text"), encode, f"doc_id {id_type}, ids binary, decoded binary")
 
 
 def token_report(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm.common import SALTS, SPACE, Runs, mix, read, text_slices, words, written
+from veilkit.llm.common import SALTS, SPACE, Runs, map_texts, mix, read, text_slices, words, written
 from veilkit.llm.components import components
 
 WORDS = 5
@@ -31,7 +31,7 @@ BLOCK, ITEMS = 1024, 1024
 #: Bags of similarity 0.8 share fewer of those items once in three million pairs.
 SHARED_ITEMS = SIMILARITY * ITEMS - 5 * (SIMILARITY * (1 - SIMILARITY) * ITEMS) ** 0.5
 #: Bytes of text that are cut into shingles at once: each takes some 60 bytes of a worker's memory meanwhile.
-SHINGLED_BYTES = 1 << 20
+SHINGLED_BYTES = 1 << 18
 #: Items are counted in slices of this many, which bounds a worker's memory.
 SLICE_ITEMS = 8192
 
@@ -237,8 +237,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.filter("doc_id is not null").select("doc_id", F.lower("text").alias("text"))
-    signed = written(docs.mapInArrow(
-        _sign, f"doc_id {id_type}, name1 bigint, name2 bigint, size bigint, bands array<bigint>, "
+    signed = written(map_texts(
+        docs, _sign, f"doc_id {id_type}, name1 bigint, name2 bigint, size bigint, bands array<bigint>, "
               "sketch1 bigint, sketch2 bigint"), "signatures")
     name = ["name1", "name2", "size"]
     firsts = signed.filter("size > 0").groupBy(*name).agg(F.min("doc_id").alias("rep"))
@@ -247,8 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = member.filter("size > 0 and doc_id = rep").select(F.explode("bands").alias("band"), "rep", "size", "sketch1", "sketch2")
     heads = rows.groupBy("band").agg(F.min("rep").alias("head"), F.max("rep").alias("last")).filter("head < last").drop("last")
     groups = written(rows.join(heads, "band"), "groups")
-    bags = written(docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                   .mapInArrow(_bags, f"doc_id {id_type}, bag array<bigint>"), "bags")
+    bags = written(map_texts(docs.join(groups.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi"),
+                             _bags, f"doc_id {id_type}, bag array<bigint>"), "bags")
     stars = written(groups.filter("rep = head").alias("x").join(
         groups.filter("rep > head").alias("y"), F.expr("x.band = y.band") & _alike("x", "y"))
                     .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), "stars")

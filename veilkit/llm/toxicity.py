@@ -10,7 +10,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilkit.llm.common import SALTS, Runs, held_out, labelled_sample, mix, read, text_slices, words
+from veilkit.llm.common import SALTS, Runs, held_out, labelled_sample, map_texts, mix, read, release, text_slices, words
 
 #: Words in a window, and from one window to the next.
 WINDOW, STEP = 64, 48
@@ -219,7 +219,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 5) -> Network:
 
 
 #: Bytes of text that are scored at once: each takes some 60 bytes of a worker's memory meanwhile.
-SCORED_BYTES = 1 << 20
+SCORED_BYTES = 1 << 18
 
 
 def highest(net: Network, texts: pa.Array) -> np.ndarray:
@@ -241,7 +241,9 @@ def highest(net: Network, texts: pa.Array) -> np.ndarray:
 
 def _learned(docs: DataFrame, labels: DataFrame, train_texts: int) -> Broadcast[Network]:
     sample = labelled_sample(docs, labels, "toxic", train_texts)
-    return docs.sparkSession.sparkContext.broadcast(train(sample["text"].combine_chunks(), sample["label"].to_numpy()))
+    net = train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    release()
+    return docs.sparkSession.sparkContext.broadcast(net)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS) -> DataFrame:
@@ -261,7 +263,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, train_texts: int = TRAIN_TEXTS)
                 [batch.column(0), pa.array(_squash(highest(shared.value, batch.column(1))))], ["doc_id", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.lower("text")).mapInArrow(scores, f"doc_id {id_type}, score double")
+    return map_texts(docs.select("doc_id", F.lower("text")), scores, f"doc_id {id_type}, score double")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, cut: float = 0.5, train_texts: int = TRAIN_TEXTS) -> DataFrame:
@@ -278,7 +280,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, cut: float = 0.5, train_te
             score = _squash(highest(shared.value, batch.column(0)))
             yield pa.RecordBatch.from_arrays(batch.columns[1:], names=batch.schema.names[1:]).filter(pa.array(score < cut))
 
-    return docs.select(F.lower("text").alias("_small"), "*").mapInArrow(clean, docs.schema)
+    return map_texts(docs.select(F.lower("text").alias("_small"), "*"), clean, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
